@@ -10,7 +10,8 @@ from ballotlens.operators.election import ACTIVE_ELECTION_CTE, LIVE_BALLOTS_CTE
 from ballotlens.rules import DEFAULT_RULES, Rules
 from ballotlens.session import bounded_broadcast
 
-BALLOT_COLUMNS = ["voter_id", "election", "status", "receipt_ts", "ongoing", "locality", "precinct"]
+BALLOT_COLUMNS = ["voter_id", "election", "status", "receipt_ts", "ongoing", "locality", "precinct", "loaded_at"]
+RESOLVED_COLUMNS = ["voter_id", "election", "status", "receipt_ts", "ongoing", "locality", "precinct", "status_rank"]
 
 
 def winner_order() -> list[Column]:
@@ -18,8 +19,8 @@ def winner_order() -> list[Column]:
 
     Most resolved status, then newest receipt, then the ongoing flag
     descending, then locality, precinct and status ascending, NULLs last at
-    every step. Records still tied differ at most in their load time, so the
-    pick is deterministic in every reported column.
+    every step. Records still tied differ at most in their load time; the
+    latest load wins, so the pick is deterministic in every column.
     """
     return [
         F.col("status_rank").asc_nulls_last(),
@@ -28,6 +29,7 @@ def winner_order() -> list[Column]:
         F.col("locality").asc_nulls_last(),
         F.col("precinct").asc_nulls_last(),
         F.col("status").asc_nulls_last(),
+        F.col("loaded_at").desc_nulls_last(),
     ]
 
 
@@ -65,7 +67,9 @@ def voter_rows(voters: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ).withColumn("party", party("party_code", "support_score", rules))
 
 
-def attach_voters(resolved: DataFrame, voters: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def attach_voters(
+    resolved: DataFrame, voters: DataFrame, rules: Rules = DEFAULT_RULES, keep_loaded_at: bool = False
+) -> DataFrame:
     """Left-join resolved ballots to every voter-file row with the same voter id.
 
     A voter id listed twice gives two rows, on purpose: the reports count
@@ -74,9 +78,10 @@ def attach_voters(resolved: DataFrame, voters: DataFrame, rules: Rules = DEFAULT
     voter_id, so the sort-merge join reuses the dedupe's shuffle.
     """
     v = voter_rows(voters, rules).drop("party")
-    joined = resolved.select(
-        "voter_id", "status", "receipt_ts", "ongoing", "locality", "precinct"
-    ).join(v, on="voter_id", how="left")
+    cols = ["voter_id", "status", "receipt_ts", "ongoing", "locality", "precinct"]
+    if keep_loaded_at:
+        cols.append("loaded_at")
+    joined = resolved.select(*cols).join(v, on="voter_id", how="left")
     return joined.withColumn("party", party("party_code", "support_score", rules))
 
 

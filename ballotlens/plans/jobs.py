@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ballotlens.operators import daily as daily_ops
+from ballotlens.operators import dashboard as dashboard_ops
 from ballotlens.operators import election as election_ops
+from ballotlens.operators import quality as quality_ops
 from ballotlens.operators import resolve as resolve_ops
 from ballotlens.operators import summaries
+from ballotlens.operators import turnout as turnout_ops
 from ballotlens.plans.context import FROM_CALENDAR, report_context
 from ballotlens.sources.tables import read_tables
 
@@ -35,7 +39,7 @@ def live_ballots(spark: SparkSession, tables_dir: str, election: str | None = No
 
 def dedupe_ballots(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
     """One winning record per voter in the election."""
-    return _context(spark, tables_dir, election).resolved
+    return _context(spark, tables_dir, election).resolved.select(*resolve_ops.RESOLVED_COLUMNS)
 
 
 def attach_voters(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
@@ -86,3 +90,228 @@ def daily_returns(
 ) -> DataFrame:
     """Daily returned ballots by channel and party with running totals."""
     return _context(spark, tables_dir, election, as_of, floor_date).daily().orderBy("ReturnDate")
+
+
+def returned_ballots(
+    spark: SparkSession, tables_dir: str, election: str | None = None, as_of=None, floor_date=FROM_CALENDAR
+) -> DataFrame:
+    """Resolved ballots returned before as_of, with floored date, weekday, channel, party."""
+    return _context(spark, tables_dir, election, as_of, floor_date).returned
+
+
+def outstanding_ballots(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
+    """Resolved ballots not received and flagged live, with party and place."""
+    return turnout_ops.outstanding_ballots(_context(spark, tables_dir, election).attached)
+
+
+def weekly_returns(spark: SparkSession, tables_dir: str, election: str | None = None, as_of=None) -> DataFrame:
+    """Returned ballots per week (Monday start) by channel."""
+    return daily_ops.weekly_returns(_context(spark, tables_dir, election, as_of).daily())
+
+
+def daily_change(spark: SparkSession, tables_dir: str, election: str | None = None, as_of=None) -> DataFrame:
+    """Day-over-day change and trailing seven-day average over every calendar day."""
+    return daily_ops.daily_change(_context(spark, tables_dir, election, as_of).daily())
+
+
+def channel_mix_by_weekday(spark: SparkSession, tables_dir: str, election: str | None = None, as_of=None) -> DataFrame:
+    """Returned ballots per weekday and channel."""
+    return daily_ops.channel_mix_by_weekday(_context(spark, tables_dir, election, as_of).returned)
+
+
+def returns_after_election_day(
+    spark: SparkSession, tables_dir: str, election: str | None = None, as_of=None
+) -> DataFrame:
+    """Returned ballots received after election day, by channel and party."""
+    ctx = _context(spark, tables_dir, election, as_of)
+    return daily_ops.returns_after_election_day(ctx.returned, ctx.election_day)
+
+
+def daily_returns_by_county(
+    spark: SparkSession, tables_dir: str, election: str | None = None, as_of=None
+) -> DataFrame:
+    """Daily returned ballots per reporting county, with a running total per county."""
+    ctx = _context(spark, tables_dir, election, as_of)
+    rows = daily_ops.returned_ballots(ctx.geo, ctx.as_of, ctx.floor, ctx.rules, keep=("CountyName",))
+    return daily_ops.daily_returns_by_county(rows)
+
+
+# Dashboard defaults: the county with the most returned ballots, and sample
+# search texts.
+BUSIEST_COUNTY = object()
+COUNTY_SEARCH_TEXT = "city"
+PRECINCT_SEARCH_TEXT = "creek"
+
+
+def _county(ctx, county):
+    if county is BUSIEST_COUNTY:
+        return dashboard_ops.busiest_county(ctx.counties())
+    return county
+
+
+def party_progress(spark: SparkSession, tables_dir: str, county: str | None = None) -> DataFrame:
+    """Returned and outstanding ballots per party, statewide (None) or for a county."""
+    ctx = _context(spark, tables_dir)
+    return dashboard_ops.party_progress(ctx.statewide(), ctx.counties(), county)
+
+
+def select_county(spark: SparkSession, tables_dir: str, county=BUSIEST_COUNTY) -> DataFrame:
+    """Precinct rows of one county (default: the busiest county)."""
+    ctx = _context(spark, tables_dir)
+    return summaries.sort_geography(dashboard_ops.select_county(ctx.precincts, _county(ctx, county)))
+
+
+def search_counties(spark: SparkSession, tables_dir: str, text: str = COUNTY_SEARCH_TEXT) -> DataFrame:
+    """County rows whose name contains the text, ignoring case."""
+    ctx = _context(spark, tables_dir)
+    return summaries.sort_geography(dashboard_ops.search_counties(ctx.counties(), text))
+
+
+def search_precincts(
+    spark: SparkSession, tables_dir: str, county=BUSIEST_COUNTY, text: str = PRECINCT_SEARCH_TEXT
+) -> DataFrame:
+    """One county's precinct rows whose name contains the text, ignoring case."""
+    ctx = _context(spark, tables_dir)
+    rows = dashboard_ops.search_precincts(ctx.precincts, _county(ctx, county), text)
+    return summaries.sort_geography(rows)
+
+
+def with_total_row(spark: SparkSession, tables_dir: str, county=BUSIEST_COUNTY) -> DataFrame:
+    """A county's precinct table with its pinned total row on top."""
+    ctx = _context(spark, tables_dir)
+    name = _county(ctx, county)
+    return dashboard_ops.with_total_row(dashboard_ops.select_county(ctx.precincts, name), name)
+
+
+# ---------------------------------------------------------------- profiles
+
+
+def party_code_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every likely-party code with counts, score coverage and treatment."""
+    return quality_ops.party_code_profile(read_tables(spark, tables_dir).voters)
+
+
+def support_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-point score bins of the score-decided codes."""
+    return quality_ops.support_score_histogram(read_tables(spark, tables_dir).voters)
+
+
+def late_record_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per election and days from receipt to load."""
+    return quality_ops.late_record_profile(read_tables(spark, tables_dir).ballots)
+
+
+def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count of each ballot-list column."""
+    return quality_ops.column_null_profile(read_tables(spark, tables_dir).ballots)
+
+
+def future_dated_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records received after they were loaded."""
+    return quality_ops.future_dated_receipts(read_tables(spark, tables_dir).ballots)
+
+
+def election_calendar_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Election names matched between the ballot list and the calendar."""
+    t = read_tables(spark, tables_dir)
+    return quality_ops.election_calendar_check(t.ballots, t.calendar)
+
+
+def status_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every status value with counts and treatment."""
+    return quality_ops.status_value_profile(read_tables(spark, tables_dir).ballots)
+
+
+def duplicate_voter_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Voter ids listed more than once in the voter file."""
+    return quality_ops.duplicate_voter_keys(read_tables(spark, tables_dir).voters)
+
+
+def duplicate_locality_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Localities listed more than once in the crosswalk."""
+    return quality_ops.duplicate_locality_keys(read_tables(spark, tables_dir).localities)
+
+
+def unmapped_localities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ballot localities with no exact crosswalk entry."""
+    t = read_tables(spark, tables_dir)
+    return quality_ops.unmapped_localities(t.ballots, t.localities)
+
+
+def unmatched_ballots_by_locality(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
+    """Per locality, resolved ballots without a voter-file row."""
+    ctx = _context(spark, tables_dir, election)
+    return quality_ops.unmatched_ballots_by_locality(ctx.resolved, ctx.tables.voters)
+
+
+def geography_fallback_profile(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
+    """Rows per source of the report county and precinct."""
+    return quality_ops.geography_fallback_profile(_context(spark, tables_dir, election).geo)
+
+
+def precinct_name_conflicts(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
+    """Precinct names reported under more than one county."""
+    return quality_ops.precinct_name_conflicts(_context(spark, tables_dir, election).precincts)
+
+
+# ---------------------------------------------------------------- voters
+
+
+def outstanding_aging(spark: SparkSession, tables_dir: str, election: str | None = None, as_of=None) -> DataFrame:
+    """Outstanding ballots per county by age of their load date."""
+    ctx = _context(spark, tables_dir, election, as_of)
+    rows = resolve_ops.attach_voters(ctx.resolved, ctx.tables.voters, ctx.rules, keep_loaded_at=True)
+    return turnout_ops.outstanding_aging(rows, ctx.as_of, ctx.rules)
+
+
+def voters_without_ballot(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
+    """Listed voters with no live record, per county and party."""
+    ctx = _context(spark, tables_dir, election)
+    return turnout_ops.voters_without_ballot(resolve_ops.voter_rows(ctx.tables.voters), ctx.live)
+
+
+def multi_record_voters(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
+    """Voters with several live records, their statuses and the winner."""
+    ctx = _context(spark, tables_dir, election)
+    return turnout_ops.multi_record_voters(ctx.live, ctx.resolved)
+
+
+def status_conflicts(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
+    """Voters with both a received in-person and a received mail record."""
+    return turnout_ops.status_conflicts(_context(spark, tables_dir, election).live)
+
+
+def channel_switching(spark: SparkSession, tables_dir: str, prior: str | None = None) -> DataFrame:
+    """Voters per pair of returned channels in a prior and the active election."""
+    ctx = _context(spark, tables_dir)
+    prior_name = prior if prior is not None else election_ops.prior_election_name(ctx.tables.ballots, ctx.election)
+    if prior_name is None:
+        prior_resolved = ctx.resolved.limit(0)
+    else:
+        prior_resolved = resolve_ops.dedupe_ballots(
+            election_ops.live_ballots(ctx.tables.ballots, prior_name, ctx.rules), ctx.rules
+        )
+    return turnout_ops.channel_switching(prior_resolved, ctx.resolved, ctx.rules)
+
+
+def precinct_turnout(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
+    """Share of each voter-file precinct's voters with a returned ballot."""
+    ctx = _context(spark, tables_dir, election)
+    return turnout_ops.precinct_turnout(ctx.tables.voters, ctx.resolved, ctx.rules)
+
+
+def county_turnout_rank(spark: SparkSession, tables_dir: str, election: str | None = None, k: int = 10) -> DataFrame:
+    """The k counties with the highest turnout rate."""
+    ctx = _context(spark, tables_dir, election)
+    return turnout_ops.county_turnout_rank(turnout_ops.precinct_turnout(ctx.tables.voters, ctx.resolved, ctx.rules), k)
+
+
+def top_precincts_by_returns(spark: SparkSession, tables_dir: str, election: str | None = None, k: int = 10) -> DataFrame:
+    """Per county, the k precincts with the most returned ballots."""
+    return turnout_ops.top_precincts_by_returns(_context(spark, tables_dir, election).precincts, k)
+
+
+def county_party_share(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
+    """Party shares of each county's returned ballots."""
+    return turnout_ops.county_party_share(_context(spark, tables_dir, election).counties())
+
