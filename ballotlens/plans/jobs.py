@@ -17,7 +17,10 @@ from ballotlens.operators import quality as quality_ops
 from ballotlens.operators import resolve as resolve_ops
 from ballotlens.operators import summaries
 from ballotlens.operators import turnout as turnout_ops
+from ballotlens.plans import history
 from ballotlens.plans.context import FROM_CALENDAR, report_context
+from ballotlens.schemas import PRECINCT_COLUMNS
+from ballotlens.session import output_root
 from ballotlens.sources.tables import read_tables
 
 
@@ -315,3 +318,69 @@ def county_party_share(spark: SparkSession, tables_dir: str, election: str | Non
     """Party shares of each county's returned ballots."""
     return turnout_ops.county_party_share(_context(spark, tables_dir, election).counties())
 
+
+# ---------------------------------------------------------------- history
+
+
+def election_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statewide totals for every named election."""
+    return history.election_history_summary(read_tables(spark, tables_dir))
+
+
+def precinct_summary_all_elections(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Precinct summaries of every election, stored partitioned by election.
+
+    Written to ``out_path`` (default: under the shared work folder), replacing
+    the previous archive, and read back from there.
+    """
+    path = out_path or f"{output_root(spark, tables_dir)}/precinct_archive"
+    table = history.precinct_summary_all_elections(read_tables(spark, tables_dir))
+    table.write.mode("overwrite").partitionBy("election").parquet(path)
+    stored = spark.read.schema(table.schema).parquet(path)
+    return stored.select("election", *PRECINCT_COLUMNS)
+
+
+def daily_returns_all_elections(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Daily series with running totals for every named election."""
+    return history.daily_returns_all_elections(read_tables(spark, tables_dir), as_of).orderBy(
+        "election", "ReturnDate"
+    )
+
+
+def snapshot_as_loaded(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
+    """Statewide matched, voted and outstanding counts as of each load date."""
+    tables = read_tables(spark, tables_dir)
+    name = election if election is not None else election_ops.active_election_name(tables.ballots)
+    return history.snapshot_as_loaded(tables, name).orderBy("load_date")
+
+
+REVISION_WINDOW_DAYS = 7
+
+
+def daily_revision_report(
+    spark: SparkSession,
+    tables_dir: str,
+    cutoff_a=None,
+    cutoff_b=None,
+    election: str | None = None,
+    as_of=None,
+    floor_date=FROM_CALENDAR,
+) -> DataFrame:
+    """Days of the daily series that changed between two load cut-offs.
+
+    By default compares the latest load time with one week before it: what
+    the last week of loads revised.
+    """
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    ctx = _context(spark, tables_dir, election, as_of, floor_date)
+    if cutoff_b is None:
+        cutoff_b = ctx.tables.ballots.agg(F.max("loaded_at").alias("m")).first()["m"]
+    if cutoff_a is None:
+        cutoff_a = cutoff_b - dt.timedelta(days=REVISION_WINDOW_DAYS)
+    return history.daily_revision_report(
+        ctx.tables, ctx.election, cutoff_a, cutoff_b, ctx.as_of, ctx.floor, ctx.rules
+    ).orderBy("ReturnDate")
+

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return work_dir(spark)
 
 
+def output_root(spark: SparkSession, tables_dir: str) -> str:
+    """Folder for tables a job stores, keyed by the input folder it read."""
+    key = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{work_dir(spark)}/ballotlens/{key}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work folder for one run of one job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
