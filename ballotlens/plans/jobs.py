@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ballotlens.operators import approx as approx_ops
 from ballotlens.operators import daily as daily_ops
 from ballotlens.operators import dashboard as dashboard_ops
 from ballotlens.operators import election as election_ops
+from ballotlens.operators import modeling as modeling_ops
 from ballotlens.operators import quality as quality_ops
 from ballotlens.operators import resolve as resolve_ops
 from ballotlens.operators import summaries
@@ -384,3 +386,52 @@ def daily_revision_report(
         ctx.tables, ctx.election, cutoff_a, cutoff_b, ctx.as_of, ctx.floor, ctx.rules
     ).orderBy("ReturnDate")
 
+
+# ---------------------------------------------------------------- approximate and modelled
+
+
+def approx_distinct_voters_by_locality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct voters per ballot locality, all elections."""
+    return approx_ops.approx_distinct_voters_by_locality(read_tables(spark, tables_dir).ballots)
+
+
+def approx_load_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of receipt-to-load hours per election."""
+    return approx_ops.approx_load_lag_quantiles(read_tables(spark, tables_dir).ballots)
+
+
+def approx_top_precincts(
+    spark: SparkSession, tables_dir: str, share: float = 0.005, election: str | None = None
+) -> DataFrame:
+    """Ballot precinct strings with at least ``share`` of the election's live records."""
+    return approx_ops.top_precincts(_context(spark, tables_dir, election).live, share)
+
+
+def impute_support_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted support scores for score-decided voters without a score."""
+    return modeling_ops.impute_support_score(read_tables(spark, tables_dir).voters)
+
+
+def forecast_final_returns(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per county: returns so far and a forecast of final returns.
+
+    The completion curve comes from prior elections in the ballot list that
+    have a calendar entry, counted in days from their election day.
+    """
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    cutoff = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else (as_of or dt.date.today())
+    ctx = _context(spark, tables_dir, None, cutoff)
+    rows = daily_ops.returned_ballots(ctx.geo, cutoff, ctx.floor, ctx.rules, keep=("CountyName",))
+    county_daily = daily_ops.daily_returns_by_county(rows)
+    others = history.attached_all_elections(ctx.tables).filter(F.col("election") != F.lit(ctx.election))
+    calendar = ctx.tables.calendar.select("election", "election_day", F.col("early_start").alias("_floor"))
+    dated = others.join(calendar, "election", "inner")
+    prior_returned = daily_ops.returned_ballots(dated, None, F.col("_floor"), ctx.rules, keep=("election", "election_day"))
+    prior_daily = prior_returned.groupBy(
+        "election", F.date_diff("ReturnDate", "election_day").alias("offset")
+    ).agg(F.count(F.lit(1)).alias("returned"))
+    return modeling_ops.forecast_final_returns(county_daily, prior_daily, ctx.election_day, cutoff)
+
