@@ -11,37 +11,68 @@ from ballotlens.functions import score_or_null
 from ballotlens.rules import DEFAULT_RULES, Rules
 from ballotlens.session import bounded_broadcast
 
-# Pseudo-count of the shrinkage: a group with this many training rows moves
-# halfway from its parent's estimate toward its own mean.
-SHRINKAGE = 30.0
+def _level(train: DataFrame, keys: list[str]) -> DataFrame:
+    return train.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.avg("support_score").alias("_mean"),
+        F.var_pop("support_score").alias("_var"),
+    )
+
 
+def shrinkage_strength(groups: DataFrame, grand_mean: float) -> float | None:
+    """Pseudo-count k of empirical-Bayes shrinkage, by the method of moments.
 
-def _shrink(prior: F.Column, k: float) -> F.Column:
+    Compares the spread of group means with what the within-group noise alone
+    would give. Returns None when the groups show no real difference, in
+    which case the level adds nothing to the prediction.
+    """
+    row = groups.agg(
+        F.sum("_n").alias("n"),
+        F.count(F.lit(1)).alias("g"),
+        F.sum(F.col("_n") * F.col("_var")).alias("within"),
+        F.sum(F.col("_n") * (F.col("_mean") - F.lit(grand_mean)) ** 2).alias("between"),
+        F.sum(F.col("_n") * F.col("_n")).alias("n2"),
+    ).first()
+    n, g = row["n"] or 0, row["g"] or 0
+    if n <= g or g < 2:
+        return None
+    sigma2 = row["within"] / (n - g)
+    tau2 = (row["between"] - (g - 1) * sigma2) / (n - row["n2"] / n)
+    if tau2 <= 0:
+        return None
+    return sigma2 / tau2
+
+
+def _estimate(prior: F.Column, k: float | None) -> F.Column:
+    if k is None:
+        return prior
     n = F.col("_n")
     return prior + n / (n + F.lit(k)) * (F.col("_mean") - prior)
 
 
-def _level(train: DataFrame, keys: list[str]) -> DataFrame:
-    return train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.avg("support_score").alias("_mean"))
-
-
-def fit_score_model(train: DataFrame, k: float = SHRINKAGE) -> dict:
+def fit_score_model(train: DataFrame) -> dict:
     """Shrunken mean scores per county, per (county, precinct) and per party code.
 
-    Each level is one grouped aggregation; groups with few rows stay close to
-    the level above (precinct to county, county to statewide), which keeps
-    the model from chasing noise. The statewide mean is a single number.
+    Each level is one grouped aggregation plus a few scalar statistics.
+    Groups are pulled toward the level above (precinct to county, county to
+    statewide) as strongly as the data's between-group spread warrants, so
+    the model never chases noise.
     """
     overall = train.agg(F.avg("support_score")).first()[0]
     overall = 50.0 if overall is None else float(overall)
     g = F.lit(overall)
-    county = _level(train, ["county"]).select("county", _shrink(g, k).alias("_county_est"))
+    per_county = _level(train, ["county"])
+    county = per_county.select("county", _estimate(g, shrinkage_strength(per_county, overall)).alias("_county_est"))
     per_precinct = _level(train, ["county", "precinct"])
+    k_precinct = shrinkage_strength(per_precinct, overall)
     parent = county.withColumnRenamed("county", "_parent")
-    precinct = per_precinct.join(
-        parent, per_precinct["county"].eqNullSafe(parent["_parent"]), "left"
-    ).select("county", "precinct", _shrink(F.coalesce(F.col("_county_est"), g), k).alias("_precinct_est"))
-    code = _level(train, ["party_code"]).select("party_code", (_shrink(g, k) - g).alias("_code_effect"))
+    precinct = per_precinct.join(parent, per_precinct["county"].eqNullSafe(parent["_parent"]), "left").select(
+        "county", "precinct", _estimate(F.coalesce(F.col("_county_est"), g), k_precinct).alias("_precinct_est")
+    )
+    per_code = _level(train, ["party_code"])
+    code = per_code.select(
+        "party_code", (_estimate(g, shrinkage_strength(per_code, overall)) - g).alias("_code_effect")
+    )
     return {"overall": overall, "county": county, "precinct": precinct, "code": code}
 
 
@@ -78,14 +109,14 @@ def _scored_codes(voters: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def impute_support_score(voters: DataFrame, rules: Rules = DEFAULT_RULES, k: float = SHRINKAGE) -> DataFrame:
+def impute_support_score(voters: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Predicted scores for score-decided voter rows whose score is NULL or NaN."""
     scored = _scored_codes(voters, rules)
     train = scored.filter(F.col("support_score").isNotNull())
     targets = scored.filter(F.col("support_score").isNull()).select(
         "voter_id", "voter_file_id", "county", "precinct", "party_code"
     )
-    out = predict_scores(targets, fit_score_model(train, k))
+    out = predict_scores(targets, fit_score_model(train))
     return out.select("voter_id", "voter_file_id", "party_code", "predicted_score")
 
 
