@@ -20,10 +20,12 @@ from ballotlens.operators import resolve as resolve_ops
 from ballotlens.operators import summaries
 from ballotlens.operators import turnout as turnout_ops
 from ballotlens.plans import history
+from ballotlens.plans import snapshot as snapshot_ops
 from ballotlens.plans.context import FROM_CALENDAR, report_context
 from ballotlens.schemas import PRECINCT_COLUMNS
 from ballotlens.session import output_root
-from ballotlens.sources.tables import read_tables
+from ballotlens.sources import loaders, published
+from ballotlens.sources.tables import read_tables, table_path
 
 
 def _context(spark, tables_dir, election=None, as_of=None, floor_date=FROM_CALENDAR):
@@ -435,3 +437,76 @@ def forecast_final_returns(spark: SparkSession, tables_dir: str, as_of=None) ->
     ).agg(F.count(F.lit(1)).alias("returned"))
     return modeling_ops.forecast_final_returns(county_daily, prior_daily, ctx.election_day, cutoff)
 
+
+# ---------------------------------------------------------------- loading and publishing
+
+
+def load_ballot_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the ballot list partitioned by election; unnamed rows quarantined."""
+    root = out_dir or output_root(spark, tables_dir)
+    result = loaders.load_ballot_records(
+        spark, table_path(tables_dir, "ballot_records"), f"{root}/ballot_records", f"{root}/ballot_quarantine"
+    )
+    return result.table
+
+
+def load_voter_file(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the voter file with NaN scores as NULL, with its key report."""
+    root = out_dir or output_root(spark, tables_dir)
+    result = loaders.load_voter_file(
+        spark, table_path(tables_dir, "voter_file"), f"{root}/voter_file", f"{root}/voter_file_keys"
+    )
+    return result.table
+
+
+def load_locality_map(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the crosswalk unchanged, with its repeated-locality report."""
+    root = out_dir or output_root(spark, tables_dir)
+    result = loaders.load_locality_map(
+        spark, table_path(tables_dir, "locality_map"), f"{root}/locality_map", f"{root}/locality_map_repeats"
+    )
+    return result.table
+
+
+def publish_snapshot(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None, run_ts=None
+) -> DataFrame:
+    """Publish precincts, counties, summary and daily JSON, then the manifest row."""
+    out = out_dir or f"{output_root(spark, tables_dir)}/published"
+    return snapshot_ops.publish_snapshot(read_tables(spark, tables_dir), out, as_of, run_ts, source=tables_dir)
+
+
+def resume_snapshot_publish(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None, run_ts=None
+) -> DataFrame:
+    """Restartable publish with pinned parameters; rows per published dataset.
+
+    ``as_of`` defaults to today and ``run_ts`` to its midnight, so starting
+    again on the same day resumes the same run.
+    """
+    import datetime as dt
+
+    as_of = as_of or dt.date.today()
+    run_ts = run_ts or dt.datetime.combine(as_of, dt.time())
+    out = out_dir or f"{output_root(spark, tables_dir)}/published_runs"
+    folder = snapshot_ops.publish_snapshot_run(read_tables(spark, tables_dir), out, as_of, run_ts, source=tables_dir)
+    return snapshot_ops.published_row_counts(spark, folder)
+
+
+def publish_json_dataset(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Publish the precinct summary as one JSON array file and read it back."""
+    from pyspark.sql import functions as F
+
+    path = out_path or f"{output_root(spark, tables_dir)}/precincts_json"
+    precincts = _context(spark, tables_dir).precincts
+    order = [F.col("CountyName").asc_nulls_first(), F.col("PrecinctName").asc_nulls_first()]
+    published.write_json_array(precincts, path, order)
+    return published.read_json_records(spark, path, precincts.schema)
+
+
+def read_published(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish a snapshot, then load its statewide summary back strictly."""
+    out = out_dir or f"{output_root(spark, tables_dir)}/published_for_read"
+    snapshot_ops.publish_snapshot(read_tables(spark, tables_dir), out, source=tables_dir)
+    return published.read_published_summary(spark, f"{out}/summary")
+
