@@ -53,9 +53,12 @@ def precinct_summary(
     geo: DataFrame,
     rules: Rules = DEFAULT_RULES,
     keys: tuple[str, ...] = ("CountyName", "PrecinctName"),
+    row_count: str | None = None,
 ) -> DataFrame:
     """The fifteen measures per reporting county and precinct (NULL is a group).
 
+    ``row_count`` names an extra column counting the group's rows.
+
     Channel counts need no receipt, voted counts do, so channels need not add
     up to VotedCount; a ballot can be neither voted nor outstanding. One hash
     aggregation with a map-side partial step: the shuffle carries one row per
@@ -69,8 +72,9 @@ def precinct_summary(
         is_returned("receipt_ts", "status", rules).alias("_returned"),
         is_outstanding("receipt_ts", "ongoing", rules).alias("_outstanding"),
     )
-    agg = rows.groupBy(*keys).agg(*_measure_aggs())
-    return with_totals(agg).select(*keys, *SUMMARY_MEASURES)
+    extra = [F.count(F.lit(1)).alias(row_count)] if row_count else []
+    agg = rows.groupBy(*keys).agg(*_measure_aggs(), *extra)
+    return with_totals(agg).select(*keys, *SUMMARY_MEASURES, *([row_count] if row_count else []))
 
 
 def sort_geography(df: DataFrame) -> DataFrame:

@@ -510,3 +510,73 @@ def read_published(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     snapshot_ops.publish_snapshot(read_tables(spark, tables_dir), out, source=tables_dir)
     return published.read_published_summary(spark, f"{out}/summary")
 
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_source(tables_dir: str) -> str:
+    # Every ballot_records Parquet file in the folder: the table itself, and
+    # any later extracts saved beside it.
+    return f"{tables_dir.rstrip('/')}/ballot_records*.parquet"
+
+
+def _stream_dir(spark: SparkSession, tables_dir: str, name: str, state_dir: str | None) -> str:
+    from ballotlens.session import scratch_path
+
+    return state_dir or scratch_path(spark, f"ballotlens-stream-{name}")
+
+
+def stream_ingest_ballots(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the ballot list into the election-partitioned table; return the table.
+
+    Pass the same ``state_dir`` to resume a stopped run; by default each call
+    starts a fresh run under the shared work folder.
+    """
+    from ballotlens.streaming.ingest import stream_ingest_ballots as run
+
+    root = _stream_dir(spark, tables_dir, "ingest", state_dir)
+    return run(spark, _stream_source(tables_dir), f"{root}/ballot_records", f"{root}/quarantine", f"{root}/_progress")
+
+
+def stream_hourly_arrivals(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Arriving records per load hour and election, kept current by a stream."""
+    from ballotlens.streaming.monitor import stream_hourly_arrivals as run
+
+    root = _stream_dir(spark, tables_dir, "hourly", state_dir)
+    return run(spark, _stream_source(tables_dir), f"{root}/hourly", f"{root}/_progress")
+
+
+def stream_late_records(
+    spark: SparkSession, tables_dir: str, lag_hours: float = 48.0, state_dir: str | None = None
+) -> DataFrame:
+    """Records loaded more than ``lag_hours`` after receipt, flagged as they stream in."""
+    from ballotlens.streaming.monitor import stream_late_records as run
+
+    root = _stream_dir(spark, tables_dir, "late", state_dir)
+    return run(spark, _stream_source(tables_dir), f"{root}/late", f"{root}/_progress", lag_hours)
+
+
+def _incremental(spark, tables_dir, state_dir, as_of):
+    import datetime as dt
+
+    from ballotlens.streaming.reports import IncrementalReports
+
+    tables = read_tables(spark, tables_dir)
+    cutoff = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else (as_of or dt.date.today())
+    root = _stream_dir(spark, tables_dir, "reports", state_dir)
+    reports = IncrementalReports(spark, f"{root}/state", tables.voters, tables.localities, tables.calendar, cutoff)
+    reports.run(_stream_source(tables_dir), f"{root}/_progress")
+    return reports
+
+
+def stream_precinct_summary(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, as_of=None
+) -> DataFrame:
+    """Precinct summary of the active election, maintained while records stream in."""
+    return _incremental(spark, tables_dir, state_dir, as_of).precinct_summary()
+
+
+def stream_daily_returns(spark: SparkSession, tables_dir: str, state_dir: str | None = None, as_of=None) -> DataFrame:
+    """Daily returns of the active election, corrected as winners change in the stream."""
+    return _incremental(spark, tables_dir, state_dir, as_of).daily_returns()
+
