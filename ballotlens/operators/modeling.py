@@ -99,7 +99,8 @@ def predict_scores(rows: DataFrame, model: dict) -> DataFrame:
     )
     base = F.coalesce(F.col("_precinct_est"), F.col("_county_est"), F.lit(model["overall"]))
     pred = base + F.coalesce(F.col("_code_effect"), F.lit(0.0))
-    clipped = F.least(F.greatest(pred, F.lit(0.0)), F.lit(100.0))
+    # Rounded so that summation order across partitions cannot show in the output.
+    clipped = F.round(F.least(F.greatest(pred, F.lit(0.0)), F.lit(100.0)), 6)
     return joined.select(*rows.columns, clipped.alias("predicted_score"))
 
 
