@@ -556,7 +556,7 @@ def stream_late_records(
     return run(spark, _stream_source(tables_dir), f"{root}/late", f"{root}/_progress", lag_hours)
 
 
-def _incremental(spark, tables_dir, state_dir, as_of):
+def _incremental(spark, tables_dir, state_dir, as_of, report):
     import datetime as dt
 
     from ballotlens.streaming.reports import IncrementalReports
@@ -564,7 +564,9 @@ def _incremental(spark, tables_dir, state_dir, as_of):
     tables = read_tables(spark, tables_dir)
     cutoff = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else (as_of or dt.date.today())
     root = _stream_dir(spark, tables_dir, "reports", state_dir)
-    reports = IncrementalReports(spark, f"{root}/state", tables.voters, tables.localities, tables.calendar, cutoff)
+    reports = IncrementalReports(
+        spark, f"{root}/state", tables.voters, tables.localities, tables.calendar, cutoff, reports=(report,)
+    )
     reports.run(_stream_source(tables_dir), f"{root}/_progress")
     return reports
 
@@ -573,10 +575,10 @@ def stream_precinct_summary(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, as_of=None
 ) -> DataFrame:
     """Precinct summary of the active election, maintained while records stream in."""
-    return _incremental(spark, tables_dir, state_dir, as_of).precinct_summary()
+    return _incremental(spark, tables_dir, state_dir, as_of, "precincts").precinct_summary()
 
 
 def stream_daily_returns(spark: SparkSession, tables_dir: str, state_dir: str | None = None, as_of=None) -> DataFrame:
     """Daily returns of the active election, corrected as winners change in the stream."""
-    return _incremental(spark, tables_dir, state_dir, as_of).daily_returns()
+    return _incremental(spark, tables_dir, state_dir, as_of, "daily").daily_returns()
 

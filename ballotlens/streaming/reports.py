@@ -12,7 +12,9 @@ reports cannot simply add new ballots: each micro-batch
    geography, or election and day), so counts can go down as well as up.
 
 State lives in tables under ``state_dir``. Winners form an append-only log
-(one folder per batch with the winners that changed); aggregates and
+(one folder per batch with the winners that changed), compacted every
+``compact_every`` batches into a base holding each key's current winner, so
+a batch reads one base and a bounded tail of the log. Aggregates and
 election activity are small and stored whole per batch. A batch writes only
 folders named by its own id and then a commit mark, so a batch replayed
 after a stop overwrites exactly what it wrote before, and readers use the
@@ -28,6 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     LongType,
     StringType,
@@ -76,6 +79,7 @@ ACTIVITY_SCHEMA = StructType(
         StructField("records", LongType()),
     ]
 )
+BASE_MARKS = StructType([StructField("done", BooleanType()), StructField("batch", LongType())])
 PRECINCT_KEYS = ["election", "CountyName", "PrecinctName"]
 PRECINCT_STATE = StructType(
     [StructField(k, StringType()) for k in PRECINCT_KEYS]
@@ -99,6 +103,8 @@ class IncrementalReports:
     calendar: DataFrame
     as_of: dt.date
     rules: Rules = field(default=DEFAULT_RULES)
+    reports: tuple[str, ...] = ("precincts", "daily")
+    compact_every: int = 16
 
     # ---- storage layout
     def _path(self, name: str, batch_id: int | None = None) -> str:
@@ -165,7 +171,7 @@ class IncrementalReports:
             *WINNER_COLUMNS
         ).persist()
         touched = candidates.select(*KEYS)
-        log = read_or_empty(spark, self._path("winners"), WINNER_SCHEMA).filter(F.col("batch") < batch_id)
+        log = self._winner_history(batch_id)
         logged = log.join(touched, null_safe_keys(log, touched, KEYS), "left_semi")
         latest = Window.partitionBy(*KEYS).orderBy(F.col("batch").desc())
         old = (
@@ -182,24 +188,53 @@ class IncrementalReports:
         )
 
         # 3-4. report deltas folded into the stored aggregates
-        precinct_delta = self._precinct_rows(changed, 1).unionByName(self._precinct_rows(replaced, -1))
-        precincts = self._merge(
-            self._previous("precincts", PRECINCT_STATE, batch_id),
-            precinct_delta,
-            PRECINCT_KEYS,
-            [*SUMMARY_MEASURES, "_rows"],
-            "_rows",
-        )
-        precincts.write.mode("overwrite").parquet(self._path("precincts", batch_id))
-        daily_delta = self._daily_rows(changed, 1).unionByName(self._daily_rows(replaced, -1))
-        daily = self._merge(
-            self._previous("daily", DAILY_STATE, batch_id), daily_delta, DAILY_KEYS, DAILY_MEASURES, "TotalReturned"
-        )
-        daily.write.mode("overwrite").parquet(self._path("daily", batch_id))
+        if "precincts" in self.reports:
+            precinct_delta = self._precinct_rows(changed, 1).unionByName(self._precinct_rows(replaced, -1))
+            precincts = self._merge(
+                self._previous("precincts", PRECINCT_STATE, batch_id),
+                precinct_delta,
+                PRECINCT_KEYS,
+                [*SUMMARY_MEASURES, "_rows"],
+                "_rows",
+            )
+            precincts.write.mode("overwrite").parquet(self._path("precincts", batch_id))
+        if "daily" in self.reports:
+            daily_delta = self._daily_rows(changed, 1).unionByName(self._daily_rows(replaced, -1))
+            daily = self._merge(
+                self._previous("daily", DAILY_STATE, batch_id), daily_delta, DAILY_KEYS, DAILY_MEASURES, "TotalReturned"
+            )
+            daily.write.mode("overwrite").parquet(self._path("daily", batch_id))
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            self._compact(batch_id)
         commit_version(spark, self._path("commits"), batch_id)
         for df in (candidates, old, changed):
             df.unpersist()
 
+    # ---- winner log and its compaction
+    def _latest_base(self, before: int) -> int | None:
+        """Newest complete compaction strictly before batch ``before``."""
+        marks = read_or_empty(self.spark, self._path("base_commits"), BASE_MARKS)
+        return marks.filter(F.col("batch") < before).agg(F.max("batch").alias("b")).first()["b"]
+
+    def _winner_history(self, batch_id: int) -> DataFrame:
+        """Winner rows from the newest base before ``batch_id`` and the log after it."""
+        log = read_or_empty(self.spark, self._path("winners"), WINNER_SCHEMA).filter(F.col("batch") < batch_id)
+        base_id = self._latest_base(batch_id)
+        if base_id is None:
+            return log
+        base = read_or_empty(self.spark, self._path("base", base_id), WINNER_SCHEMA)
+        # The base already holds every key's winner as of ``base_id``; pruned by the
+        # ``batch`` partition filter, the log adds only later changes.
+        return base.unionByName(log.filter(F.col("batch") > base_id))
+
+    def _compact(self, batch_id: int) -> None:
+        """Write each key's current winner (as of this batch) as a new base."""
+        history = self._winner_history(batch_id + 1)
+        latest = Window.partitionBy(*KEYS).orderBy(F.col("batch").desc())
+        current = history.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).drop("_n")
+        current.select(*WINNER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self._path("base", batch_id))
+        commit_version(self.spark, self._path("base_commits"), batch_id)
+
     # ---- reading the current reports
     def _current(self, name: str, schema: StructType) -> DataFrame:
         version = latest_version(self.spark, self._path("commits"))

@@ -77,7 +77,9 @@ def test_incremental_reports_match_batch_after_restart(spark, small_tables, piec
     source = f"{scratch}/incoming"
 
     def reports():
-        return IncrementalReports(spark, f"{scratch}/state", tables.voters, tables.localities, tables.calendar, AS_OF)
+        return IncrementalReports(
+            spark, f"{scratch}/state", tables.voters, tables.localities, tables.calendar, AS_OF, compact_every=2
+        )
 
     _feed(spark, no_repeat[:2], source)
     reports().run(source + "/*", f"{scratch}/progress", max_files_per_trigger=1)
@@ -91,9 +93,10 @@ def test_incremental_reports_match_batch_after_restart(spark, small_tables, piec
     assert [tuple(r) for r in final.daily_returns().collect()] == [
         tuple(r) for r in ctx.daily().orderBy("ReturnDate").collect()
     ]
-    # Winners did change across batches, so deltas were exercised.
+    # Winners did change across batches, so deltas were exercised, and the log was compacted.
     log = spark.read.parquet(f"{scratch}/state/winners")
     assert log.groupBy("election", "voter_id").count().filter("count > 1").count() > 0
+    assert os.path.exists(f"{scratch}/state/base/batch=4")
 
 
 def test_replayed_batch_gives_the_same_state(spark, small_tables, pieces, scratch):
