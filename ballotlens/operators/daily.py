@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ballotlens.functions import channel, is_returned, return_date, weekday_name
 from ballotlens.operators.resolve import REPORT_CTES
 from ballotlens.rules import DEFAULT_RULES, Rules
-from ballotlens.schemas import DAILY_COLUMNS, DAILY_MEASURES, DAILY_RUNNING
+from ballotlens.schemas import DAILY_COLUMNS, DAILY_MEASURES
 
 DateLike = dt.date | str | Column | None
 
@@ -93,7 +93,6 @@ def daily_returns(returned: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """
     per_day = returned.groupBy(*keys, "ReturnDate").agg(*_daily_aggs())
     out = with_running_totals(per_day, keys).withColumn("DayOfWeek", weekday_name("ReturnDate"))
-    assert set(DAILY_RUNNING) <= set(out.columns)
     return out.select(*keys, *DAILY_COLUMNS)
 
 

@@ -8,7 +8,10 @@ early-voting start as the floor date.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballotlens.operators import approx as approx_ops
 from ballotlens.operators import daily as daily_ops
@@ -23,9 +26,12 @@ from ballotlens.plans import history
 from ballotlens.plans import snapshot as snapshot_ops
 from ballotlens.plans.context import FROM_CALENDAR, report_context
 from ballotlens.schemas import PRECINCT_COLUMNS
-from ballotlens.session import output_root
+from ballotlens.session import output_root, scratch_path
 from ballotlens.sources import loaders, published
 from ballotlens.sources.tables import read_tables, table_path
+from ballotlens.streaming import ingest as ingest_stream
+from ballotlens.streaming import monitor as monitor_stream
+from ballotlens.streaming.reports import IncrementalReports
 
 
 def _context(spark, tables_dir, election=None, as_of=None, floor_date=FROM_CALENDAR):
@@ -375,10 +381,6 @@ def daily_revision_report(
     By default compares the latest load time with one week before it: what
     the last week of loads revised.
     """
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
     ctx = _context(spark, tables_dir, election, as_of, floor_date)
     if cutoff_b is None:
         cutoff_b = ctx.tables.ballots.agg(F.max("loaded_at").alias("m")).first()["m"]
@@ -420,10 +422,6 @@ def forecast_final_returns(spark: SparkSession, tables_dir: str, as_of=None) ->
     The completion curve comes from prior elections in the ballot list that
     have a calendar entry, counted in days from their election day.
     """
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
     cutoff = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else (as_of or dt.date.today())
     ctx = _context(spark, tables_dir, None, cutoff)
     rows = daily_ops.returned_ballots(ctx.geo, cutoff, ctx.floor, ctx.rules, keep=("CountyName",))
@@ -484,8 +482,6 @@ def resume_snapshot_publish(
     ``as_of`` defaults to today and ``run_ts`` to its midnight, so starting
     again on the same day resumes the same run.
     """
-    import datetime as dt
-
     as_of = as_of or dt.date.today()
     run_ts = run_ts or dt.datetime.combine(as_of, dt.time())
     out = out_dir or f"{output_root(spark, tables_dir)}/published_runs"
@@ -495,8 +491,6 @@ def resume_snapshot_publish(
 
 def publish_json_dataset(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Publish the precinct summary as one JSON array file and read it back."""
-    from pyspark.sql import functions as F
-
     path = out_path or f"{output_root(spark, tables_dir)}/precincts_json"
     precincts = _context(spark, tables_dir).precincts
     order = [F.col("CountyName").asc_nulls_first(), F.col("PrecinctName").asc_nulls_first()]
@@ -521,8 +515,6 @@ def _stream_source(tables_dir: str) -> str:
 
 
 def _stream_dir(spark: SparkSession, tables_dir: str, name: str, state_dir: str | None) -> str:
-    from ballotlens.session import scratch_path
-
     return state_dir or scratch_path(spark, f"ballotlens-stream-{name}")
 
 
@@ -532,35 +524,25 @@ def stream_ingest_ballots(spark: SparkSession, tables_dir: str, state_dir: str |
     Pass the same ``state_dir`` to resume a stopped run; by default each call
     starts a fresh run under the shared work folder.
     """
-    from ballotlens.streaming.ingest import stream_ingest_ballots as run
-
     root = _stream_dir(spark, tables_dir, "ingest", state_dir)
-    return run(spark, _stream_source(tables_dir), f"{root}/ballot_records", f"{root}/quarantine", f"{root}/_progress")
+    return ingest_stream.stream_ingest_ballots(spark, _stream_source(tables_dir), f"{root}/ballot_records", f"{root}/quarantine", f"{root}/_progress")
 
 
 def stream_hourly_arrivals(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Arriving records per load hour and election, kept current by a stream."""
-    from ballotlens.streaming.monitor import stream_hourly_arrivals as run
-
     root = _stream_dir(spark, tables_dir, "hourly", state_dir)
-    return run(spark, _stream_source(tables_dir), f"{root}/hourly", f"{root}/_progress")
+    return monitor_stream.stream_hourly_arrivals(spark, _stream_source(tables_dir), f"{root}/hourly", f"{root}/_progress")
 
 
 def stream_late_records(
     spark: SparkSession, tables_dir: str, lag_hours: float = 48.0, state_dir: str | None = None
 ) -> DataFrame:
     """Records loaded more than ``lag_hours`` after receipt, flagged as they stream in."""
-    from ballotlens.streaming.monitor import stream_late_records as run
-
     root = _stream_dir(spark, tables_dir, "late", state_dir)
-    return run(spark, _stream_source(tables_dir), f"{root}/late", f"{root}/_progress", lag_hours)
+    return monitor_stream.stream_late_records(spark, _stream_source(tables_dir), f"{root}/late", f"{root}/_progress", lag_hours)
 
 
 def _incremental(spark, tables_dir, state_dir, as_of, report):
-    import datetime as dt
-
-    from ballotlens.streaming.reports import IncrementalReports
-
     tables = read_tables(spark, tables_dir)
     cutoff = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else (as_of or dt.date.today())
     root = _stream_dir(spark, tables_dir, "reports", state_dir)

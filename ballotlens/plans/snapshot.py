@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ballotlens.operators.summaries import county_summary, statewide_summary
+from ballotlens.operators.daily import DAILY_CTE, RETURNED_NO_CROSSWALK_CTE
+from ballotlens.operators.resolve import REPORT_CTES
+from ballotlens.operators.summaries import PRECINCTS_CTE, county_summary, statewide_summary
 from ballotlens.plans.context import FROM_CALENDAR, ReportContext, report_context
 from ballotlens.rules import DEFAULT_RULES, Rules
 from ballotlens.schemas import COUNTY_COLUMNS, DAILY_COLUMNS, PRECINCT_COLUMNS, STATEWIDE_COLUMNS
@@ -145,12 +147,7 @@ def published_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect): records per published dataset.
-def _published_row_counts_sql() -> str:
-    from ballotlens.operators.daily import DAILY_CTE, RETURNED_NO_CROSSWALK_CTE
-    from ballotlens.operators.resolve import REPORT_CTES
-    from ballotlens.operators.summaries import PRECINCTS_CTE
-
-    return (
+PUBLISHED_ROW_COUNTS_SQL = (
         REPORT_CTES
         + PRECINCTS_CTE
         + RETURNED_NO_CROSSWALK_CTE
@@ -161,7 +158,4 @@ UNION ALL SELECT 'counties', count(DISTINCT CountyName) FROM precincts
 UNION ALL SELECT 'summary', 1
 UNION ALL SELECT 'daily', count(*) FROM daily
 UNION ALL SELECT 'metadata', 1"""
-    )
-
-
-PUBLISHED_ROW_COUNTS_SQL = _published_row_counts_sql()
+)

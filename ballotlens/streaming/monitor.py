@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from ballotlens.functions import is_void
 from ballotlens.operators.approx import load_lag_hours
 from ballotlens.rules import DEFAULT_RULES, Rules
 from ballotlens.streaming.source import (
