@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ballotlens.functions import channel, is_outstanding, is_returned, party, score_or_null, status_rank
 from ballotlens.operators.election import ACTIVE_ELECTION_CTE, LIVE_BALLOTS_CTE
+from ballotlens.operators.skew import hot_keys, left_join_split_hot
 from ballotlens.rules import DEFAULT_RULES, Rules
 from ballotlens.session import bounded_broadcast
 
@@ -67,6 +68,22 @@ def voter_rows(voters: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ).withColumn("party", party("party_code", "support_score", rules))
 
 
+def join_voter_rows(
+    ballots: DataFrame, voters: DataFrame, rules: Rules = DEFAULT_RULES, hot: list | None = None
+) -> DataFrame:
+    """Left-join ballot rows to every voter-file row with the same voter id, plus party.
+
+    Both sides are keyed on voter_id, so the sort-merge join reuses the
+    dedupe's shuffle. Voter ids repeated in a large share of the voter file
+    are joined apart (``skew.left_join_split_hot``) so no task takes them all;
+    ``hot`` gives them when already known, else a sample finds them.
+    """
+    v = voter_rows(voters, rules).drop("party")
+    hot = hot_keys(voters, "voter_id") if hot is None else hot
+    joined = left_join_split_hot(ballots, v, "voter_id", hot)
+    return joined.withColumn("party", party("party_code", "support_score", rules))
+
+
 def attach_voters(
     resolved: DataFrame, voters: DataFrame, rules: Rules = DEFAULT_RULES, keep_loaded_at: bool = False
 ) -> DataFrame:
@@ -74,15 +91,12 @@ def attach_voters(
 
     A voter id listed twice gives two rows, on purpose: the reports count
     both. Ballots without a voter row keep NULL voter columns and party
-    'Unknown'; voters without a ballot drop out. Both sides are keyed on
-    voter_id, so the sort-merge join reuses the dedupe's shuffle.
+    'Unknown'; voters without a ballot drop out.
     """
-    v = voter_rows(voters, rules).drop("party")
     cols = ["voter_id", "status", "receipt_ts", "ongoing", "locality", "precinct"]
     if keep_loaded_at:
         cols.append("loaded_at")
-    joined = resolved.select(*cols).join(v, on="voter_id", how="left")
-    return joined.withColumn("party", party("party_code", "support_score", rules))
+    return join_voter_rows(resolved.select(*cols), voters, rules)
 
 
 def with_geography(attached: DataFrame, localities: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotlens.functions import is_outstanding, is_returned, is_void, party
+from ballotlens.functions import is_outstanding, is_returned, is_void
 from ballotlens.operators import daily as daily_ops
 from ballotlens.operators import summaries
 from ballotlens.operators.daily import DateLike
@@ -19,7 +19,7 @@ from ballotlens.operators.election import live_ballots
 from ballotlens.operators.resolve import (
     attach_voters,
     dedupe_ballots,
-    voter_rows,
+    join_voter_rows,
     winner_order,
     with_geography,
 )
@@ -42,11 +42,8 @@ def attached_all_elections(tables: Tables, rules: Rules = DEFAULT_RULES) -> Data
     partitioned by voter; the extra election key is small.
     """
     resolved = dedupe_ballots(all_live_ballots(tables.ballots, rules), rules, keys=("election", "voter_id"))
-    v = voter_rows(tables.voters, rules).drop("party")
-    joined = resolved.select(
-        "election", "voter_id", "status", "receipt_ts", "ongoing", "locality", "precinct"
-    ).join(v, "voter_id", "left")
-    return joined.withColumn("party", party("party_code", "support_score", rules))
+    ballots = resolved.select("election", "voter_id", "status", "receipt_ts", "ongoing", "locality", "precinct")
+    return join_voter_rows(ballots, tables.voters, rules)
 
 
 def precinct_summary_all_elections(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -153,9 +150,11 @@ def snapshot_as_loaded(tables: Tables, election: str, rules: Rules = DEFAULT_RUL
     """
     records = tables.ballots.filter(F.col("election") == F.lit(election))
     changes = winner_changes(live_ballots(records, election, rules), rules)
-    attached = changes.select(
-        "voter_id", "status", "receipt_ts", "ongoing", "locality", "precinct", "load_date", "valid_to"
-    ).join(voter_rows(tables.voters, rules).drop("party"), "voter_id", "left")
+    attached = join_voter_rows(
+        changes.select("voter_id", "status", "receipt_ts", "ongoing", "locality", "precinct", "load_date", "valid_to"),
+        tables.voters,
+        rules,
+    )
     geo = with_geography(attached, tables.localities)
     flags = geo.select(
         "load_date",

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,8 +43,8 @@ from pyspark.sql.types import (
 from ballotlens.operators import daily as daily_ops
 from ballotlens.operators import summaries
 from ballotlens.operators.election import rank_elections
-from ballotlens.operators.resolve import dedupe_ballots, voter_rows, with_geography
-from ballotlens.functions import party
+from ballotlens.operators.resolve import dedupe_ballots, join_voter_rows, with_geography
+from ballotlens.operators.skew import hot_keys
 from ballotlens.plans.history import all_live_ballots
 from ballotlens.rules import DEFAULT_RULES, Rules
 from ballotlens.schemas import DAILY_COLUMNS, DAILY_MEASURES, PRECINCT_COLUMNS, SUMMARY_MEASURES
@@ -119,10 +120,13 @@ class IncrementalReports:
         return read_or_empty(self.spark, self._path(name, prev), schema)
 
     # ---- contributions of winner rows to each report
+    @cached_property
+    def _hot_voters(self) -> list:
+        # The voter file is fixed for the run, so its hot ids are found once.
+        return hot_keys(self.voters, "voter_id")
+
     def _attached(self, winners: DataFrame) -> DataFrame:
-        v = voter_rows(self.voters, self.rules).drop("party")
-        joined = winners.join(v, "voter_id", "left")
-        return joined.withColumn("party", party("party_code", "support_score", self.rules))
+        return join_voter_rows(winners, self.voters, self.rules, self._hot_voters)
 
     def _precinct_rows(self, winners: DataFrame, sign: int) -> DataFrame:
         geo = with_geography(self._attached(winners), self.localities)
