@@ -5,7 +5,7 @@ Used by the command line (``python -m ballotlens``) and by the tests.
 
 from __future__ import annotations
 
-from ballotlens.operators import daily, dashboard, election, quality, resolve, summaries, turnout
+from ballotlens.operators import daily, dashboard, election, pace, quality, resolve, summaries, turnout
 from ballotlens.plans import history, jobs, snapshot
 from ballotlens.sources import loaders
 from ballotlens.streaming import monitor
@@ -79,6 +79,8 @@ JOBS = {
     "stream_late_records": jobs.stream_late_records,
     "stream_precinct_summary": jobs.stream_precinct_summary,
     "stream_daily_returns": jobs.stream_daily_returns,
+    "return_pace": jobs.return_pace,
+    "precinct_outstanding_rate": jobs.precinct_outstanding_rate,
 }
 
 # DuckDB SQL over views named like the input tables, stating what a report
@@ -146,4 +148,6 @@ REFERENCE_SQL = {
     "stream_late_records": monitor.LATE_RECORDS_SQL,
     "stream_precinct_summary": summaries.PRECINCT_SUMMARY_SQL,
     "stream_daily_returns": daily.DAILY_RETURNS_SQL,
+    "return_pace": pace.RETURN_PACE_SQL,
+    "precinct_outstanding_rate": pace.PRECINCT_OUTSTANDING_RATE_SQL,
 }

@@ -18,6 +18,7 @@ from ballotlens.operators import daily as daily_ops
 from ballotlens.operators import dashboard as dashboard_ops
 from ballotlens.operators import election as election_ops
 from ballotlens.operators import modeling as modeling_ops
+from ballotlens.operators import pace as pace_ops
 from ballotlens.operators import quality as quality_ops
 from ballotlens.operators import resolve as resolve_ops
 from ballotlens.operators import summaries
@@ -564,3 +565,34 @@ def stream_daily_returns(spark: SparkSession, tables_dir: str, state_dir: str |
     """Daily returns of the active election, corrected as winners change in the stream."""
     return _incremental(spark, tables_dir, state_dir, as_of, "daily").daily_returns()
 
+
+# ---------------------------------------------------------------- pace and chase
+
+
+def return_pace(spark: SparkSession, tables_dir: str, prior: str | None = None, as_of=None) -> DataFrame:
+    """Returned ballots by days from election day, the active election against a prior one.
+
+    The prior election defaults to the most recently active other election
+    listed in the calendar.
+    Both are counted with their own early-voting floor; an election without
+    a calendar entry has no election day and so no rows.
+    """
+    ctx = _context(spark, tables_dir, None, as_of)
+    prior_name = prior
+    if prior_name is None:
+        listed = ctx.tables.calendar.select("election")
+        prior_name = election_ops.prior_election_name(
+            ctx.tables.ballots.join(listed, "election", "left_semi"), ctx.election
+        )
+    names = [ctx.election] + ([prior_name] if prior_name is not None else [])
+    attached = history.attached_all_elections(ctx.tables, ctx.rules).filter(F.col("election").isin(*names))
+    calendar = ctx.tables.calendar.select("election", "election_day", F.col("early_start").alias("_floor"))
+    dated = attached.join(F.broadcast(calendar.filter(F.col("election").isin(*names))), "election", "inner")
+    returned = daily_ops.returned_ballots(dated, ctx.as_of, F.col("_floor"), ctx.rules, keep=("election", "election_day"))
+    return pace_ops.return_pace(returned, ctx.election, prior_name).orderBy("days_from_election_day")
+
+
+def precinct_outstanding_rate(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
+    """Share of each precinct's resolved ballots still outstanding."""
+    return pace_ops.precinct_outstanding_rate(_context(spark, tables_dir, election).geo)
+
