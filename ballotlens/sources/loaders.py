@@ -99,3 +99,26 @@ SELECT voter_id, voter_file_id, county, precinct, party_code,
 FROM voter_file"""
 
 LOAD_LOCALITY_MAP_SQL = "SELECT locality, county FROM locality_map"
+
+
+def store_bucketed(
+    df: DataFrame,
+    table: str,
+    path: str,
+    buckets: int,
+    key: str = "voter_id",
+    partition_by: tuple[str, ...] = (),
+) -> DataFrame:
+    """Store ``df`` as a catalog table bucketed (and sorted) by ``key`` at ``path``.
+
+    When the ballot list and the voter file are both stored this way with
+    the same number of buckets, the per-voter dedupe and the voter join read
+    data already clustered by voter id: neither needs a shuffle, on every
+    refresh. Pick ``buckets`` so one bucket of the larger table is a few
+    hundred megabytes.
+    """
+    writer = df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(table)
+    return df.sparkSession.table(table)

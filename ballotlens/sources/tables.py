@@ -41,3 +41,14 @@ def read_tables(spark: SparkSession, base: str) -> Tables:
         localities=read_table(spark, base, "locality_map"),
         calendar=read_table(spark, base, "election_calendar"),
     )
+
+
+def catalog_tables(
+    spark: SparkSession, ballots: str, voters: str, localities: DataFrame, calendar: DataFrame
+) -> Tables:
+    """Inputs where the ballot list and voter file are catalog tables (for example
+    stored bucketed by voter id), and the small tables are given directly."""
+    ballot_df = spark.table(ballots).select(*TABLE_SCHEMAS["ballot_records"].fieldNames())
+    voter_df = spark.table(voters).select(*TABLE_SCHEMAS["voter_file"].fieldNames())
+    return Tables(ballots=ballot_df, voters=voter_df, localities=localities, calendar=calendar)
+
