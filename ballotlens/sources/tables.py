@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballotlens.schemas import TABLE_SCHEMAS
 
@@ -52,3 +53,37 @@ def catalog_tables(
     voter_df = spark.table(voters).select(*TABLE_SCHEMAS["voter_file"].fieldNames())
     return Tables(ballots=ballot_df, voters=voter_df, localities=localities, calendar=calendar)
 
+
+def read_jdbc_table(
+    spark: SparkSession,
+    name: str,
+    url: str,
+    table: str,
+    columns: dict[str, str],
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read one input table from a database over JDBC, renamed and cast to its declared schema.
+
+    ``columns`` maps each declared column to its database column. With a
+    numeric ``partition_column`` and bounds, Spark issues ``num_partitions``
+    range queries in parallel instead of one; filters on the result are
+    pushed into those queries.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", lower_bound)
+            .option("upperBound", upper_bound)
+            .option("numPartitions", num_partitions)
+        )
+    raw = reader.load()
+    schema = TABLE_SCHEMAS[name]
+    return raw.select(*[F.col(columns[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
+

@@ -79,3 +79,23 @@ def test_imputation_is_deterministic_and_bounded(spark, odd_tables):
         F.col("party_code").isin("nd", "U", "I") & (F.col("support_score").isNull() | F.isnan("support_score"))
     ).count()
     assert len(rows) == missing
+
+
+def test_forecast_divides_returns_by_the_prior_completion_share(spark, data_root):
+    import datetime as dt
+
+    from ballotlens.plans import jobs
+
+    folder = os.path.join(data_root, "sf0.01")
+    as_of = dt.date(2026, 4, 1)
+    rows = jobs.forecast_final_returns(spark, folder, as_of=as_of).collect()
+    assert rows
+    shares = {r.completion_share for r in rows}
+    assert len(shares) == 1
+    share = shares.pop()
+    assert 0.0 < share < 1.0
+    for r in rows:
+        assert abs(r.forecast_final - r.returned_to_date / share) < 1e-6
+    by_county = {r.CountyName: r.returned_to_date for r in rows}
+    daily = jobs.daily_returns_by_county(spark, folder, as_of=as_of).groupBy("CountyName").sum("TotalReturned")
+    assert by_county == {r[0]: r[1] for r in daily.collect()}
