@@ -65,12 +65,13 @@ def test_array_round_trip_keeps_order_and_nulls(spark, scratch):
 def test_restarted_run_publishes_identical_bytes(spark, scratch):
     tables = fx.tables(spark)
     first = snapshot.publish_snapshot_run(tables, f"{scratch}/a", fx.AS_OF, RUN_TS)
-    # A stopped attempt: one dataset half written with wrong content.
+    # A stopped attempt, made up: one dataset left with wrong content.
     stale = spark.createDataFrame([("junk",)], "value string")
     again_dir = f"{scratch}/b"
     folder = f"{again_dir}/runs/{snapshot.run_id('SPRING', fx.AS_OF, RUN_TS, 'ballot_records')}"
     stale.write.mode("overwrite").text(f"{folder}/counties")
-    assert snapshot.current_run(spark, again_dir) is None if os.path.exists(f"{again_dir}/current") else True
+    # No run has completed there yet, so readers find no pointer.
+    assert not os.path.exists(f"{again_dir}/current")
     second = snapshot.publish_snapshot_run(tables, again_dir, fx.AS_OF, RUN_TS)
     for dataset in (*snapshot.DATASETS, snapshot.MANIFEST):
         assert _document(f"{first}/{dataset}") == _document(f"{second}/{dataset}")
@@ -84,6 +85,7 @@ def test_strict_summary_read_fails_on_missing_or_fractional_values(spark, scratc
     write_json_object(spark.createDataFrame([tuple(good.values())], ", ".join(f"{c} long" for c in good)), f"{scratch}/ok")
     assert read_published_summary(spark, f"{scratch}/ok").count() == 1
 
+    # Made-up broken documents: one key left out, one count that is not an integer.
     missing = dict(good)
     missing.pop("OutCount")
     os.makedirs(f"{scratch}/missing")
