@@ -25,13 +25,12 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-@pytest.fixture(scope="module")
-def pieces(spark, small_tables):
+def cut_in_pieces(spark, tables_dir):
     """The ballot list cut into files in load order, the way an extract arrives."""
     import tempfile
 
     folder = tempfile.mkdtemp(prefix="run-")
-    ballots = read_tables(spark, small_tables).ballots
+    ballots = read_tables(spark, tables_dir).ballots
     ranked = ballots.withColumn("_piece", F.ntile(PIECES).over(Window.orderBy("loaded_at")))
     paths = []
     for i in range(1, PIECES + 1):
@@ -45,6 +44,11 @@ def pieces(spark, small_tables):
     return paths
 
 
+@pytest.fixture(scope="module")
+def pieces(spark, small_tables):
+    return cut_in_pieces(spark, small_tables)
+
+
 def _feed(spark, paths, target):
     """Make ``paths`` visible under ``target``; files already delivered stay as they are."""
     for i, p in enumerate(paths):
@@ -71,9 +75,11 @@ def test_ingest_survives_a_stop_and_stores_each_row_once(spark, small_tables, pi
     assert _rows(stored_quarantine) == _rows(split_ballots(fed)[1])
 
 
-def test_incremental_reports_match_batch_after_restart(spark, small_tables, pieces, scratch):
-    tables = read_tables(spark, small_tables)
-    no_repeat = [p for p in pieces if not p.endswith("repeat")]
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_incremental_reports_match_batch_after_restart(spark, data_root, folder, scratch):
+    tables_dir = os.path.join(data_root, folder)
+    tables = read_tables(spark, tables_dir)
+    no_repeat = [p for p in cut_in_pieces(spark, tables_dir) if not p.endswith("repeat")]
     source = f"{scratch}/incoming"
 
     def reports():
