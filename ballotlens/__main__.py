@@ -23,6 +23,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--out", help="write the result as JSON Lines to this folder")
     run.add_argument("--show", type=int, default=20, help="rows to print")
+    run.add_argument("--input-gb", type=float, help="expected input size, to size partitions")
+    run.add_argument("--cores", type=int, default=8, help="total executor cores, with --input-gb")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -31,7 +33,13 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:40s} {doc[0] if doc else ''}")
         return 0
 
-    spark = SparkSession.builder.appName(f"ballotlens-{args.report}").getOrCreate()
+    builder = SparkSession.builder.appName(f"ballotlens-{args.report}")
+    if args.input_gb:
+        from ballotlens.session import scale_settings
+
+        for key, value in scale_settings(int(args.input_gb * 1024**3), args.cores).items():
+            builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     df = JOBS[args.report](spark, args.tables_dir)
     if args.out:
         df.write.mode("overwrite").option("ignoreNullFields", False).json(args.out)

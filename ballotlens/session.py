@@ -54,3 +54,29 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# Target bytes per task for scans and shuffles: large enough to keep task
+# overhead small, small enough to sort and aggregate in memory on one core.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Spark settings sized for reading ``input_bytes`` on ``total_cores`` cores.
+
+    Scan splits and post-shuffle partitions aim at ``target_bytes`` each, the
+    initial shuffle partition count covers the input at that size (at least
+    two waves of the cluster's cores), and adaptive execution coalesces small
+    partitions and splits skewed ones at run time.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
