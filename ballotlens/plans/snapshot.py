@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,17 +43,28 @@ POINTER_SCHEMA = StructType([StructField("run_id", StringType()), StructField("p
 
 
 def _write_reports(ctx: ReportContext, folder: str) -> None:
-    """Write the four datasets; precinct rows are checkpointed and reused."""
+    """Write the four datasets from one checkpointed read of the inputs.
+
+    Once the voter-level rows and the precinct rows are checkpointed, the
+    four writes are independent, so they run as concurrent Spark jobs; this
+    returns only when all of them have succeeded (an error in any is raised).
+    """
     ensure_checkpoint_dir(ctx.tables.ballots.sparkSession)
     ctx.persist_attached()
     precincts = ctx.precincts.checkpoint(eager=True)
     order_geo = [F.col("CountyName").asc_nulls_first(), F.col("PrecinctName").asc_nulls_first()]
-    write_json_array(precincts.select(*PRECINCT_COLUMNS), f"{folder}/precincts", order_geo)
-    counties = county_summary(precincts)
-    write_json_array(counties.select(*COUNTY_COLUMNS), f"{folder}/counties", [F.col("CountyName")])
-    write_json_object(statewide_summary(precincts).select(*STATEWIDE_COLUMNS), f"{folder}/summary")
     daily = ctx.daily().withColumn("ReturnDate", F.date_format("ReturnDate", "yyyy-MM-dd"))
-    write_json_array(daily.select(*DAILY_COLUMNS), f"{folder}/daily", [F.col("ReturnDate")])
+    writes = [
+        lambda: write_json_array(precincts.select(*PRECINCT_COLUMNS), f"{folder}/precincts", order_geo),
+        lambda: write_json_array(
+            county_summary(precincts).select(*COUNTY_COLUMNS), f"{folder}/counties", [F.col("CountyName")]
+        ),
+        lambda: write_json_object(statewide_summary(precincts).select(*STATEWIDE_COLUMNS), f"{folder}/summary"),
+        lambda: write_json_array(daily.select(*DAILY_COLUMNS), f"{folder}/daily", [F.col("ReturnDate")]),
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
 
 
 def _manifest(spark: SparkSession, ctx: ReportContext, run_ts: dt.datetime, source: str) -> DataFrame:
