@@ -25,6 +25,7 @@ voters, not with the whole history.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -112,12 +113,16 @@ class IncrementalReports:
         base = f"{self.state_dir}/{name}"
         return base if batch_id is None else f"{base}/batch={batch_id}"
 
-    def _previous(self, name: str, schema: StructType, batch_id: int) -> DataFrame:
-        prev = latest_version(self.spark, self._path("commits"))
-        if prev is None or batch_id == 0:
+    def _committed_before(self, batch_id: int) -> int | None:
+        """The last batch before ``batch_id`` whose outputs are all committed."""
+        marks = read_or_empty(self.spark, self._path("commits"), BASE_MARKS)
+        return marks.filter(F.col("batch") < batch_id).agg(F.max("batch").alias("b")).first()["b"]
+
+    def _version(self, name: str, schema: StructType, batch_id: int | None) -> DataFrame:
+        """A stored table as of a committed batch (empty before the first)."""
+        if batch_id is None:
             return self.spark.createDataFrame([], schema)
-        prev = min(prev, batch_id - 1)
-        return read_or_empty(self.spark, self._path(name, prev), schema)
+        return read_or_empty(self.spark, self._path(name, batch_id), schema)
 
     # ---- contributions of winner rows to each report
     @cached_property
@@ -158,62 +163,73 @@ class IncrementalReports:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        # 1. election activity over every record, void ones included
+        prev_id = self._committed_before(batch_id)
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            # 1. election activity, over every record (void ones included), written alongside
+            activity_written = pool.submit(self._write_activity, batch, batch_id, prev_id)
+
+            # 2. new winners of the touched (election, voter) keys
+            candidates = dedupe_ballots(all_live_ballots(batch, self.rules), self.rules, keys=tuple(KEYS)).select(
+                *WINNER_COLUMNS
+            ).persist()
+            if prev_id is None:
+                # Nothing stored yet: every candidate is a new winner and none is replaced.
+                old = spark.createDataFrame([], candidates.schema)
+                changed = candidates
+            else:
+                touched = candidates.select(*KEYS)
+                log = self._winner_history(batch_id)
+                logged = log.join(touched, null_safe_keys(log, touched, KEYS), "left_semi")
+                latest = Window.partitionBy(*KEYS).orderBy(F.col("batch").desc())
+                old = (
+                    logged.withColumn("_n", F.row_number().over(latest))
+                    .filter(F.col("_n") == 1)
+                    .select(*WINNER_COLUMNS)
+                    .persist()
+                )
+                new = dedupe_ballots(old.unionByName(candidates), self.rules, keys=tuple(KEYS)).select(*WINNER_COLUMNS)
+                changed = new.join(old, null_safe_keys(new, old, WINNER_COLUMNS), "left_anti").persist()
+            replaced = old.join(changed, null_safe_keys(old, changed, KEYS), "left_semi")
+            changed.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+                self._path("winners", batch_id)
+            )
+
+            # 3-4. report deltas folded into the stored aggregates
+            if "precincts" in self.reports:
+                precinct_delta = self._precinct_rows(changed, 1).unionByName(self._precinct_rows(replaced, -1))
+                precincts = self._merge(
+                    self._version("precincts", PRECINCT_STATE, prev_id),
+                    precinct_delta,
+                    PRECINCT_KEYS,
+                    [*SUMMARY_MEASURES, "_rows"],
+                    "_rows",
+                )
+                precincts.write.mode("overwrite").parquet(self._path("precincts", batch_id))
+            if "daily" in self.reports:
+                daily_delta = self._daily_rows(changed, 1).unionByName(self._daily_rows(replaced, -1))
+                daily = self._merge(
+                    self._version("daily", DAILY_STATE, prev_id), daily_delta, DAILY_KEYS, DAILY_MEASURES, "TotalReturned"
+                )
+                daily.write.mode("overwrite").parquet(self._path("daily", batch_id))
+            if batch_id > 0 and batch_id % self.compact_every == 0:
+                self._compact(batch_id)
+            activity_written.result()
+        commit_version(spark, self._path("commits"), batch_id)
+        for df in (candidates, old, changed):
+            df.unpersist()
+
+    def _write_activity(self, batch: DataFrame, batch_id: int, prev_id: int | None) -> None:
         seen = batch.filter(F.col("election").isNotNull()).groupBy("election").agg(
             F.max("receipt_ts").alias("latest_receipt"), F.count(F.lit(1)).alias("records")
         )
         activity = (
-            self._previous("activity", ACTIVITY_SCHEMA, batch_id)
+            self._version("activity", ACTIVITY_SCHEMA, prev_id)
             .unionByName(seen)
             .groupBy("election")
             .agg(F.max("latest_receipt").alias("latest_receipt"), F.sum("records").cast("bigint").alias("records"))
         )
         activity.write.mode("overwrite").parquet(self._path("activity", batch_id))
 
-        # 2. new winners of the touched (election, voter) keys
-        candidates = dedupe_ballots(all_live_ballots(batch, self.rules), self.rules, keys=tuple(KEYS)).select(
-            *WINNER_COLUMNS
-        ).persist()
-        touched = candidates.select(*KEYS)
-        log = self._winner_history(batch_id)
-        logged = log.join(touched, null_safe_keys(log, touched, KEYS), "left_semi")
-        latest = Window.partitionBy(*KEYS).orderBy(F.col("batch").desc())
-        old = (
-            logged.withColumn("_n", F.row_number().over(latest))
-            .filter(F.col("_n") == 1)
-            .select(*WINNER_COLUMNS)
-            .persist()
-        )
-        new = dedupe_ballots(old.unionByName(candidates), self.rules, keys=tuple(KEYS)).select(*WINNER_COLUMNS)
-        changed = new.join(old, null_safe_keys(new, old, WINNER_COLUMNS), "left_anti").persist()
-        replaced = old.join(changed, null_safe_keys(old, changed, KEYS), "left_semi")
-        changed.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            self._path("winners", batch_id)
-        )
-
-        # 3-4. report deltas folded into the stored aggregates
-        if "precincts" in self.reports:
-            precinct_delta = self._precinct_rows(changed, 1).unionByName(self._precinct_rows(replaced, -1))
-            precincts = self._merge(
-                self._previous("precincts", PRECINCT_STATE, batch_id),
-                precinct_delta,
-                PRECINCT_KEYS,
-                [*SUMMARY_MEASURES, "_rows"],
-                "_rows",
-            )
-            precincts.write.mode("overwrite").parquet(self._path("precincts", batch_id))
-        if "daily" in self.reports:
-            daily_delta = self._daily_rows(changed, 1).unionByName(self._daily_rows(replaced, -1))
-            daily = self._merge(
-                self._previous("daily", DAILY_STATE, batch_id), daily_delta, DAILY_KEYS, DAILY_MEASURES, "TotalReturned"
-            )
-            daily.write.mode("overwrite").parquet(self._path("daily", batch_id))
-        if batch_id > 0 and batch_id % self.compact_every == 0:
-            self._compact(batch_id)
-        commit_version(spark, self._path("commits"), batch_id)
-        for df in (candidates, old, changed):
-            df.unpersist()
-
     # ---- winner log and its compaction
     def _latest_base(self, before: int) -> int | None:
         """Newest complete compaction strictly before batch ``before``."""
