@@ -30,6 +30,11 @@ MAX_HOT_KEYS = 100
 MIN_SAMPLED = 5
 
 
+# Hot keys found per (application, input plan, key). They only decide how rows
+# are routed, so a stale entry can never change a result.
+_FOUND: dict[tuple, list] = {}
+
+
 def hot_keys(
     df: DataFrame,
     key: str,
@@ -38,7 +43,18 @@ def hot_keys(
     max_keys: int = MAX_HOT_KEYS,
     seed: int = 17,
 ) -> list:
-    """Non-NULL values of ``key`` that hold at least ``share`` of ``df``'s rows (estimated)."""
+    """Non-NULL values of ``key`` that hold at least ``share`` of ``df``'s rows (estimated).
+
+    Remembered per Spark application and input plan, so reports built on the
+    same voter file sample it once.
+    """
+    memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), key, share, fraction, max_keys, seed)
+    if memo not in _FOUND:
+        _FOUND[memo] = _find_hot_keys(df, key, share, fraction, max_keys, seed)
+    return list(_FOUND[memo])
+
+
+def _find_hot_keys(df: DataFrame, key: str, share: float, fraction: float, max_keys: int, seed: int) -> list:
     sample = df.select(key).filter(F.col(key).isNotNull()).sample(False, fraction, seed)
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()
     try:
