@@ -14,18 +14,18 @@ from ballotlens.operators.resolve import REPORT_CTES
 from ballotlens.rules import DEFAULT_RULES, Rules
 
 
-def return_pace(returned: DataFrame, current: str, prior: str | None) -> DataFrame:
-    """Per day offset: returns and running totals of the current and prior election.
+def return_pace(returned: DataFrame, current: str, prior: str | None, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per day offset (and ``keys``): returns and running totals of the current and prior election.
 
     ``returned`` holds returned-ballot rows of both elections with columns
     election, ReturnDate and election_day. The running totals run over one
-    row per day offset, a table bounded by the calendar.
+    row per day offset within each key, a table bounded by the calendar.
     """
     offset = F.date_diff("ReturnDate", "election_day")
     names = [current] + ([prior] if prior is not None else [])
     per_day = (
         returned.filter(F.col("election").isin(*names))
-        .groupBy(offset.alias("days_from_election_day"))
+        .groupBy(*keys, offset.alias("days_from_election_day"))
         .agg(
             F.count_if(F.col("election") == F.lit(current)).alias("current_returned"),
             F.count_if(F.col("election") == F.lit(prior)).alias("prior_returned")
@@ -33,8 +33,13 @@ def return_pace(returned: DataFrame, current: str, prior: str | None) -> DataFra
             else F.lit(0).cast("bigint").alias("prior_returned"),
         )
     )
-    w = Window.orderBy("days_from_election_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = (
+        Window.partitionBy(*keys)
+        .orderBy("days_from_election_day")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     return per_day.select(
+        *keys,
         "days_from_election_day",
         "current_returned",
         F.sum("current_returned").over(w).alias("current_cumulative"),
@@ -62,7 +67,9 @@ SELECT CountyName, PrecinctName, count(*) AS ballots, count(*) FILTER (WHERE out
 FROM geo GROUP BY CountyName, PrecinctName"""
 )
 
-RETURN_PACE_SQL = """
+# Active election, the most recent other election in the calendar, and the
+# winning record per (election, voter) of both.
+_PACE_CTES = """
 WITH activity AS (
     SELECT election, max(receipt_ts) AS latest_receipt FROM ballot_records
     WHERE election IS NOT NULL GROUP BY election
@@ -95,23 +102,53 @@ resolved AS (
         ) AS pick FROM live
     ) t WHERE pick = 1
 ),
-rows_ AS (
-    SELECT r.election, c.election_day,
+returned AS (
+    SELECT r.*, c.election_day,
            CASE WHEN r.receipt_ts::DATE < c.early_start THEN c.early_start ELSE r.receipt_ts::DATE END AS ReturnDate
-    FROM resolved r
-    JOIN election_calendar c ON c.election = r.election
-    LEFT JOIN voter_file v ON v.voter_id = r.voter_id
+    FROM resolved r JOIN election_calendar c ON c.election = r.election
     WHERE r.receipt_ts IS NOT NULL AND r.status IN ('Marked', 'Pre-Processed', 'On Machine')
       AND r.receipt_ts::DATE < current_date
-),
-per_day AS (
-    SELECT CAST(ReturnDate - election_day AS INTEGER) AS days_from_election_day,
+)"""
+
+_PACE_COUNTS = """
            count(*) FILTER (WHERE election = (SELECT cur FROM pair)) AS current_returned,
-           count(*) FILTER (WHERE election = (SELECT pri FROM pair)) AS prior_returned
-    FROM rows_ GROUP BY 1
+           count(*) FILTER (WHERE election = (SELECT pri FROM pair)) AS prior_returned"""
+
+RETURN_PACE_SQL = (
+    _PACE_CTES
+    + """,
+per_day AS (
+    SELECT CAST(x.ReturnDate - x.election_day AS INTEGER) AS days_from_election_day,"""
+    + _PACE_COUNTS
+    + """
+    FROM returned x LEFT JOIN voter_file v ON v.voter_id = x.voter_id
+    GROUP BY 1
 )
 SELECT days_from_election_day, current_returned,
        CAST(sum(current_returned) OVER (ORDER BY days_from_election_day) AS BIGINT) AS current_cumulative,
        prior_returned,
        CAST(sum(prior_returned) OVER (ORDER BY days_from_election_day) AS BIGINT) AS prior_cumulative
 FROM per_day"""
+)
+
+COUNTY_RETURN_PACE_SQL = (
+    _PACE_CTES
+    + """,
+per_day AS (
+    SELECT coalesce(v.county, m.county) AS CountyName,
+           CAST(x.ReturnDate - x.election_day AS INTEGER) AS days_from_election_day,"""
+    + _PACE_COUNTS
+    + """
+    FROM returned x
+    LEFT JOIN voter_file v ON v.voter_id = x.voter_id
+    LEFT JOIN locality_map m ON m.locality = x.locality
+    GROUP BY 1, 2
+)
+SELECT CountyName, days_from_election_day, current_returned,
+       CAST(sum(current_returned) OVER (PARTITION BY CountyName ORDER BY days_from_election_day) AS BIGINT)
+         AS current_cumulative,
+       prior_returned,
+       CAST(sum(prior_returned) OVER (PARTITION BY CountyName ORDER BY days_from_election_day) AS BIGINT)
+         AS prior_cumulative
+FROM per_day"""
+)

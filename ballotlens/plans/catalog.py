@@ -81,6 +81,7 @@ JOBS = {
     "stream_daily_returns": jobs.stream_daily_returns,
     "return_pace": jobs.return_pace,
     "precinct_outstanding_rate": jobs.precinct_outstanding_rate,
+    "county_return_pace": jobs.county_return_pace,
 }
 
 # DuckDB SQL over views named like the input tables, stating what a report
@@ -150,4 +151,5 @@ REFERENCE_SQL = {
     "stream_daily_returns": daily.DAILY_RETURNS_SQL,
     "return_pace": pace.RETURN_PACE_SQL,
     "precinct_outstanding_rate": pace.PRECINCT_OUTSTANDING_RATE_SQL,
+    "county_return_pace": pace.COUNTY_RETURN_PACE_SQL,
 }

@@ -569,14 +569,7 @@ def stream_daily_returns(spark: SparkSession, tables_dir: str, state_dir: str |
 # ---------------------------------------------------------------- pace and chase
 
 
-def return_pace(spark: SparkSession, tables_dir: str, prior: str | None = None, as_of=None) -> DataFrame:
-    """Returned ballots by days from election day, the active election against a prior one.
-
-    The prior election defaults to the most recently active other election
-    listed in the calendar.
-    Both are counted with their own early-voting floor; an election without
-    a calendar entry has no election day and so no rows.
-    """
+def _pace_rows(spark: SparkSession, tables_dir: str, prior: str | None, as_of, with_county: bool):
     ctx = _context(spark, tables_dir, None, as_of)
     prior_name = prior
     if prior_name is None:
@@ -586,10 +579,34 @@ def return_pace(spark: SparkSession, tables_dir: str, prior: str | None = None,
         )
     names = [ctx.election] + ([prior_name] if prior_name is not None else [])
     attached = history.attached_all_elections(ctx.tables, ctx.rules).filter(F.col("election").isin(*names))
+    keep = ("election", "election_day")
+    if with_county:
+        attached = resolve_ops.with_geography(attached, ctx.tables.localities)
+        keep = (*keep, "CountyName")
     calendar = ctx.tables.calendar.select("election", "election_day", F.col("early_start").alias("_floor"))
     dated = attached.join(F.broadcast(calendar.filter(F.col("election").isin(*names))), "election", "inner")
-    returned = daily_ops.returned_ballots(dated, ctx.as_of, F.col("_floor"), ctx.rules, keep=("election", "election_day"))
-    return pace_ops.return_pace(returned, ctx.election, prior_name).orderBy("days_from_election_day")
+    returned = daily_ops.returned_ballots(dated, ctx.as_of, F.col("_floor"), ctx.rules, keep=keep)
+    return returned, ctx.election, prior_name
+
+
+def return_pace(spark: SparkSession, tables_dir: str, prior: str | None = None, as_of=None) -> DataFrame:
+    """Returned ballots by days from election day, the active election against a prior one.
+
+    The prior election defaults to the most recently active other election
+    listed in the calendar. Both are counted with their own early-voting
+    floor; an election without a calendar entry has no election day and so
+    no rows.
+    """
+    returned, current, prior_name = _pace_rows(spark, tables_dir, prior, as_of, with_county=False)
+    return pace_ops.return_pace(returned, current, prior_name).orderBy("days_from_election_day")
+
+
+def county_return_pace(spark: SparkSession, tables_dir: str, prior: str | None = None, as_of=None) -> DataFrame:
+    """Return pace per reporting county, the active election against a prior one."""
+    returned, current, prior_name = _pace_rows(spark, tables_dir, prior, as_of, with_county=True)
+    return pace_ops.return_pace(returned, current, prior_name, keys=("CountyName",)).orderBy(
+        "CountyName", "days_from_election_day"
+    )
 
 
 def precinct_outstanding_rate(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
