@@ -131,7 +131,8 @@ def holdout_split(df: DataFrame, seed: int, folds: int = 5) -> tuple[DataFrame,
 def evaluate_imputation(voters: DataFrame, seed: int = 7, rules: Rules = DEFAULT_RULES) -> tuple[float, float]:
     """(model MAE, training-mean MAE) on a held-out fifth of the scored rows."""
     scored = _scored_codes(voters, rules).filter(F.col("support_score").isNotNull())
-    train, test = holdout_split(scored.select("voter_id", "voter_file_id", "county", "precinct", "party_code", "support_score"), seed)
+    columns = ["voter_id", "voter_file_id", "county", "precinct", "party_code", "support_score"]
+    train, test = holdout_split(scored.select(*columns), seed)
     pred = predict_scores(test, fit_score_model(train))
     mean = train.agg(F.avg("support_score")).first()[0]
     row = pred.agg(
@@ -142,10 +143,11 @@ def evaluate_imputation(voters: DataFrame, seed: int = 7, rules: Rules = DEFAULT
 
 
 def completion_curve(prior_daily: DataFrame) -> DataFrame:
-    """Share of final returns received by each day relative to election day.
+    """Each prior election's cumulative returns by day offset, with its final total.
 
-    ``prior_daily`` has (election, offset, returned) for completed elections;
-    the shares are pooled over them, weighted by their volume.
+    ``prior_daily`` has (election, offset, returned) for completed elections.
+    ``forecast_final_returns`` pools these into one completion share,
+    weighting each election by its volume.
     """
     totals = prior_daily.groupBy("election").agg(F.sum("returned").alias("_total"))
     w = Window.partitionBy("election").orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)

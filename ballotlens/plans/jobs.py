@@ -429,6 +429,9 @@ def forecast_final_returns(spark: SparkSession, tables_dir: str, as_of=None) ->
     county_daily = daily_ops.daily_returns_by_county(rows)
     others = history.attached_all_elections(ctx.tables).filter(F.col("election") != F.lit(ctx.election))
     calendar = ctx.tables.calendar.select("election", "election_day", F.col("early_start").alias("_floor"))
+    if ctx.election_day is not None:
+        # Learn only from elections held before this one.
+        calendar = calendar.filter(F.col("election_day") < F.lit(ctx.election_day))
     dated = others.join(calendar, "election", "inner")
     prior_returned = daily_ops.returned_ballots(dated, None, F.col("_floor"), ctx.rules, keep=("election", "election_day"))
     prior_daily = prior_returned.groupBy(
