@@ -222,7 +222,8 @@ _DAILY_COUNTS_SQL = """
     count(*) FILTER (WHERE channel = 'Mail' AND party = 'Unknown') AS MailUnknown"""
 
 _CUM_SQL = ",\n".join(
-    f"    CAST(sum({m}) OVER (ORDER BY ReturnDate ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS Cum{m}"
+    f"    CAST(sum({m}) OVER (ORDER BY ReturnDate ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    f" AS BIGINT) AS Cum{m}"
     for m in ["TotalReturned", "InPersonTotal", "MailTotal", "InPersonDem", "InPersonRep",
               "InPersonUnknown", "MailDem", "MailRep", "MailUnknown"]
 )

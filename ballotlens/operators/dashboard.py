@@ -112,7 +112,9 @@ state AS (
            sum(DemOutCount) AS do_, sum(RepOutCount) AS ro, sum(UnknownOutCount) AS uo
     FROM precincts
 )
-SELECT 'Dem' AS party, CAST(coalesce(dv, 0) AS BIGINT) AS returned, CAST(coalesce(do_, 0) AS BIGINT) AS outstanding FROM state
+SELECT 'Dem' AS party, CAST(coalesce(dv, 0) AS BIGINT) AS returned,
+       CAST(coalesce(do_, 0) AS BIGINT) AS outstanding
+FROM state
 UNION ALL
 SELECT 'Rep', CAST(coalesce(rv, 0) AS BIGINT), CAST(coalesce(ro, 0) AS BIGINT) FROM state
 UNION ALL

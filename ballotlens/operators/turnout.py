@@ -93,7 +93,9 @@ def returned_channel(resolved: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
-def channel_switching(prior_resolved: DataFrame, current_resolved: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def channel_switching(
+    prior_resolved: DataFrame, current_resolved: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Voters per (prior_channel, current_channel), pairing voters of either election."""
     prior = returned_channel(prior_resolved, rules).withColumnRenamed("channel", "prior_channel")
     current = returned_channel(current_resolved, rules).withColumnRenamed("channel", "current_channel")

@@ -24,7 +24,7 @@ from ballotlens.operators.resolve import (
     with_geography,
 )
 from ballotlens.rules import DEFAULT_RULES, Rules
-from ballotlens.schemas import SUMMARY_MEASURES
+from ballotlens.schemas import STATEWIDE_COLUMNS, SUMMARY_MEASURES
 from ballotlens.session import bounded_broadcast
 from ballotlens.sources.tables import Tables
 
@@ -64,7 +64,7 @@ def election_history_summary(tables: Tables, rules: Rules = DEFAULT_RULES) -> Da
     out = names.join(per_election, "election", "left")
     return out.select(
         "election",
-        *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in [*SUMMARY_MEASURES, "CountyCount", "PrecinctCount"]],
+        *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in STATEWIDE_COLUMNS],
     )
 
 
@@ -245,7 +245,7 @@ per_election AS (
     FROM precincts GROUP BY election
 )
 SELECT n.election, """
-    + ", ".join(f"CAST(coalesce(p.{m}, 0) AS BIGINT) AS {m}" for m in [*SUMMARY_MEASURES, "CountyCount", "PrecinctCount"])
+    + ", ".join(f"CAST(coalesce(p.{m}, 0) AS BIGINT) AS {m}" for m in STATEWIDE_COLUMNS)
     + """
 FROM (SELECT DISTINCT election FROM ballot_records WHERE election IS NOT NULL) n
 LEFT JOIN per_election p ON p.election = n.election"""

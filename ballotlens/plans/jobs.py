@@ -320,7 +320,9 @@ def county_turnout_rank(spark: SparkSession, tables_dir: str, election: str | No
     return turnout_ops.county_turnout_rank(turnout_ops.precinct_turnout(ctx.tables.voters, ctx.resolved, ctx.rules), k)
 
 
-def top_precincts_by_returns(spark: SparkSession, tables_dir: str, election: str | None = None, k: int = 10) -> DataFrame:
+def top_precincts_by_returns(
+    spark: SparkSession, tables_dir: str, election: str | None = None, k: int = 10
+) -> DataFrame:
     """Per county, the k precincts with the most returned ballots."""
     return turnout_ops.top_precincts_by_returns(_context(spark, tables_dir, election).precincts, k)
 
@@ -433,7 +435,9 @@ def forecast_final_returns(spark: SparkSession, tables_dir: str, as_of=None) ->
         # Learn only from elections held before this one.
         calendar = calendar.filter(F.col("election_day") < F.lit(ctx.election_day))
     dated = others.join(calendar, "election", "inner")
-    prior_returned = daily_ops.returned_ballots(dated, None, F.col("_floor"), ctx.rules, keep=("election", "election_day"))
+    prior_returned = daily_ops.returned_ballots(
+        dated, None, F.col("_floor"), ctx.rules, keep=("election", "election_day")
+    )
     prior_daily = prior_returned.groupBy(
         "election", F.date_diff("ReturnDate", "election_day").alias("offset")
     ).agg(F.count(F.lit(1)).alias("returned"))
@@ -529,13 +533,17 @@ def stream_ingest_ballots(spark: SparkSession, tables_dir: str, state_dir: str |
     starts a fresh run under the shared work folder.
     """
     root = _stream_dir(spark, tables_dir, "ingest", state_dir)
-    return ingest_stream.stream_ingest_ballots(spark, _stream_source(tables_dir), f"{root}/ballot_records", f"{root}/quarantine", f"{root}/_progress")
+    return ingest_stream.stream_ingest_ballots(
+        spark, _stream_source(tables_dir), f"{root}/ballot_records", f"{root}/quarantine", f"{root}/_progress"
+    )
 
 
 def stream_hourly_arrivals(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Arriving records per load hour and election, kept current by a stream."""
     root = _stream_dir(spark, tables_dir, "hourly", state_dir)
-    return monitor_stream.stream_hourly_arrivals(spark, _stream_source(tables_dir), f"{root}/hourly", f"{root}/_progress")
+    return monitor_stream.stream_hourly_arrivals(
+        spark, _stream_source(tables_dir), f"{root}/hourly", f"{root}/_progress"
+    )
 
 
 def stream_late_records(
@@ -543,7 +551,9 @@ def stream_late_records(
 ) -> DataFrame:
     """Records loaded more than ``lag_hours`` after receipt, flagged as they stream in."""
     root = _stream_dir(spark, tables_dir, "late", state_dir)
-    return monitor_stream.stream_late_records(spark, _stream_source(tables_dir), f"{root}/late", f"{root}/_progress", lag_hours)
+    return monitor_stream.stream_late_records(
+        spark, _stream_source(tables_dir), f"{root}/late", f"{root}/_progress", lag_hours
+    )
 
 
 def _incremental(spark, tables_dir, state_dir, as_of, report):

@@ -208,7 +208,11 @@ class IncrementalReports:
             if "daily" in self.reports:
                 daily_delta = self._daily_rows(changed, 1).unionByName(self._daily_rows(replaced, -1))
                 daily = self._merge(
-                    self._version("daily", DAILY_STATE, prev_id), daily_delta, DAILY_KEYS, DAILY_MEASURES, "TotalReturned"
+                    self._version("daily", DAILY_STATE, prev_id),
+                    daily_delta,
+                    DAILY_KEYS,
+                    DAILY_MEASURES,
+                    "TotalReturned",
                 )
                 daily.write.mode("overwrite").parquet(self._path("daily", batch_id))
             if batch_id > 0 and batch_id % self.compact_every == 0:
