@@ -119,6 +119,10 @@ def test_replayed_batch_gives_the_same_state(spark, small_tables, pieces, scratc
 
 def test_hourly_and_late_streams_cover_every_record(spark, small_tables, pieces, scratch):
     source = f"{scratch}/incoming"
+    # A first run over part of the feed, stopped; the second run resumes from the saved progress.
+    _feed(spark, pieces[:3], source)
+    stream_hourly_arrivals(spark, source + "/*", f"{scratch}/hourly", f"{scratch}/p1", max_files_per_trigger=2)
+    stream_late_records(spark, source + "/*", f"{scratch}/late", f"{scratch}/p2", max_files_per_trigger=2)
     _feed(spark, pieces, source)
     ballots = spark.read.schema(BALLOT_RECORDS).parquet(*pieces)
     hourly = stream_hourly_arrivals(spark, source + "/*", f"{scratch}/hourly", f"{scratch}/p1", max_files_per_trigger=2)
