@@ -7,8 +7,8 @@ therefore cut in two:
 
 * cold keys: the ordinary shuffle join, now free of the hot keys;
 * hot keys: the few matching left rows are broadcast (their number is bounded
-  by the number of hot keys times the left rows per key) and the right side's
-  hot rows stream past them with no shuffle at all.
+  by the number of hot keys times the left rows per key, and counted first)
+  and the right side's hot rows stream past them with no shuffle at all.
 
 Hot keys are found from a small sample of the right side's key column. The
 sample only decides how rows are routed; every row of both sides is joined.
@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballotlens.session import bounded_broadcast
+
 # A key is hot when the sample puts it at this share of the right side or more.
 HOT_SHARE = 0.01
 # Fraction of right-side rows sampled to look for hot keys.
@@ -79,6 +81,7 @@ def left_join_split_hot(left: DataFrame, right: DataFrame, key: str, hot: list)
         right.filter(~is_hot | F.col(key).isNull()), on=key, how="left"
     )
     hot_right = right.filter(is_hot)
-    hot_left = F.broadcast(left.filter(is_hot))
+    # At most ``MAX_HOT_KEYS`` keys times the left rows per key; counted before broadcasting.
+    hot_left = bounded_broadcast(left.filter(is_hot))
     hot_part = hot_right.join(hot_left, on=key, how="inner")
     return cold.unionByName(hot_part.select(*cold.columns))

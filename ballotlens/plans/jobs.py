@@ -27,7 +27,7 @@ from ballotlens.plans import history
 from ballotlens.plans import snapshot as snapshot_ops
 from ballotlens.plans.context import FROM_CALENDAR, report_context
 from ballotlens.schemas import PRECINCT_COLUMNS
-from ballotlens.session import output_root, scratch_path
+from ballotlens.session import bounded_broadcast, output_root, scratch_path
 from ballotlens.sources import loaders, published
 from ballotlens.sources.tables import read_tables, table_path
 from ballotlens.streaming import ingest as ingest_stream
@@ -597,7 +597,7 @@ def _pace_rows(spark: SparkSession, tables_dir: str, prior: str | None, as_of, w
         attached = resolve_ops.with_geography(attached, ctx.tables.localities)
         keep = (*keep, "CountyName")
     calendar = ctx.tables.calendar.select("election", "election_day", F.col("early_start").alias("_floor"))
-    dated = attached.join(F.broadcast(calendar.filter(F.col("election").isin(*names))), "election", "inner")
+    dated = attached.join(bounded_broadcast(calendar.filter(F.col("election").isin(*names))), "election", "inner")
     returned = daily_ops.returned_ballots(dated, ctx.as_of, F.col("_floor"), ctx.rules, keep=keep)
     return returned, ctx.election, prior_name
 
