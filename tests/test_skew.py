@@ -14,7 +14,7 @@ from ballotlens.sources.tables import Tables, read_tables
 def _hot_voter_file(spark, voters, hot_id, copies):
     # Made-up copies of one voter row, a third of the table.
     row = voters.filter(F.col("voter_id") == hot_id).limit(1)
-    extra = row.crossJoin(spark.range(copies).select(F.col("id").alias("_copy"))).drop("_copy")
+    extra = row.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy")
     return voters.unionByName(extra.select(*VOTER_FILE.fieldNames()))
 
 
