@@ -115,7 +115,10 @@ def store_bucketed(
     the same number of buckets, the per-voter dedupe and the voter join read
     data already clustered by voter id: neither needs a shuffle, on every
     refresh. Pick ``buckets`` so one bucket of the larger table is a few
-    hundred megabytes.
+    hundred megabytes. Without a shuffle there is also no pre-shuffle group
+    limit, so a voter id holding a large share of rows would make its bucket
+    one big task: check ``operators.skew.hot_keys`` first and keep the
+    shuffled layout when it finds any.
     """
     writer = df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path)
     if partition_by:
