@@ -22,6 +22,13 @@ def test_cli_writes_a_report(spark, small_tables, scratch):
     assert len(rows) == 1 and rows[0].PrecinctCount > 0
 
 
+def test_cli_publishes_a_resumable_run(spark, small_tables, scratch):
+    assert main(["publish", small_tables, scratch, "--as-of", "2026-05-01", "--resumable"]) == 0
+    current = spark.read.json(os.path.join(scratch, "current")).collect()[0]
+    summary = spark.read.option("multiLine", True).json(os.path.join(current.path, "summary")).collect()
+    assert len(summary) == 1 and summary[0].PrecinctCount > 0
+
+
 def test_custom_rules_change_the_winner_and_party(spark):
     # A state where 'Issued' counts as a mail return and 'xx' is a Democratic code.
     rules = Rules(
