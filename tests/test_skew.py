@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ballotlens.operators.resolve import attach_voters, join_voter_rows
+from ballotlens.operators.resolve import join_voter_rows
 from ballotlens.operators.skew import hot_keys, left_join_split_hot
 from ballotlens.plans.context import report_context
 from ballotlens.schemas import VOTER_FILE
