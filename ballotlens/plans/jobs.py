@@ -163,36 +163,48 @@ def _county(ctx, county):
     return county
 
 
-def party_progress(spark: SparkSession, tables_dir: str, county: str | None = None) -> DataFrame:
+def party_progress(
+    spark: SparkSession, tables_dir: str, county: str | None = None, election: str | None = None
+) -> DataFrame:
     """Returned and outstanding ballots per party, statewide (None) or for a county."""
-    ctx = _context(spark, tables_dir)
+    ctx = _context(spark, tables_dir, election)
     return dashboard_ops.party_progress(ctx.statewide(), ctx.counties(), county)
 
 
-def select_county(spark: SparkSession, tables_dir: str, county=BUSIEST_COUNTY) -> DataFrame:
+def select_county(
+    spark: SparkSession, tables_dir: str, county=BUSIEST_COUNTY, election: str | None = None
+) -> DataFrame:
     """Precinct rows of one county (default: the busiest county)."""
-    ctx = _context(spark, tables_dir)
+    ctx = _context(spark, tables_dir, election)
     return summaries.sort_geography(dashboard_ops.select_county(ctx.precincts, _county(ctx, county)))
 
 
-def search_counties(spark: SparkSession, tables_dir: str, text: str = COUNTY_SEARCH_TEXT) -> DataFrame:
+def search_counties(
+    spark: SparkSession, tables_dir: str, text: str = COUNTY_SEARCH_TEXT, election: str | None = None
+) -> DataFrame:
     """County rows whose name contains the text, ignoring case."""
-    ctx = _context(spark, tables_dir)
+    ctx = _context(spark, tables_dir, election)
     return summaries.sort_geography(dashboard_ops.search_counties(ctx.counties(), text))
 
 
 def search_precincts(
-    spark: SparkSession, tables_dir: str, county=BUSIEST_COUNTY, text: str = PRECINCT_SEARCH_TEXT
+    spark: SparkSession,
+    tables_dir: str,
+    county=BUSIEST_COUNTY,
+    text: str = PRECINCT_SEARCH_TEXT,
+    election: str | None = None,
 ) -> DataFrame:
     """One county's precinct rows whose name contains the text, ignoring case."""
-    ctx = _context(spark, tables_dir)
+    ctx = _context(spark, tables_dir, election)
     rows = dashboard_ops.search_precincts(ctx.precincts, _county(ctx, county), text)
     return summaries.sort_geography(rows)
 
 
-def with_total_row(spark: SparkSession, tables_dir: str, county=BUSIEST_COUNTY) -> DataFrame:
+def with_total_row(
+    spark: SparkSession, tables_dir: str, county=BUSIEST_COUNTY, election: str | None = None
+) -> DataFrame:
     """A county's precinct table with its pinned total row on top."""
-    ctx = _context(spark, tables_dir)
+    ctx = _context(spark, tables_dir, election)
     name = _county(ctx, county)
     return dashboard_ops.with_total_row(dashboard_ops.select_county(ctx.precincts, name), name)
 
