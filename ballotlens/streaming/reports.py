@@ -18,8 +18,10 @@ a batch reads one base and a bounded tail of the log. Aggregates and
 election activity are small and stored whole per batch. A batch writes only
 folders named by its own id and then a commit mark, so a batch replayed
 after a stop overwrites exactly what it wrote before, and readers use the
-last committed batch. Work per batch grows with the batch and the touched
-voters, not with the whole history.
+last committed batch. Per batch, the new records are processed once, the
+stored winners are read as one compacted row per (election, voter) plus a
+bounded log tail (a columnar scan semi-joined to the touched keys), and the
+aggregates are small; nothing re-reads the record history.
 """
 
 from __future__ import annotations
