@@ -126,7 +126,8 @@ SELECT_COUNTY_SQL = (
     + _COUNTIES_CTE
     + f"""
 SELECT CountyName, PrecinctName, {_MEASURES}
-FROM precincts WHERE CountyName = (SELECT CountyName FROM busiest)"""
+FROM precincts WHERE CountyName = (SELECT CountyName FROM busiest)
+ORDER BY CountyName ASC NULLS FIRST, PrecinctName ASC NULLS FIRST"""
 )
 
 SEARCH_COUNTIES_SQL = (
@@ -134,7 +135,8 @@ SEARCH_COUNTIES_SQL = (
     + _COUNTIES_CTE
     + f"""
 SELECT CountyName, {_MEASURES}
-FROM counties WHERE contains(lower(CountyName), lower('city'))"""
+FROM counties WHERE contains(lower(CountyName), lower('city'))
+ORDER BY CountyName"""
 )
 
 SEARCH_PRECINCTS_SQL = (
@@ -144,7 +146,8 @@ SEARCH_PRECINCTS_SQL = (
 SELECT CountyName, PrecinctName, {_MEASURES}
 FROM precincts
 WHERE CountyName = (SELECT CountyName FROM busiest)
-  AND contains(lower(PrecinctName), lower('creek'))"""
+  AND contains(lower(PrecinctName), lower('creek'))
+ORDER BY CountyName ASC NULLS FIRST, PrecinctName ASC NULLS FIRST"""
 )
 
 WITH_TOTAL_ROW_SQL = (
@@ -159,5 +162,6 @@ SELECT true AS is_total, (SELECT CountyName FROM busiest) AS CountyName, NULL::V
     + f"""
 FROM shown
 UNION ALL
-SELECT false, CountyName, PrecinctName, {_MEASURES} FROM shown"""
+SELECT false, CountyName, PrecinctName, {_MEASURES} FROM shown
+ORDER BY is_total DESC, PrecinctName ASC NULLS FIRST"""
 )

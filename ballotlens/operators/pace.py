@@ -128,7 +128,7 @@ SELECT days_from_election_day, current_returned,
        CAST(sum(current_returned) OVER (ORDER BY days_from_election_day) AS BIGINT) AS current_cumulative,
        prior_returned,
        CAST(sum(prior_returned) OVER (ORDER BY days_from_election_day) AS BIGINT) AS prior_cumulative
-FROM per_day"""
+FROM per_day ORDER BY days_from_election_day"""
 )
 
 COUNTY_RETURN_PACE_SQL = (
@@ -150,5 +150,5 @@ SELECT CountyName, days_from_election_day, current_returned,
        prior_returned,
        CAST(sum(prior_returned) OVER (PARTITION BY CountyName ORDER BY days_from_election_day) AS BIGINT)
          AS prior_cumulative
-FROM per_day"""
+FROM per_day ORDER BY CountyName ASC NULLS FIRST, days_from_election_day"""
 )

@@ -275,7 +275,7 @@ SELECT election, ReturnDate, dayname(ReturnDate) AS DayOfWeek,
        MailTotal, MailDem, MailRep, MailUnknown,
 """
     + daily_ops._CUM_SQL.replace("OVER (ORDER BY", "OVER (PARTITION BY election ORDER BY")
-    + "\nFROM daily"
+    + "\nFROM daily ORDER BY election, ReturnDate"
 )
 
 # Brute force: every load date re-runs the dedupe over the records loaded by then.
@@ -316,7 +316,7 @@ SELECT d.load_date,
                                   AND x.status IN ('Marked', 'Pre-Processed', 'On Machine')) AS VotedCount,
        count(x.load_date) FILTER (WHERE x.receipt_ts IS NULL AND x.ongoing IS NOT DISTINCT FROM 'True') AS OutCount
 FROM days d LEFT JOIN rows_ x ON x.load_date = d.load_date
-GROUP BY d.load_date"""
+GROUP BY d.load_date ORDER BY d.load_date"""
 
 # Default cut-offs: the latest load time and one week before it.
 DAILY_REVISION_REPORT_SQL = """
@@ -363,4 +363,5 @@ counts AS (
            count(*) FILTER (WHERE side = 'b') AS after
     FROM returned_list GROUP BY ReturnDate
 )
-SELECT ReturnDate, before, after, after - before AS diff FROM counts WHERE after <> before"""
+SELECT ReturnDate, before, after, after - before AS diff FROM counts WHERE after <> before
+ORDER BY ReturnDate"""

@@ -630,7 +630,7 @@ def county_return_pace(spark: SparkSession, tables_dir: str, prior: str | None =
     """Return pace per reporting county, the active election against a prior one."""
     returned, current, prior_name = _pace_rows(spark, tables_dir, prior, as_of, with_county=True)
     return pace_ops.return_pace(returned, current, prior_name, keys=("CountyName",)).orderBy(
-        "CountyName", "days_from_election_day"
+        F.col("CountyName").asc_nulls_first(), "days_from_election_day"
     )
 
 
