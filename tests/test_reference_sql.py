@@ -49,3 +49,30 @@ def test_report_matches_reference_sql(spark, data_root, connections, folder, nam
     expected = Counter(tuple(_norm(x) for x in r) for r in cursor.fetchall())
     assert df.columns == columns
     assert got == expected
+
+
+# Reports whose row order is part of the result.
+ORDERED = [
+    "precinct_summary",
+    "county_summary",
+    "daily_returns",
+    "weekly_returns",
+    "daily_change",
+    "with_total_row",
+    "select_county",
+    "search_counties",
+    "search_precincts",
+    "daily_returns_all_elections",
+    "snapshot_as_loaded",
+    "daily_revision_report",
+    "return_pace",
+    "county_return_pace",
+    "publish_json_dataset",
+]
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_ordered_reports_keep_the_stated_order(spark, small_tables, connections, name):
+    got = [tuple(_norm(x) for x in r) for r in JOBS[name](spark, small_tables).collect()]
+    expected = [tuple(_norm(x) for x in r) for r in connections["sf0.001"].execute(REFERENCE_SQL[name]).fetchall()]
+    assert got == expected
