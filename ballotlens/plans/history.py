@@ -181,6 +181,43 @@ def snapshot_as_loaded(tables: Tables, election: str, rules: Rules = DEFAULT_RUL
     )
 
 
+def ballot_status_funnel(tables: Tables, election: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per load date: voters whose winning record, as loaded by then, is returned, outstanding or neither.
+
+    Counts voters (NULL voter ids as one group), not voter-file rows. Like
+    ``snapshot_as_loaded``, each winner adds 1 to its state on the day it
+    starts winning and takes it away on the day it is replaced, and a
+    running sum over the load dates gives every day.
+    """
+    records = tables.ballots.filter(F.col("election") == F.lit(election))
+    changes = winner_changes(live_ballots(records, election, rules), rules)
+    returned = is_returned("receipt_ts", "status", rules)
+    outstanding = is_outstanding("receipt_ts", "ongoing", rules)
+    flags = changes.select(
+        "load_date",
+        "valid_to",
+        returned.cast("bigint").alias("r"),
+        (outstanding & ~returned).cast("bigint").alias("o"),
+        (~returned & ~outstanding).cast("bigint").alias("n"),
+    )
+    starts = flags.select(F.col("load_date").alias("day"), "r", "o", "n")
+    ends = flags.filter(F.col("valid_to").isNotNull()).select(
+        F.col("valid_to").alias("day"), (-F.col("r")).alias("r"), (-F.col("o")).alias("o"), (-F.col("n")).alias("n")
+    )
+    deltas = starts.unionByName(ends).groupBy("day").agg(
+        F.sum("r").alias("r"), F.sum("o").alias("o"), F.sum("n").alias("n")
+    )
+    days = records.select(F.col("loaded_at").cast("date").alias("day")).distinct()
+    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = days.join(deltas, "day", "left").na.fill(0, ["r", "o", "n"])
+    return filled.select(
+        F.col("day").alias("load_date"),
+        F.sum("r").over(w).cast("bigint").alias("returned"),
+        F.sum("o").over(w).cast("bigint").alias("outstanding"),
+        F.sum("n").over(w).cast("bigint").alias("neither"),
+    )
+
+
 # Reference SQL (DuckDB dialect). The all-elections chain partitions the dedupe
 # by election and voter.
 _ALL_ELECTIONS_CTES = """
@@ -365,3 +402,21 @@ counts AS (
 )
 SELECT ReturnDate, before, after, after - before AS diff FROM counts WHERE after <> before
 ORDER BY ReturnDate"""
+
+# Brute force: every load date re-runs the dedupe over the records loaded by then.
+BALLOT_STATUS_FUNNEL_SQL = (
+    SNAPSHOT_AS_LOADED_SQL.split("rows_ AS (")[0]
+    + """flags AS (
+    SELECT load_date,
+           (receipt_ts IS NOT NULL AND status IN ('Marked', 'Pre-Processed', 'On Machine')) AS is_returned,
+           (receipt_ts IS NULL AND ongoing IS NOT DISTINCT FROM 'True') AS is_out
+    FROM resolved
+)
+SELECT d.load_date,
+       count(f.load_date) FILTER (WHERE f.is_returned) AS returned,
+       count(f.load_date) FILTER (WHERE f.is_out AND NOT f.is_returned) AS outstanding,
+       count(f.load_date) FILTER (WHERE NOT f.is_returned AND NOT f.is_out) AS neither
+FROM days d LEFT JOIN flags f ON f.load_date = d.load_date
+GROUP BY d.load_date ORDER BY d.load_date"""
+)
+

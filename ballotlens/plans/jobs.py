@@ -379,6 +379,13 @@ def snapshot_as_loaded(spark: SparkSession, tables_dir: str, election: str | Non
     return history.snapshot_as_loaded(tables, name).orderBy("load_date")
 
 
+def ballot_status_funnel(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
+    """Per load date, voters whose winning record is returned, outstanding or neither."""
+    tables = read_tables(spark, tables_dir)
+    name = election if election is not None else election_ops.active_election_name(tables.ballots)
+    return history.ballot_status_funnel(tables, name).orderBy("load_date")
+
+
 REVISION_WINDOW_DAYS = 7
 
 

@@ -68,6 +68,7 @@ ORDERED = [
     "return_pace",
     "county_return_pace",
     "publish_json_dataset",
+    "ballot_status_funnel",
 ]
 
 
