@@ -141,6 +141,23 @@ def winner_changes(live: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return changes.withColumn("valid_to", F.lead("load_date").over(by_day)).drop("_pref", "_best_before")
 
 
+def day_events(flags: DataFrame, measures: list[str]) -> DataFrame:
+    """Per day, the summed +1/-1 changes of ``measures``.
+
+    Each row holds a winner's ``load_date`` (it starts counting) and
+    ``valid_to`` (it stops, NULL while still winning); both events come out
+    of one pass over the rows.
+    """
+    events = F.array(
+        F.struct(F.col("load_date").alias("day"), F.lit(1).alias("sign")),
+        F.struct(F.col("valid_to").alias("day"), F.lit(-1).alias("sign")),
+    )
+    exploded = flags.select(F.explode(events).alias("_e"), *measures).filter(F.col("_e.day").isNotNull())
+    return exploded.groupBy(F.col("_e.day").alias("day")).agg(
+        *[F.sum(F.col(m) * F.col("_e.sign")).alias(m) for m in measures]
+    )
+
+
 def snapshot_as_loaded(tables: Tables, election: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Statewide headline numbers as each load date's refresh would have shown.
 
@@ -163,13 +180,7 @@ def snapshot_as_loaded(tables: Tables, election: str, rules: Rules = DEFAULT_RUL
         is_returned("receipt_ts", "status", rules).cast("bigint").alias("v"),
         is_outstanding("receipt_ts", "ongoing", rules).cast("bigint").alias("o"),
     )
-    starts = flags.select(F.col("load_date").alias("day"), "m", "v", "o")
-    ends = flags.filter(F.col("valid_to").isNotNull()).select(
-        F.col("valid_to").alias("day"), (-F.col("m")).alias("m"), (-F.col("v")).alias("v"), (-F.col("o")).alias("o")
-    )
-    deltas = starts.unionByName(ends).groupBy("day").agg(
-        F.sum("m").alias("m"), F.sum("v").alias("v"), F.sum("o").alias("o")
-    )
+    deltas = day_events(flags, ["m", "v", "o"])
     days = records.select(F.col("loaded_at").cast("date").alias("day")).distinct()
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = days.join(deltas, "day", "left").na.fill(0, ["m", "v", "o"])
@@ -200,13 +211,7 @@ def ballot_status_funnel(tables: Tables, election: str, rules: Rules = DEFAULT_R
         (outstanding & ~returned).cast("bigint").alias("o"),
         (~returned & ~outstanding).cast("bigint").alias("n"),
     )
-    starts = flags.select(F.col("load_date").alias("day"), "r", "o", "n")
-    ends = flags.filter(F.col("valid_to").isNotNull()).select(
-        F.col("valid_to").alias("day"), (-F.col("r")).alias("r"), (-F.col("o")).alias("o"), (-F.col("n")).alias("n")
-    )
-    deltas = starts.unionByName(ends).groupBy("day").agg(
-        F.sum("r").alias("r"), F.sum("o").alias("o"), F.sum("n").alias("n")
-    )
+    deltas = day_events(flags, ["r", "o", "n"])
     days = records.select(F.col("loaded_at").cast("date").alias("day")).distinct()
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = days.join(deltas, "day", "left").na.fill(0, ["r", "o", "n"])
