@@ -83,6 +83,7 @@ JOBS = {
     "precinct_outstanding_rate": jobs.precinct_outstanding_rate,
     "county_return_pace": jobs.county_return_pace,
     "ballot_status_funnel": jobs.ballot_status_funnel,
+    "county_status_funnel": jobs.county_status_funnel,
 }
 
 # DuckDB SQL over views named like the input tables, stating what a report
@@ -154,4 +155,5 @@ REFERENCE_SQL = {
     "precinct_outstanding_rate": pace.PRECINCT_OUTSTANDING_RATE_SQL,
     "county_return_pace": pace.COUNTY_RETURN_PACE_SQL,
     "ballot_status_funnel": history.BALLOT_STATUS_FUNNEL_SQL,
+    "county_status_funnel": history.COUNTY_STATUS_FUNNEL_SQL,
 }

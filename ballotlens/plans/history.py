@@ -141,8 +141,8 @@ def winner_changes(live: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return changes.withColumn("valid_to", F.lead("load_date").over(by_day)).drop("_pref", "_best_before")
 
 
-def day_events(flags: DataFrame, measures: list[str]) -> DataFrame:
-    """Per day, the summed +1/-1 changes of ``measures``.
+def day_events(flags: DataFrame, measures: list[str], keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per day (and ``keys``), the summed +1/-1 changes of ``measures``.
 
     Each row holds a winner's ``load_date`` (it starts counting) and
     ``valid_to`` (it stops, NULL while still winning); both events come out
@@ -152,8 +152,8 @@ def day_events(flags: DataFrame, measures: list[str]) -> DataFrame:
         F.struct(F.col("load_date").alias("day"), F.lit(1).alias("sign")),
         F.struct(F.col("valid_to").alias("day"), F.lit(-1).alias("sign")),
     )
-    exploded = flags.select(F.explode(events).alias("_e"), *measures).filter(F.col("_e.day").isNotNull())
-    return exploded.groupBy(F.col("_e.day").alias("day")).agg(
+    exploded = flags.select(*keys, F.explode(events).alias("_e"), *measures).filter(F.col("_e.day").isNotNull())
+    return exploded.groupBy(*keys, F.col("_e.day").alias("day")).agg(
         *[F.sum(F.col(m) * F.col("_e.sign")).alias(m) for m in measures]
     )
 
@@ -223,6 +223,51 @@ def ballot_status_funnel(tables: Tables, election: str, rules: Rules = DEFAULT_R
     )
 
 
+def county_status_funnel(tables: Tables, election: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per reporting county, the load dates on which its returned, outstanding or neither counts change.
+
+    Counts are report rows (voter-file and crosswalk repeats multiply, as in
+    the summaries) whose winning record, as loaded by then, is in each
+    state. Only dates where a county's numbers differ from its previous
+    ones are listed; between them the numbers carry forward. Every window
+    runs per county over its change days.
+    """
+    records = tables.ballots.filter(F.col("election") == F.lit(election))
+    changes = winner_changes(live_ballots(records, election, rules), rules)
+    attached = join_voter_rows(
+        changes.select("voter_id", "status", "receipt_ts", "ongoing", "locality", "precinct", "load_date", "valid_to"),
+        tables.voters,
+        rules,
+    )
+    geo = with_geography(attached, tables.localities)
+    returned = is_returned("receipt_ts", "status", rules)
+    outstanding = is_outstanding("receipt_ts", "ongoing", rules)
+    flags = geo.select(
+        "CountyName",
+        "load_date",
+        "valid_to",
+        returned.cast("bigint").alias("r"),
+        outstanding.cast("bigint").alias("o"),
+        (~returned & ~outstanding).cast("bigint").alias("n"),
+    )
+    deltas = day_events(flags, ["r", "o", "n"], keys=("CountyName",))
+    by_day = Window.partitionBy("CountyName").orderBy("day")
+    running = deltas.select(
+        "CountyName",
+        "day",
+        *[F.sum(m).over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(m) for m in "ron"],
+    )
+    prev = [F.coalesce(F.lag(m).over(by_day), F.lit(0)) for m in "ron"]
+    changed = (F.col("r") != prev[0]) | (F.col("o") != prev[1]) | (F.col("n") != prev[2])
+    return running.withColumn("_changed", changed).filter("_changed").select(
+        "CountyName",
+        F.col("day").alias("load_date"),
+        F.col("r").cast("bigint").alias("returned"),
+        F.col("o").cast("bigint").alias("outstanding"),
+        F.col("n").cast("bigint").alias("neither"),
+    )
+
+
 # Reference SQL (DuckDB dialect). The all-elections chain partitions the dedupe
 # by election and voter.
 _ALL_ELECTIONS_CTES = """
@@ -425,3 +470,46 @@ FROM days d LEFT JOIN flags f ON f.load_date = d.load_date
 GROUP BY d.load_date ORDER BY d.load_date"""
 )
 
+# Brute force over every (county, load date) pair, keeping the dates where a
+# county's counts differ from the previous date's.
+COUNTY_STATUS_FUNNEL_SQL = (
+    SNAPSHOT_AS_LOADED_SQL.split("rows_ AS (")[0]
+    + """geo_rows AS (
+    SELECT r.load_date, coalesce(v.county, m.county) AS CountyName,
+           (r.receipt_ts IS NOT NULL AND r.status IN ('Marked', 'Pre-Processed', 'On Machine')) AS is_returned,
+           (r.receipt_ts IS NULL AND r.ongoing IS NOT DISTINCT FROM 'True') AS is_out
+    FROM resolved r
+    LEFT JOIN voter_file v ON v.voter_id = r.voter_id
+    LEFT JOIN locality_map m ON m.locality = r.locality
+),
+counts AS (
+    SELECT CountyName, load_date,
+           count(*) FILTER (WHERE is_returned) AS returned,
+           count(*) FILTER (WHERE is_out) AS outstanding,
+           count(*) FILTER (WHERE NOT is_returned AND NOT is_out) AS neither
+    FROM geo_rows GROUP BY CountyName, load_date
+),
+grid AS (
+    SELECT c.CountyName, d.load_date
+    FROM (SELECT DISTINCT CountyName FROM counts) c CROSS JOIN days d
+),
+filled AS (
+    SELECT g.CountyName, g.load_date,
+           coalesce(x.returned, 0) AS returned, coalesce(x.outstanding, 0) AS outstanding,
+           coalesce(x.neither, 0) AS neither
+    FROM grid g LEFT JOIN counts x
+      ON x.CountyName IS NOT DISTINCT FROM g.CountyName AND x.load_date = g.load_date
+),
+compared AS (
+    SELECT *,
+           coalesce(lag(returned) OVER w, 0) AS p_r, coalesce(lag(outstanding) OVER w, 0) AS p_o,
+           coalesce(lag(neither) OVER w, 0) AS p_n
+    FROM filled WINDOW w AS (PARTITION BY CountyName ORDER BY load_date)
+)
+SELECT CountyName, load_date, CAST(returned AS BIGINT) AS returned, CAST(outstanding AS BIGINT) AS outstanding,
+       CAST(neither AS BIGINT) AS neither
+FROM compared
+WHERE returned <> p_r OR outstanding <> p_o OR neither <> p_n
+ORDER BY CountyName ASC NULLS FIRST, load_date"""
+)
+

@@ -386,6 +386,15 @@ def ballot_status_funnel(spark: SparkSession, tables_dir: str, election: str | N
     return history.ballot_status_funnel(tables, name).orderBy("load_date")
 
 
+def county_status_funnel(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
+    """Per county, the load dates on which its returned, outstanding or neither counts change."""
+    tables = read_tables(spark, tables_dir)
+    name = election if election is not None else election_ops.active_election_name(tables.ballots)
+    return history.county_status_funnel(tables, name).orderBy(
+        F.col("CountyName").asc_nulls_first(), "load_date"
+    )
+
+
 REVISION_WINDOW_DAYS = 7
 
 

@@ -69,6 +69,7 @@ ORDERED = [
     "county_return_pace",
     "publish_json_dataset",
     "ballot_status_funnel",
+    "county_status_funnel",
 ]
 
 
