@@ -40,3 +40,26 @@ def test_county_search_ignores_the_case_of_the_text(spark, small_tables):
     lower = {r.CountyName for r in dashboard.search_counties(counties, "city").collect()}
     upper = {r.CountyName for r in dashboard.search_counties(counties, "CiTy").collect()}
     assert lower == upper and lower
+
+
+def test_county_days_add_up_to_the_statewide_day_without_repeated_localities(spark):
+    from ballotlens.operators import daily
+
+    ctx = report_context(fx.tables(spark), None, fx.AS_OF, fx.FLOOR)
+    rows = daily.returned_ballots(ctx.geo, ctx.as_of, ctx.floor, ctx.rules, keep=("CountyName",))
+    per_county = daily.daily_returns_by_county(rows)
+    summed = {r.ReturnDate: r.n for r in per_county.groupBy("ReturnDate").agg(F.sum("TotalReturned").alias("n")).collect()}
+    assert summed == {r.ReturnDate: r.TotalReturned for r in ctx.daily().collect()}
+    last = per_county.groupBy("CountyName").agg(F.max("CumTotalReturned").alias("c"), F.sum("TotalReturned").alias("t"))
+    assert all(r.c == r.t for r in last.collect())
+
+
+def test_weeks_add_up_to_the_days(spark, odd_tables):
+    from ballotlens.operators import daily
+
+    ctx = report_context(read_tables(spark, odd_tables), None, None)
+    days = ctx.daily()
+    weeks = daily.weekly_returns(days)
+    assert weeks.agg(F.sum("TotalReturned")).first()[0] == days.agg(F.sum("TotalReturned")).first()[0]
+    assert weeks.agg(F.sum("days")).first()[0] == days.count()
+    assert all(r.week_start.weekday() == 0 for r in weeks.collect())
