@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ballotlens.operators import approx, modeling
@@ -24,8 +25,9 @@ def test_distinct_voters_within_five_percent(spark, odd_tables):
         assert abs(est[locality] - n) <= 0.05 * n, locality
 
 
-def test_lag_quantiles_within_one_percent_in_rank(spark, small_tables):
-    ballots = read_tables(spark, small_tables).ballots
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_lag_quantiles_within_one_percent_in_rank(spark, data_root, folder):
+    ballots = read_tables(spark, os.path.join(data_root, folder)).ballots
     rows = approx.approx_load_lag_quantiles(ballots).collect()
     lags = (
         ballots.filter(F.col("receipt_ts").isNotNull() & F.col("election").isNotNull())
