@@ -45,7 +45,7 @@ TABLE_SIZE = 64**3
 
 @dataclass
 class Letters:
-    """The words of a block, each with the space before it, as letter codes."""
+    """The words of a block, each with a space on either side, as letter codes."""
 
     codes: np.ndarray
     starts: np.ndarray
@@ -54,7 +54,7 @@ class Letters:
 
     @classmethod
     def of(cls, block: TextBlock) -> Letters:
-        data = np.insert(block.data, block.offsets[:-1], 0x20)
+        data = np.append(np.insert(block.data, block.offsets[:-1], 0x20), np.uint8(0x20))
         offsets = block.offsets + np.arange(len(block.offsets))
         starts, ends, first = TextBlock(block.first, block.last, data, offsets).words()
         return cls(_CODES[data].astype(np.int32), starts - 1, ends, first)
@@ -62,11 +62,12 @@ class Letters:
     def sequences(self) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         """Per shape of sequence: where it starts, its number and its weight."""
         codes, n = self.codes, len(self.codes)
-        whole = codes[1:] > 0
+        whole = np.ones(n, dtype=bool)
         for distance in (2, 3, 4):
             if n <= distance:
                 return
-            whole = whole[:-1] & (codes[distance:] > 0)
+            # All letters between the first and the last belong to a word.
+            whole = whole[: n - distance] & (codes[distance - 1 : n - 1] > 0)
             at = np.flatnonzero(whole)
             for a, b, weight in SEQUENCES:
                 if b == distance:
@@ -79,7 +80,7 @@ class Letters:
             totals[at + 1] += weight * table[numbers]
         totals = np.cumsum(totals)
         lengths = self.ends - self.starts
-        norms = sum(w * w * np.maximum(lengths - b, 0) for _, b, w in SEQUENCES)
+        norms = sum(w * w * np.maximum(lengths + 1 - b, 0) for _, b, w in SEQUENCES)
         return (totals[self.ends] - totals[self.starts]) / np.sqrt(np.maximum(norms, 1))
 
 
@@ -99,7 +100,7 @@ def train_machine(insults: list[str], harmless: list[str]) -> tuple[np.ndarray,
         for _, numbers, weight in letters.sequences():
             np.add.at(table, numbers, weight)
         lengths = letters.ends - letters.starts
-        table /= np.sqrt(max(1, sum(w * w * max(int(lengths[0]) - b, 0) for _, b, w in SEQUENCES)))
+        table /= np.sqrt(max(1, sum(w * w * max(int(lengths[0]) + 1 - b, 0) for _, b, w in SEQUENCES)))
         used = np.flatnonzero(table)
         tables.append((used, table[used]))
         kernel[:, k] = words.sums(table)
