@@ -36,7 +36,7 @@ def _item_anchors(items: DataFrame, documents: DataFrame) -> DataFrame:
     """(word, item_key, place): the rarest word of every window of every item, by its count in the documents."""
     words = items.select("item_key", F.posexplode(F.transform("words", lambda w: F.lower(w))).alias("place", "word"))
     vocabulary = bounded_broadcast(words.select("word").distinct())
-    counts = documents.select(F.explode("words").alias("word")).join(vocabulary, "word", "left_semi").groupBy("word").count()
+    counts = documents.select(F.explode_outer("words").alias("word")).join(vocabulary, "word", "left_semi").groupBy("word").count()
     ranked = words.join(bounded_broadcast(counts.checkpoint()), "word", "left").na.fill(0, ["count"])
     rank = F.struct("count", -F.length("word"), "word", "place")
     window = Window.partitionBy("item_key").orderBy("place").rowsBetween(0, WINDOW_WORDS - 1)
@@ -83,19 +83,23 @@ def find_benchmark_text(
     items = items.where(F.size("words") > 0).distinct().withColumn("item_key", F.xxhash64("item_id", "words"))
 
     anchors = _item_anchors(items, docs.select(folded_words("text").alias("words"))).checkpoint()
-    found = docs.select("_id", "text_key", F.posexplode(folded_words("text")).alias("at", "word"))
+    found = docs.select("_id", "text_key", F.posexplode_outer(folded_words("text")).alias("at", "word"))
     found = found.join(bounded_broadcast(anchors), "word").select("_id", "text_key", "item_key", (F.col("at") - F.col("place")).alias("shift"))
     found = found.distinct().join(bounded_broadcast(items), "item_key")
     candidates = found.groupBy("_id", "text_key").agg(F.collect_list(F.struct("item_id", "words", "shift")).alias("candidates"))
     candidates = candidates.select(F.col("_id").alias("_of"), F.col("text_key").alias("_key"), "candidates").checkpoint()
 
     same = F.col("_id").eqNullSafe(F.col("_of")) & (F.col("text_key") == F.col("_key"))
-    compared = docs.join(bounded_broadcast(candidates), same).select("_of", "_key", "candidates", exact_words("text").alias("words"))
-    hits = compared.select("_of", "_key", F.flatten(F.transform("candidates", lambda c: _matches(F.col("words"), c))).alias("hits"))
-    hits = hits.where(F.size("hits") > 0).select(
-        "_of", "_key", _covered(F.col("hits")).alias("n_hit"), F.array_sort(F.array_distinct(F.col("hits.item_id"))).alias("items")
+    # The words are bound to a variable, or Spark would extract them anew for every comparison.
+    matches = F.transform(
+        F.array(exact_words("text")), lambda words: F.flatten(F.transform("candidates", lambda c: _matches(words, c)))
     )
-    hits = bounded_broadcast(hits.dropDuplicates(["_of", "_key"]).checkpoint())
+    compared = docs.join(bounded_broadcast(candidates), same).select("_of", "_key", F.explode_outer(F.flatten(matches)).alias("hit"))
+    hits = compared.where("hit is not null").groupBy("_of", "_key").agg(
+        F.collect_set(F.struct("hit.first", "hit.end")).alias("spans"), F.collect_set("hit.item_id").alias("items")
+    )
+    hits = hits.select("_of", "_key", _covered(F.col("spans")).alias("n_hit"), F.array_sort("items").alias("items"))
+    hits = bounded_broadcast(hits.checkpoint())
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     out = docs.select("_id", "text_key", F.size(folded_words("text")).cast("long").alias("n_words")).join(hits, same, "left")
     return out.select(
