@@ -7,7 +7,7 @@ occur twice as a whole are repeated throughout. Of all others one copy each goes
 block with its anchor's stretches, where repeated windows are found on the
 Burrows-Wheeler transform: intervals of suffixes with a common prefix are extended
 backwards by one byte, breadth first, so common prefixes come in order of length. The
-search ends at 200; what is left are exactly the windows that occur more than once.
+search ends at 200. It starts from the prefixes that sorting has told apart; what is left are exactly the windows that occur more than once.
 """
 
 from __future__ import annotations
@@ -60,19 +60,26 @@ def stretches(block: TextBlock) -> tuple[np.ndarray, ...]:
     return row[first], first - base, end - base, hashes[anchors[first]], hasher(first, end)
 
 
-def suffix_order(codes: np.ndarray, depth: int) -> np.ndarray:
-    """All suffixes, sorted by at least their first ``depth`` codes (below 512), by prefix doubling."""
+def suffix_order(codes: np.ndarray, depth: int) -> tuple[np.ndarray, int, np.ndarray]:
+    """All suffixes, sorted by at least their first ``depth`` + 1 codes (below 512), by prefix doubling.
+
+    Also the longest prefix of at most ``depth`` codes by which they were sorted on
+    the way (0 if none), and for each suffix the rank of that prefix.
+    """
+    known, known_ranks = 0, np.zeros(len(codes), dtype=np.int64)
     padded = np.concatenate([codes, np.zeros(7, dtype=np.int64)])
     keys = np.zeros(len(codes), dtype=np.int64)
     for j in range(7):
         keys = keys * 512 + padded[j : j + len(codes)]
     length = 7
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         ranks = np.empty(len(codes), dtype=np.int64)
         ranks[order] = np.concatenate([[0], np.cumsum(np.diff(keys[order]) != 0)]) + 1
-        if length >= depth or ranks[order[-1]] == len(codes):
-            return order
+        if length <= depth:
+            known, known_ranks = length, ranks
+        if length > depth:
+            return order, known, known_ranks
         later = np.zeros(len(codes), dtype=np.int64)
         later[: max(len(codes) - length, 0)] = ranks[length:]
         keys = ranks * (len(codes) + 1) + later
@@ -84,13 +91,19 @@ def repeated_windows(texts: list[bytes], size: int = PASSAGE_BYTES) -> np.ndarra
     codes = np.frombuffer(b"\0".join([*texts, b""]), dtype=np.uint8).astype(np.int64) + 1
     ends = np.cumsum([len(t) + 1 for t in texts]) - 1
     codes[ends] = 0
-    order = suffix_order(codes, size + 1)
-    last = codes[order - 1]  # the transform: each suffix's preceding byte
+    order, known, ranks = suffix_order(codes, size)
+    last = codes[order - 1].astype(np.int16)  # the transform: each suffix's preceding byte
     back = np.empty(len(codes), dtype=np.int64)  # the rank of the suffix that is one byte longer
     back[np.argsort(last, kind="stable")] = np.arange(len(codes))
     runs = np.cumsum(np.concatenate([[0], np.diff(last) != 0]))
-    low, high = np.array([0]), np.array([len(codes)])
-    for _ in range(size):
+    # Prefixes up to the known length need no search. Those that reach over a text's end are left out.
+    bounds = np.concatenate([[0], np.flatnonzero(np.diff(ranks[order])) + 1, [len(codes)]])
+    inside = ends[np.searchsorted(ends, order[bounds[:-1]])] - order[bounds[:-1]] >= known
+    several = inside & (np.diff(bounds) > 1)
+    low, high = bounds[:-1][several], bounds[1:][several]
+    for _ in range(size - known):
+        if not len(low):
+            return np.zeros(0, dtype=np.int64)
         even = runs[low] == runs[high - 1]
         pure = even & (last[low] > 0)
         new_low, new_size = back[low[pure]], (high - low)[pure]
@@ -98,19 +111,18 @@ def repeated_windows(texts: list[bytes], size: int = PASSAGE_BYTES) -> np.ndarra
         if len(low):
             sizes = high - low
             members = np.arange(sizes.sum()) + np.repeat(low - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)
-            longer = np.sort(back[members[last[members] > 0]])
-            # Children of different intervals or bytes may touch: an interval's number tells them apart.
-            owner = np.zeros(len(codes), dtype=np.int64)
-            owner[back[members]] = np.repeat(np.arange(len(low)), sizes) + 1
-            first_code = np.searchsorted(np.cumsum(np.bincount(last, minlength=257)), longer, side="right")
-            edges = (np.diff(longer) > 1) | (np.diff(owner[longer]) != 0) | (np.diff(first_code) != 0)
+            owner = np.repeat(np.arange(len(low)), sizes)[last[members] > 0]
+            members = members[last[members] > 0]
+            longer = back[members]
+            by_rank = np.argsort(longer)
+            longer, owner, code = longer[by_rank], owner[by_rank], last[members[by_rank]]
+            # Children of different intervals or bytes may touch.
+            edges = (np.diff(longer) > 1) | (owner[1:] != owner[:-1]) | (code[1:] != code[:-1])
             begins = np.concatenate([[0], np.flatnonzero(edges) + 1]) if len(longer) else np.zeros(0, dtype=np.int64)
             counts = np.diff(np.append(begins, len(longer)))
             new_low, new_size = np.concatenate([new_low, longer[begins]]), np.concatenate([new_size, counts])
         several = new_size > 1
         low, high = new_low[several], (new_low + new_size)[several]
-        if not len(low):
-            return np.zeros(0, dtype=np.int64)
     sizes = high - low
     return np.sort(order[np.arange(sizes.sum()) + np.repeat(low - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)])
 
