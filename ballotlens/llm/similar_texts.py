@@ -30,6 +30,8 @@ SHINGLE_WORDS = 5
 GROUPS = 64
 LEAF_SIZE = 32
 COUNTERS = 1 << 20
+# Group counts take two bytes; the largest value stands for any number from there on.
+MANY = 2**16 - 1
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -42,6 +44,11 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             yield block.first + row, np.unique(hashes[places[row] : places[row + 1]])
 
 
+def _digest(shingles: np.ndarray) -> int:
+    """A hash of the whole set."""
+    return int(mix(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64).astype(np.int64))
+
+
 def common_shingles(texts: DataFrame) -> np.ndarray:
     """For each of COUNTERS hash values, how often shingles beyond the usual number have it.
 
@@ -72,49 +79,57 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
 
 
 def _signatures(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """Per text: a digest of its shingle set, the set's size, and its rarest shingles, of which similar sets share one."""
+    """Per text: a digest of its shingle set, its size, its group counts, and its rarest shingles, of which similar sets share one."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, rare = [], [], []
+            keys, sizes, rare, counts = [], [], [], []
             for _, shingles in shingle_sets(batch.column(1)):
                 n = len(shingles)
                 order = np.lexsort((shingles, shared.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]))
-                keys.append(int(mix(shingles + np.uint64(n)).sum(dtype=np.uint64).astype(np.int64)))
+                keys.append(_digest(shingles))
+                counts.append(np.minimum(np.bincount((shingles >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS), MANY).astype("<u2").tobytes())
                 sizes.append(n)
                 rare.append(shingles[order[: n - (4 * n + 4) // 5 + 1 if n else 0]].astype(np.int64))
             places = np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(places, pa.array(np.concatenate(rare) if rare else np.zeros(0, dtype=np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), lists],
-                names=["id", "set_key", "n_shingles", "rare"],
+                [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), lists, pa.array(counts, pa.binary())],
+                names=["id", "set_key", "n_shingles", "rare", "counts"],
             )
 
-    return texts.mapInArrow(sign, f"id {texts.schema[0].dataType.simpleString()}, set_key bigint, n_shingles bigint, rare array<bigint>")
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(sign, f"id {kind}, set_key bigint, n_shingles bigint, rare array<bigint>, counts binary")
 
 
 def _full_sets(texts: DataFrame) -> DataFrame:
-    """Per row (set_key, text): the shingles, and how many fall in each group."""
+    """The shingles of each row (set_key, text) whose text has that set."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(1), 2 << 20):
-                sets = [s for _, s in shingle_sets(batch.column(1).slice(block.first, block.last - block.first))]
-                counts = [np.bincount((s >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS).astype("<u4").tobytes() for s in sets]
-                places = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(places, pa.array(np.concatenate(sets).astype(np.int64)))
-                keys = batch.column(0).slice(block.first, block.last - block.first)
-                yield pa.RecordBatch.from_arrays([keys, lists, pa.array(counts, pa.binary())], names=["set_key", "shingles", "counts"])
+            for block in text_blocks(batch.column(1), 1 << 20):
+                keys = batch.column(0).slice(block.first, block.last - block.first).to_pylist()
+                found = zip(keys, (s for _, s in shingle_sets(batch.column(1).slice(block.first, block.last - block.first))), strict=True)
+                rows = [(k, s.astype(np.int64)) for k, s in found if _digest(s) == k]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k for k, _ in rows], pa.int64()), pa.array([s for _, s in rows], pa.list_(pa.int64()))],
+                    names=["set_key", "shingles"],
+                )
+
+    return texts.mapInArrow(expand, "set_key bigint, shingles array<bigint>")
+
 
-    return texts.mapInArrow(expand, "set_key bigint, shingles array<bigint>, counts binary")
+def _points(counts: list[bytes]) -> np.ndarray:
+    points = np.frombuffer(b"".join(counts), dtype="<u2").reshape(-1, GROUPS).astype(np.int64)
+    return np.where(points == MANY, 2**40, points)
 
 
 class CountTree:
     """An R-tree over group counts; nodes keep the largest counts and the smallest set below them."""
 
-    def __init__(self, counts: np.ndarray, owners: np.ndarray):
-        self.counts, self.sizes, self.owners = counts, counts.sum(axis=1), owners
+    def __init__(self, counts: np.ndarray, sizes: np.ndarray, owners: np.ndarray):
+        self.counts, self.sizes, self.owners = counts, sizes, owners
         self.root = self._node(np.arange(len(counts)))
 
     def _node(self, members: np.ndarray) -> tuple:
@@ -153,9 +168,8 @@ def _unconnected_pairs(blocks: DataFrame) -> DataFrame:
         seen: set[tuple[int, int]] = set()
 
         def close() -> pa.RecordBatch:
-            keys, owners, counts = zip(*held, strict=True)
-            points = np.frombuffer(b"".join(counts), dtype="<u4").reshape(-1, GROUPS).astype(np.int64)
-            tree = CountTree(points, np.array(owners))
+            keys, owners, sizes, counts = zip(*held, strict=True)
+            tree = CountTree(_points(counts), np.array(sizes), np.array(owners))
             pairs = {(max(keys[i], keys[k]), min(keys[i], keys[k])) for k in range(len(keys)) for i in tree.partners(k).tolist()}
             new = list(pairs - seen)
             if len(seen) > 200_000:
@@ -173,16 +187,51 @@ def _unconnected_pairs(blocks: DataFrame) -> DataFrame:
         if held:
             yield close()
 
-    ordered = blocks.select("key", "set_key", "component", "counts").repartition("key").sortWithinPartitions("key")
+    ordered = blocks.select("key", "set_key", "component", "n_shingles", "counts").repartition("key").sortWithinPartitions("key")
     return ordered.mapInArrow(search, "a bigint, b bigint").distinct()
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets reach the similarity."""
-    left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("of_b"))
+def _within_bound(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose group counts allow the similarity."""
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                overlap = np.minimum(*(_points(batch.column(k).to_pylist()) for k in (3, 4))).sum(axis=1)
+                yield batch.filter(pa.array(9 * overlap >= 4 * batch.column(2).to_numpy())).select(["a", "b"])
+
+    side = lambda name: sets.select(F.col("set_key").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("counts").alias(f"of_{name}"))
+    joined = pairs.join(side("a"), "a").join(side("b"), "b")
+    return joined.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "of_a", "of_b").mapInArrow(test, "a bigint, b bigint")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose sets reach the similarity. Only texts of sets in a pair are read into sets again."""
+    pairs = pairs.checkpoint()
+    keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
+    wanted = bounded_broadcast(sets.select("set_key", F.col("first_id").alias("id")).join(keys, "set_key").checkpoint())
+    full = _full_sets(texts.join(wanted, "id").select("set_key", "text")).checkpoint()
+    side = lambda name: full.select(F.col("set_key").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(left, "a").join(right, "b").where(9 * both >= 4 * (F.size("of_a") + F.size("of_b"))).select("a", "b")
+    near = pairs.join(side("a"), "a").join(side("b"), "b").where(9 * both >= 4 * (F.size("of_a") + F.size("of_b")))
+    return near.select("a", "b").distinct().checkpoint()
+
+
+def _blocks(sets: DataFrame) -> DataFrame:
+    """(key, set_key, centre): sets that share a rare shingle and follow each other in size without a gap.
+
+    Similar sets differ in size by a quarter at most, so a larger gap ends a block.
+    """
+    by_size = Window.partitionBy("shingle").orderBy("n_shingles", "set_key")
+    rows = sets.select(F.explode_outer("rare").alias("shingle"), "set_key", "n_shingles")
+    gap = 5 * F.lag("n_shingles", 1, 0).over(by_size) < 4 * F.col("n_shingles")
+    rows = rows.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(by_size))
+    run = Window.partitionBy("shingle", "run")
+    rows = rows.withColumn("centre", F.min("set_key").over(run)).withColumn("last", F.max("set_key").over(run))
+    # Sets with a passage in common share many shingles. Blocks with the same members have the same key, and one is enough.
+    digests = [F.bit_xor(F.xxhash64("set_key", F.lit(salt))).over(run) for salt in (0, 1)]
+    rows = rows.withColumn("key", F.xxhash64(*digests))
+    return rows.where("centre < last").select("key", "set_key", "centre").distinct()
 
 
 def group_similar(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -196,26 +245,22 @@ def group_similar(documents: DataFrame, id_column: str, text_column: str) -> Dat
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed = _signatures(texts, common_shingles(texts.select("text"))).checkpoint()
     filled = signed.where("n_shingles > 0")
-    sets = filled.groupBy("set_key").agg(F.min("id").alias("first_id"), F.first("rare").alias("rare"))
-
-    block = Window.partitionBy("key")
-    members = sets.select(F.explode("rare").alias("key"), "set_key")
-    members = members.withColumn("centre", F.min("set_key").over(block)).withColumn("last", F.max("set_key").over(block))
-    members = members.where("centre < last").drop("last").checkpoint()
-
-    wanted = members.select("set_key").distinct().join(filled.groupBy("set_key").agg(F.min("id").alias("id")), "set_key")
-    full = _full_sets(texts.join(bounded_broadcast(wanted.checkpoint()), "id").select("set_key", "text"))
-    full = full.dropDuplicates(["set_key"]).checkpoint()
+    sets = filled.groupBy("set_key").agg(
+        F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts"), F.first("rare").alias("rare")
+    )
+    members = _blocks(sets).checkpoint()
+    sets = sets.drop("rare").checkpoint()
 
     tested = members.select(F.col("set_key").alias("a"), F.col("centre").alias("b")).where("a <> b").distinct()
-    links = _similar(tested, full).checkpoint()
+    links = _similar(_within_bound(tested, sets), sets, texts)
     connected = connected_components(links)
     placed = members.join(connected, F.col("set_key") == F.col("node"), "left").select(
         "key", "set_key", F.coalesce("component", "set_key").alias("component")
     )
+    block = Window.partitionBy("key")
     mixed = placed.withColumn("low", F.min("component").over(block)).withColumn("high", F.max("component").over(block))
-    pairs = _unconnected_pairs(mixed.where("low < high").join(full.select("set_key", "counts"), "set_key"))
-    more = _similar(pairs, full).checkpoint()
+    pairs = _unconnected_pairs(mixed.where("low < high").join(sets, "set_key"))
+    more = _similar(pairs, sets, texts)
     if not more.isEmpty():
         connected = connected_components(links.union(more))
 
@@ -223,8 +268,7 @@ def group_similar(documents: DataFrame, id_column: str, text_column: str) -> Dat
     firsts = sets.select("set_key", "first_id").join(connected, F.col("set_key") == F.col("node"))
     names = firsts.groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = firsts.join(names, "component").select("set_key", "component_id")
-    alone = filled.groupBy("set_key").agg(F.min("id").alias("first_id"))
-    named = alone.join(linked, "set_key", "left").select("set_key", F.coalesce("component_id", "first_id").alias("component_id"))
+    named = sets.select("set_key", "first_id").join(linked, "set_key", "left").select("set_key", F.coalesce("component_id", "first_id").alias("component_id"))
     out = signed.select("id", "set_key", "n_shingles").join(named, "set_key", "left")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
     return out.select(F.col("id").alias(id_column), "n_shingles", own.alias("component_id"))

@@ -61,7 +61,8 @@ def test_tree_finds_all_pairs_within_the_bound():
     base = rng.poisson(6, (40, 64))
     points = np.maximum(np.repeat(base, 10, axis=0) + rng.integers(-1, 2, (400, 64)), 0)
     owners = rng.integers(0, 50, 400)
-    tree, sizes = CountTree(points, owners), points.sum(axis=1)
+    sizes = points.sum(axis=1)
+    tree = CountTree(points, sizes, owners)
     for k in range(0, 400, 7):
         bound = [
             i for i in range(k)
