@@ -119,7 +119,7 @@ class BulkEncoder:
     encoded whole. At most ``cache_size`` words are remembered.
     """
 
-    def __init__(self, model: bytes, cache_size: int = 600_000):
+    def __init__(self, model: bytes, cache_size: int = 150_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "true"  # batches run on the library's own threads
         self.tokenizer = build_tokenizer(model)
         rules = read_fields(read_fields(model).get(3, [b""])[0])

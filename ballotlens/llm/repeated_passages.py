@@ -140,7 +140,7 @@ def _cut(texts: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(2), 2 << 20):
+            for block in text_blocks(batch.column(2)):
                 row, *columns = stretches(block)
                 places = np.searchsorted(row, np.arange(block.last - block.first + 1)).astype(np.int32)
                 lists = [pa.ListArray.from_arrays(places, pa.array(c.astype(t))) for c, t in zip(columns, ("i4", "i4", "i8", "i8"), strict=True)]

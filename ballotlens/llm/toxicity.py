@@ -226,7 +226,7 @@ def _scored(rows: DataFrame, key: str, model: ToxicityModel, raw: bool = False)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(batch.num_columns - 1), 2 << 20):
+            for block in text_blocks(batch.column(batch.num_columns - 1)):
                 values = shared.value.worst_words(block) if raw else shared.value.probabilities(block)
                 keys = batch.column(0).slice(block.first, block.last - block.first)
                 yield pa.RecordBatch.from_arrays([keys, pa.array(values)], names=[key, "score"])
