@@ -160,17 +160,22 @@ def forecast_final_returns(
     prior_daily: DataFrame,
     election_day: dt.date | None,
     as_of: dt.date,
+    counties: DataFrame | None = None,
 ) -> DataFrame:
     """Per county: returns so far, expected completion share and forecast total.
 
     The completion share at the last complete day (as_of minus one, counted
     from election day) comes from prior elections' curves; the forecast
     divides returns so far by it. Without a usable curve the forecast equals
-    the returns so far.
+    the returns so far. ``counties`` (CountyName) adds those without returns,
+    with zeros.
     """
     last_day = as_of - dt.timedelta(days=1)
     offset = (last_day - election_day).days if election_day is not None else None
     so_far = county_daily.groupBy("CountyName").agg(F.sum("TotalReturned").alias("returned_to_date"))
+    if counties is not None:
+        missing = counties.select("CountyName", F.lit(0).cast("bigint").alias("returned_to_date"))
+        so_far = so_far.unionByName(missing).groupBy("CountyName").agg(F.sum("returned_to_date").alias("returned_to_date"))
     share_value = None
     if offset is not None:
         curve = completion_curve(prior_daily)

@@ -6,12 +6,13 @@ a third of the voter file, every copy would land in one task. The join is
 therefore cut in two:
 
 * cold keys: the ordinary shuffle join, now free of the hot keys;
-* hot keys: the few matching left rows are broadcast (their number is bounded
-  by the number of hot keys times the left rows per key, and counted first)
-  and the right side's hot rows stream past them with no shuffle at all.
+* hot keys: the few matching left rows are broadcast (they are counted first)
+  and the right side's hot rows stream past them with no shuffle at all; left
+  rows whose key the right side lacks are kept with NULL right columns.
 
 Hot keys are found from a small sample of the right side's key column. The
-sample only decides how rows are routed; every row of both sides is joined.
+sample only decides how rows are routed: the result is that of a plain left join
+for any list of hot keys.
 """
 
 from __future__ import annotations
@@ -21,19 +22,18 @@ from pyspark.sql import functions as F
 
 from ballotlens.session import bounded_broadcast
 
-# A key is hot when the sample puts it at this share of the right side or more.
+# A key is hot when the sample puts it at this share of the right side or more,
+# or at the rows of one shuffle partition, whichever is less.
 HOT_SHARE = 0.01
 # Fraction of right-side rows sampled to look for hot keys.
 SAMPLE_FRACTION = 0.01
-# At most this many hot keys are routed separately (a bound on the broadcast).
-MAX_HOT_KEYS = 100
 # Sampled occurrences needed before a key can count as hot; a false alarm
 # only changes how rows are routed, never the result.
 MIN_SAMPLED = 5
 
 
-# Hot keys found per (application, input plan, key). They only decide how rows
-# are routed, so a stale entry can never change a result.
+# Hot keys found per (application, input plan, key). If the input has changed
+# since, its rows are routed less evenly; the result stays that of a left join.
 _FOUND: dict[tuple, list] = {}
 
 
@@ -42,7 +42,6 @@ def hot_keys(
     key: str,
     share: float = HOT_SHARE,
     fraction: float = SAMPLE_FRACTION,
-    max_keys: int = MAX_HOT_KEYS,
     seed: int = 17,
 ) -> list:
     """Non-NULL values of ``key`` that hold at least ``share`` of ``df``'s rows (estimated).
@@ -50,19 +49,20 @@ def hot_keys(
     Remembered per Spark application and input plan, so reports built on the
     same voter file sample it once.
     """
-    memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), key, share, fraction, max_keys, seed)
+    share = min(share, 1 / max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), key, share, fraction, seed)
     if memo not in _FOUND:
-        _FOUND[memo] = _find_hot_keys(df, key, share, fraction, max_keys, seed)
+        _FOUND[memo] = _find_hot_keys(df, key, share, fraction, seed)
     return list(_FOUND[memo])
 
 
-def _find_hot_keys(df: DataFrame, key: str, share: float, fraction: float, max_keys: int, seed: int) -> list:
+def _find_hot_keys(df: DataFrame, key: str, share: float, fraction: float, seed: int) -> list:
     sample = df.select(key).filter(F.col(key).isNotNull()).sample(False, fraction, seed)
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()
     try:
         total = counts.agg(F.sum("_n")).first()[0] or 0
         threshold = max(MIN_SAMPLED, share * total)
-        rows = counts.filter(F.col("_n") >= threshold).orderBy(F.col("_n").desc()).limit(max_keys).collect()
+        rows = counts.filter(F.col("_n") >= threshold).collect()  # at most 1 / share keys
     finally:
         counts.unpersist()
     return [r[key] for r in rows]
@@ -71,8 +71,8 @@ def _find_hot_keys(df: DataFrame, key: str, share: float, fraction: float, max_k
 def left_join_split_hot(left: DataFrame, right: DataFrame, key: str, hot: list) -> DataFrame:
     """``left.join(right, key, "left")`` with rows of ``hot`` keys joined separately.
 
-    Every hot key is present on the right side, so its left rows always find
-    a partner and the hot part can be an inner join streaming the right side.
+    The hot part is an inner join that streams the right side, plus the hot
+    left rows that find no partner there.
     """
     if not hot:
         return left.join(right, on=key, how="left")
@@ -81,7 +81,7 @@ def left_join_split_hot(left: DataFrame, right: DataFrame, key: str, hot: list)
         right.filter(~is_hot | F.col(key).isNull()), on=key, how="left"
     )
     hot_right = right.filter(is_hot)
-    # At most ``MAX_HOT_KEYS`` keys times the left rows per key; counted before broadcasting.
     hot_left = bounded_broadcast(left.filter(is_hot))
     hot_part = hot_right.join(hot_left, on=key, how="inner")
-    return cold.unionByName(hot_part.select(*cold.columns))
+    alone = left.filter(is_hot).join(F.broadcast(hot_right.select(key).distinct()), on=key, how="left_anti")
+    return cold.unionByName(hot_part.select(*cold.columns)).unionByName(alone, allowMissingColumns=True)

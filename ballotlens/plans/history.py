@@ -25,7 +25,7 @@ from ballotlens.operators.resolve import (
 )
 from ballotlens.rules import DEFAULT_RULES, Rules
 from ballotlens.schemas import STATEWIDE_COLUMNS, SUMMARY_MEASURES
-from ballotlens.session import bounded_broadcast
+from ballotlens.session import bounded_broadcast, ntz_literal
 from ballotlens.sources.tables import Tables
 
 
@@ -88,9 +88,7 @@ def daily_returns_all_elections(
 
 def loaded_by(ballots: DataFrame, cutoff: dt.datetime | str) -> DataFrame:
     """Ballot records loaded at or before ``cutoff``."""
-    if isinstance(cutoff, str):
-        cutoff = dt.datetime.fromisoformat(cutoff)
-    return ballots.filter(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+    return ballots.filter(F.col("loaded_at") <= ntz_literal(cutoff))
 
 
 def daily_revision_report(

@@ -469,7 +469,8 @@ def forecast_final_returns(spark: SparkSession, tables_dir: str, as_of=None) ->
     prior_daily = prior_returned.groupBy(
         "election", F.date_diff("ReturnDate", "election_day").alias("offset")
     ).agg(F.count(F.lit(1)).alias("returned"))
-    return modeling_ops.forecast_final_returns(county_daily, prior_daily, ctx.election_day, cutoff)
+    counties = ctx.geo.select("CountyName").distinct()
+    return modeling_ops.forecast_final_returns(county_daily, prior_daily, ctx.election_day, cutoff, counties)
 
 
 # ---------------------------------------------------------------- loading and publishing
@@ -545,9 +546,7 @@ def read_published(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def _stream_source(tables_dir: str) -> str:
-    # Every ballot_records Parquet file in the folder: the table itself, and
-    # any later extracts saved beside it.
-    return f"{tables_dir.rstrip('/')}/ballot_records*.parquet"
+    return table_path(tables_dir, "ballot_records")
 
 
 def _stream_dir(spark: SparkSession, tables_dir: str, name: str, state_dir: str | None) -> str:

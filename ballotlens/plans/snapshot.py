@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -87,13 +89,15 @@ def publish_snapshot(
 
     The active election is detected once and the voter-level rows are
     checkpointed once, so every dataset comes from the same read. Each
-    dataset replaces the previous run's.
+    dataset replaces the previous run's; the manifest is emptied first, so it
+    never stands beside a half-replaced set.
     """
     run_ts = run_ts or dt.datetime.now()
     as_of = as_of or run_ts.date()
     ctx = report_context(tables, election, as_of, FROM_CALENDAR, rules)
-    _write_reports(ctx, out_dir)
     manifest = _manifest(tables.ballots.sparkSession, ctx, run_ts, source)
+    write_json_object(manifest.limit(0), f"{out_dir}/{MANIFEST}")
+    _write_reports(ctx, out_dir)
     write_json_object(manifest, f"{out_dir}/{MANIFEST}")
     return manifest
 
@@ -115,15 +119,14 @@ def publish_snapshot_run(
 ) -> str:
     """Restartable publish; returns the folder of the completed run.
 
-    Datasets go to ``{out_dir}/runs/{run_id}``, overwritten if a stopped
-    attempt left them half written; the manifest follows, and only then is
-    the ``current`` pointer switched to the run. Starting again after any
-    stop repeats the same deterministic writes.
+    Every attempt writes to a new folder, ``{out_dir}/runs/{run_id}-{attempt}``,
+    its manifest last, and only then is the ``current`` pointer switched to it.
+    So a stopped or repeated run never changes files that readers can see.
     """
     spark = tables.ballots.sparkSession
     ctx = report_context(tables, election, as_of, FROM_CALENDAR, rules)
     rid = run_id(ctx.election, as_of, run_ts, source)
-    folder = f"{out_dir}/runs/{rid}"
+    folder = f"{out_dir}/runs/{rid}-{uuid.uuid4().hex[:8]}"
     _write_reports(ctx, folder)
     write_json_object(_manifest(spark, ctx, run_ts, source), f"{folder}/{MANIFEST}")
     pointer = spark.createDataFrame([(rid, folder)], POINTER_SCHEMA)
@@ -133,7 +136,12 @@ def publish_snapshot_run(
 
 def current_run(spark: SparkSession, out_dir: str) -> str | None:
     """Folder of the last completed run, from the pointer; None before any."""
-    row = read_json_records(spark, f"{out_dir}/{POINTER}", POINTER_SCHEMA).first()
+    try:
+        row = read_json_records(spark, f"{out_dir}/{POINTER}", POINTER_SCHEMA).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
     return None if row is None else row["path"]
 
 

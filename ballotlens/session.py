@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A side is broadcast only when it holds at most this many rows; beyond it the
@@ -45,6 +46,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def ntz_literal(moment: dt.datetime | str | None) -> Column:
+    """A time without zone. Passed as text: Spark shifts Python datetimes by the session's time zone."""
+    text = moment.isoformat(sep=" ") if isinstance(moment, dt.datetime) else moment
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting that it is small.
 

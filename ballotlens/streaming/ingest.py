@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.schemas import BALLOT_RECORDS
+from ballotlens.session import ntz_literal
 from ballotlens.sources.loaders import split_ballots
 from ballotlens.streaming.source import ballot_stream, null_safe_keys, read_or_empty, run_available
 
@@ -31,7 +32,7 @@ def new_rows(spark: SparkSession, kept: DataFrame, table_path: str) -> DataFrame
     stored = read_or_empty(spark, table_path, BALLOT_RECORDS).select(*COLUMNS)
     nearby = stored.filter(
         F.col("election").isin(*bounds["elections"])
-        & F.col("loaded_at").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+        & F.col("loaded_at").between(ntz_literal(bounds["lo"]), ntz_literal(bounds["hi"]))
     )
     return kept.join(nearby, null_safe_keys(kept, nearby, COLUMNS), "left_anti")
 

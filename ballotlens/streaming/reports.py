@@ -51,7 +51,6 @@ from ballotlens.operators.skew import hot_keys
 from ballotlens.plans.history import all_live_ballots
 from ballotlens.rules import DEFAULT_RULES, Rules
 from ballotlens.schemas import DAILY_COLUMNS, DAILY_MEASURES, PRECINCT_COLUMNS, SUMMARY_MEASURES
-from ballotlens.session import bounded_broadcast
 from ballotlens.streaming.source import (
     ballot_stream,
     commit_version,
@@ -90,6 +89,7 @@ PRECINCT_STATE = StructType(
     + [StructField(m, LongType()) for m in [*SUMMARY_MEASURES, "_rows"]]
 )
 DAILY_KEYS = ["election", "ReturnDate"]
+LAST_DAY = dt.date(9999, 12, 31)
 DAILY_STATE = StructType(
     [StructField("election", StringType()), StructField("ReturnDate", DateType())]
     + [StructField(m, LongType()) for m in DAILY_MEASURES]
@@ -141,11 +141,8 @@ class IncrementalReports:
         return agg.select(*PRECINCT_KEYS, *[(F.col(m) * sign).alias(m) for m in [*SUMMARY_MEASURES, "_rows"]])
 
     def _daily_rows(self, winners: DataFrame, sign: int) -> DataFrame:
-        floors = bounded_broadcast(
-            self.calendar.filter(F.col("election").isNotNull()).select("election", F.col("early_start").alias("_floor"))
-        )
-        rows = self._attached(winners).join(floors, "election", "left")
-        returned = daily_ops.returned_ballots(rows, self.as_of, F.col("_floor"), self.rules, keep=("election",))
+        # Stored by receipt day; the cut-off and the floor are applied on reading, so neither is part of the state.
+        returned = daily_ops.returned_ballots(self._attached(winners), LAST_DAY, None, self.rules, keep=("election",))
         per_day = returned.groupBy(*DAILY_KEYS).agg(*daily_ops._daily_aggs())
         return per_day.select(*DAILY_KEYS, *[(F.col(m) * sign).alias(m) for m in DAILY_MEASURES])
 
@@ -280,7 +277,13 @@ class IncrementalReports:
     def daily_returns(self) -> DataFrame:
         name = self.active_election()
         rows = self._current("daily", DAILY_STATE).filter(F.col("election") == F.lit(name))
-        out = daily_ops.with_running_totals(rows.drop("election")).withColumn(
+        rows = rows.filter(F.col("ReturnDate") < F.lit(self.as_of))
+        floors = self.calendar.filter(F.col("election") == F.lit(name)).select("early_start")
+        floor = floors.agg(F.max("early_start")).first()[0]
+        if floor is not None:
+            rows = rows.withColumn("ReturnDate", F.greatest("ReturnDate", F.lit(floor)))
+        rows = rows.groupBy("ReturnDate").agg(*[F.sum(m).cast("bigint").alias(m) for m in DAILY_MEASURES])
+        out = daily_ops.with_running_totals(rows).withColumn(
             "DayOfWeek", daily_ops.weekday_name("ReturnDate")
         )
         return out.select(*DAILY_COLUMNS).orderBy("ReturnDate")

@@ -37,7 +37,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """Read a stored table, or an empty one with ``schema`` if nothing is there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -54,7 +56,9 @@ def latest_version(spark: SparkSession, commits_path: str) -> int | None:
     """The highest committed batch id recorded under ``commits_path``."""
     try:
         marks = spark.read.parquet(commits_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return marks.agg(F.max("batch").alias("b")).first()["b"]
 

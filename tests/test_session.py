@@ -1,5 +1,7 @@
 """Session helpers: the size-checked broadcast and partition sizing."""
 
+import datetime as dt
+
 from ballotlens.session import bounded_broadcast, scale_settings, work_dir
 from ballotlens.sources.tables import read_tables
 
@@ -25,3 +27,16 @@ def test_scale_settings_cover_the_input():
 
 def test_work_dir_comes_from_the_session(spark):
     assert work_dir(spark)
+
+
+def test_times_without_zone_keep_their_hour(spark):
+    from ballotlens.session import ntz_literal
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for moment in (dt.datetime(2026, 3, 25, 7, 30), "2026-03-25 07:30:00"):
+            row = spark.range(1).select(ntz_literal(moment).cast("string").alias("t")).first()
+            assert row.t == "2026-03-25 07:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

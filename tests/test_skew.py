@@ -46,3 +46,21 @@ def test_no_hot_keys_on_ordinary_voter_file(spark, small_tables):
     ballots = spark.createDataFrame([(None, "Marked")], "voter_id long, status string")
     rows = join_voter_rows(ballots, voters).collect()
     assert len(rows) == 1 and rows[0].party == "Unknown"
+
+
+def test_split_join_equals_left_join_for_any_hot_list(spark):
+    ballots = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], "voter_id long, status string")
+    voters = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z"), (9, "w")], "voter_id long, party string")
+    plain = sorted(map(str, ballots.join(voters, "voter_id", "left").collect()))
+    for hot in ([], [1], [2], [2, 1, 77], [1, 2, 3, 9]):
+        assert sorted(map(str, left_join_split_hot(ballots, voters, "voter_id", hot).collect())) == plain
+
+
+def test_replaced_voter_file_keeps_every_ballot(spark, scratch):
+    ballots = spark.createDataFrame([(7, "a"), (8, "b")], "voter_id long, status string")
+    path = f"{scratch}/voters"
+    for ids in ([7] * 3000 + list(range(100, 200)), [8]):
+        spark.createDataFrame([(i, "x") for i in ids], "voter_id long, party string").write.mode("overwrite").parquet(path)
+        voters = spark.read.parquet(path)
+        joined = left_join_split_hot(ballots, voters, "voter_id", hot_keys(voters, "voter_id"))
+        assert {r.voter_id for r in joined.collect()} == {7, 8}
