@@ -1,7 +1,7 @@
 """Allow and block lists for URLs, looked up in a sorted array of 64-bit digests.
 
 A rule names a host and the start of a path, like ``example.com/de/``; it covers
-the host and all its subdomains. The rules are compiled into one folder with three
+the host and all its subdomains. The rules are compiled into a few
 arrays: sorted xxhash64 digests, and the rule strings with their places. Each
 executor receives the files once and maps them into memory, so workers on one
 machine share the pages and a list of any length costs no Python objects.
@@ -35,8 +35,11 @@ SITE_RULES = (
 )
 
 
-def write_rules(rules: Iterable[tuple[str, str]], folder: str) -> None:
-    """Compile (verdict, rule) pairs to the arrays in ``folder``.
+ARRAYS = ("digests", "blocks", "places", "strings", "path_lengths")
+
+
+def write_rules(rules: Iterable[tuple[str, str]], prefix: str) -> None:
+    """Compile (verdict, rule) pairs to the arrays in files named ``prefix``.*.
 
     Rule hosts are lower-cased. Of repeated rules the first counts. A rule
     without a slash covers every path, empty ones too.
@@ -50,23 +53,22 @@ def write_rules(rules: Iterable[tuple[str, str]], folder: str) -> None:
     texts = [rule.encode("utf-8") for rule in verdicts]
     digests = np.array([xxhash.xxh64_intdigest(t) for t in texts], dtype=np.uint64)
     order = np.argsort(digests, kind="stable")
-    np.save(f"{folder}/digests.npy", digests[order])
-    np.save(f"{folder}/blocks.npy", np.fromiter(verdicts.values(), dtype=bool, count=len(texts))[order])
-    np.save(f"{folder}/places.npy", np.cumsum([0, *(len(texts[i]) for i in order)]))
-    np.save(f"{folder}/strings.npy", np.frombuffer(b"".join(texts[i] for i in order), dtype=np.uint8))
+    np.save(f"{prefix}.digests.npy", digests[order])
+    np.save(f"{prefix}.blocks.npy", np.fromiter(verdicts.values(), dtype=bool, count=len(texts))[order])
+    np.save(f"{prefix}.places.npy", np.cumsum([0, *(len(texts[i]) for i in order)]))
+    np.save(f"{prefix}.strings.npy", np.frombuffer(b"".join(texts[i] for i in order), dtype=np.uint8))
     lengths = sorted({len(r) - r.index("/") if "/" in r else 0 for r in verdicts})
-    np.save(f"{folder}/path_lengths.npy", np.array(lengths, dtype=np.int64))
+    np.save(f"{prefix}.path_lengths.npy", np.array(lengths, dtype=np.int64))
 
 
 class RuleIndex:
-    """The compiled rules of a folder, mapped into memory."""
+    """The compiled rules of a file prefix, mapped into memory."""
 
-    def __init__(self, folder: str):
-        names = ("digests", "blocks", "places", "strings", "path_lengths")
+    def __init__(self, prefix: str):
         # An empty array cannot be mapped; such files are a header only.
         self.digests, self.blocks, self.places, self.strings, self.path_lengths = (
-            np.load(f"{folder}/{n}.npy", mmap_mode="r" if os.path.getsize(f"{folder}/{n}.npy") > 128 else None)
-            for n in names
+            np.load(f"{prefix}.{n}.npy", mmap_mode="r" if os.path.getsize(f"{prefix}.{n}.npy") > 128 else None)
+            for n in ARRAYS
         )
 
     def string(self, k: int) -> str:
@@ -101,8 +103,8 @@ class RuleIndex:
 
 
 @lru_cache(maxsize=4)
-def _index(folder: str) -> RuleIndex:
-    return RuleIndex(folder)
+def _index(prefix: str) -> RuleIndex:
+    return RuleIndex(prefix)
 
 
 def filter_urls(
@@ -114,10 +116,11 @@ def filter_urls(
     without ``://`` have an empty host and path, which no rule fits. Rows with a
     null or repeated id are judged like any other. Other columns are ignored.
     """
-    folder = tempfile.mkdtemp(prefix=f"rules-{uuid.uuid4().hex}-")
-    write_rules(rules, folder)
-    df.sparkSession.sparkContext.addFile(folder, recursive=True)
-    name = os.path.basename(folder)
+    name = f"rules-{uuid.uuid4().hex}"
+    prefix = os.path.join(tempfile.mkdtemp(), name)
+    write_rules(rules, prefix)
+    for array in ARRAYS:
+        df.sparkSession.sparkContext.addFile(f"{prefix}.{array}.npy")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _index(SparkFiles.get(name))
