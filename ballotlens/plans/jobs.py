@@ -26,7 +26,7 @@ from ballotlens.operators import turnout as turnout_ops
 from ballotlens.plans import history
 from ballotlens.plans import snapshot as snapshot_ops
 from ballotlens.plans.context import FROM_CALENDAR, report_context
-from ballotlens.schemas import PRECINCT_COLUMNS
+from ballotlens.schemas import BALLOT_RECORDS, PRECINCT_COLUMNS
 from ballotlens.session import bounded_broadcast, output_root, scratch_path
 from ballotlens.sources import loaders, published
 from ballotlens.sources.tables import read_tables, table_path
@@ -545,8 +545,11 @@ def read_published(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_source(tables_dir: str) -> str:
-    return table_path(tables_dir, "ballot_records")
+def _stream_source(spark: SparkSession, tables_dir: str) -> str:
+    """The ballot table's path. Streams read folders; a single file is given as a pattern that fits only it."""
+    path = table_path(tables_dir, "ballot_records")
+    files = spark.read.schema(BALLOT_RECORDS).parquet(path).inputFiles()
+    return f"{path[:-1]}[{path[-1]}]" if len(files) == 1 and files[0].endswith("/ballot_records.parquet") else path
 
 
 def _stream_dir(spark: SparkSession, tables_dir: str, name: str, state_dir: str | None) -> str:
@@ -561,7 +564,7 @@ def stream_ingest_ballots(spark: SparkSession, tables_dir: str, state_dir: str |
     """
     root = _stream_dir(spark, tables_dir, "ingest", state_dir)
     return ingest_stream.stream_ingest_ballots(
-        spark, _stream_source(tables_dir), f"{root}/ballot_records", f"{root}/quarantine", f"{root}/_progress"
+        spark, _stream_source(spark, tables_dir), f"{root}/ballot_records", f"{root}/quarantine", f"{root}/_progress"
     )
 
 
@@ -569,7 +572,7 @@ def stream_hourly_arrivals(spark: SparkSession, tables_dir: str, state_dir: str
     """Arriving records per load hour and election, kept current by a stream."""
     root = _stream_dir(spark, tables_dir, "hourly", state_dir)
     return monitor_stream.stream_hourly_arrivals(
-        spark, _stream_source(tables_dir), f"{root}/hourly", f"{root}/_progress"
+        spark, _stream_source(spark, tables_dir), f"{root}/hourly", f"{root}/_progress"
     )
 
 
@@ -579,7 +582,7 @@ def stream_late_records(
     """Records loaded more than ``lag_hours`` after receipt, flagged as they stream in."""
     root = _stream_dir(spark, tables_dir, "late", state_dir)
     return monitor_stream.stream_late_records(
-        spark, _stream_source(tables_dir), f"{root}/late", f"{root}/_progress", lag_hours
+        spark, _stream_source(spark, tables_dir), f"{root}/late", f"{root}/_progress", lag_hours
     )
 
 
@@ -590,7 +593,7 @@ def _incremental(spark, tables_dir, state_dir, as_of, report):
     reports = IncrementalReports(
         spark, f"{root}/state", tables.voters, tables.localities, tables.calendar, cutoff, reports=(report,)
     )
-    reports.run(_stream_source(tables_dir), f"{root}/_progress")
+    reports.run(_stream_source(spark, tables_dir), f"{root}/_progress")
     return reports
 
 
