@@ -2,9 +2,10 @@
 
 Every window of 200 bytes has an anchor: the 24 bytes in it with the smallest hash.
 Equal windows have equal anchors, so each text is cut into stretches of windows with
-one anchor, and only stretches with the same anchor need comparing. Stretches that
-occur twice as a whole are repeated throughout. Of all others one copy each goes to a
-block with its anchor's stretches, where repeated windows are found on the
+one anchor, and only stretches with the same anchor need comparing. A window also holds at
+least 88 bytes before or after its anchor, so stretches that share neither with another
+are left out. Stretches that occur twice as a whole are repeated throughout. Of all
+others one copy each goes to a block with its anchor's stretches, where repeated windows are found on the
 Burrows-Wheeler transform: intervals of suffixes with a common prefix are extended
 backwards by one byte, breadth first, so common prefixes come in order of length. The
 search ends at 200. It starts from the prefixes that sorting has told apart; what is left are exactly the windows that occur more than once.
@@ -26,16 +27,21 @@ from ballotlens.session import ensure_checkpoint_dir
 
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 24
+SIDE_BYTES = (PASSAGE_BYTES - ANCHOR_BYTES) // 2
 CHUNK_BYTES = 1 << 20
 
 _PLACE_BITS = np.uint64(28)
 
 
 def stretches(block: TextBlock) -> tuple[np.ndarray, ...]:
-    """Row, first byte, end (both within the row's text), anchor hash and digest of every stretch."""
+    """Row, first byte, end (both within the row's text), anchor hash, digest and side hashes of every stretch.
+
+    The side hashes cover the anchor with 88 bytes before it, and with 88 bytes
+    after it; they are 0 where the stretch does not reach that far.
+    """
     hasher, n = SpanHasher(block.data), len(block.data)
     if n < PASSAGE_BYTES:
-        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, *[np.uint64] * 4))
     starts = np.arange(n - ANCHOR_BYTES + 1)
     hashes = hasher(starts, starts + ANCHOR_BYTES)
     # Smallest hash of each window: minima from the left and the right edge of fixed cells meet in it.
@@ -57,7 +63,11 @@ def stretches(block: TextBlock) -> tuple[np.ndarray, ...]:
     first = at[np.concatenate([[0], change])]
     end = at[np.concatenate([change - 1, [len(at) - 1]])] + PASSAGE_BYTES
     base = block.offsets[row[first]]
-    return row[first], first - base, end - base, hashes[anchors[first]], hasher(first, end)
+    at = anchors[first]
+    before = np.where(at - SIDE_BYTES >= first, hasher(np.maximum(at - SIDE_BYTES, 0), at + ANCHOR_BYTES), 0)
+    reach = at + ANCHOR_BYTES + SIDE_BYTES
+    after = np.where(reach <= end, hasher(at, np.minimum(reach, n)), 0)
+    return row[first], first - base, end - base, hashes[at], hasher(first, end), before, after
 
 
 def suffix_order(codes: np.ndarray, depth: int) -> tuple[np.ndarray, int, np.ndarray]:
@@ -138,19 +148,21 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
 def _cut(texts: DataFrame) -> DataFrame:
     """Stretches of (id, text_key, text) rows, as arrays with one entry per stretch."""
 
+    names = ["first", "end", "anchor", "digest", "before", "after"]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(2)):
                 row, *columns = stretches(block)
                 places = np.searchsorted(row, np.arange(block.last - block.first + 1)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(places, pa.array(c.astype(t))) for c, t in zip(columns, ("i4", "i4", "i8", "i8"), strict=True)]
+                lists = [pa.ListArray.from_arrays(places, pa.array(c.astype(t))) for c, t in zip(columns, ("i4", "i4", *["i8"] * 4), strict=True)]
                 ids = [batch.column(k).slice(block.first, block.last - block.first) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*ids, *lists], names=["id", "text_key", "first", "end", "anchor", "digest"])
+                yield pa.RecordBatch.from_arrays([*ids, *lists], names=["id", "text_key", *names])
 
     kind = texts.schema["id"].dataType.simpleString()
-    arrays = "first array<int>, end array<int>, anchor array<bigint>, digest array<bigint>"
+    arrays = "first array<int>, end array<int>, " + ", ".join(f"{name} array<bigint>" for name in names[2:])
     rows = texts.mapInArrow(cut, f"id {kind}, text_key bigint, {arrays}").where(F.size("first") > 0)
-    zipped = F.explode(F.arrays_zip("first", "end", "anchor", "digest"))
+    zipped = F.explode(F.arrays_zip(*names))
     return rows.select("id", "text_key", zipped.alias("s")).select("id", "text_key", "s.*")
 
 
@@ -196,6 +208,14 @@ def _stretch_bytes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.select("p.anchor", "p.digest", F.substring("data", F.col("p.first") + 1, F.col("p.end") - F.col("p.first")).alias("bytes"))
 
 
+def _with_shared_side(kinds: DataFrame) -> DataFrame:
+    """Stretches of which another one has the same bytes before or after the anchor."""
+    sides = kinds.select("anchor", "digest", F.posexplode(F.array("before", "after")).alias("place", "side")).where("side <> 0")
+    shared = sides.groupBy("place", "side").agg(F.count("*").alias("n")).where("n > 1")
+    wanted = sides.join(shared, ["place", "side"]).select("anchor", "digest").distinct()
+    return kinds.join(wanted, ["anchor", "digest"])
+
+
 def find_repeated_passages(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Per document with repeated passages: id, text_key and the stretches ``spans`` (low, high) to remove, unmerged.
 
@@ -206,9 +226,10 @@ def find_repeated_passages(documents: DataFrame, id_column: str, text_column: st
     texts = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text"))
     cuts = _cut(texts)
     sample = F.struct("id", "text_key", "first", "end")
-    kinds = cuts.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(sample).alias("one"))
+    sides = [F.min(side).alias(side) for side in ("before", "after")]  # the same in all copies
+    kinds = cuts.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(sample).alias("one"), *sides)
     kinds = kinds.withColumn("kinds", F.count("*").over(Window.partitionBy("anchor"))).where("copies > 1 or kinds > 1").checkpoint()
-    single = kinds.where("kinds > 1").select("one.*", "anchor", "digest")
+    single = _with_shared_side(kinds.where("kinds > 1")).select("one.*", "anchor", "digest")
     partly = _compare(_stretch_bytes(texts, single).dropDuplicates(["anchor", "digest"]))
     whole = kinds.where("copies > 1").select("anchor", "digest", F.lit(0).cast("long").alias("low"), (F.col("one.end") - F.col("one.first")).cast("long").alias("high"))
     known = whole.union(partly.join(whole.select("anchor", "digest"), ["anchor", "digest"], "left_anti")).checkpoint()
