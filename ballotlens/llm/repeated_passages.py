@@ -28,7 +28,7 @@ from ballotlens.session import ensure_checkpoint_dir
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 24
 SIDE_BYTES = (PASSAGE_BYTES - ANCHOR_BYTES) // 2
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 17  # the arrays of one search stay in the processor's cache
 
 _PLACE_BITS = np.uint64(28)
 
@@ -103,9 +103,9 @@ def repeated_windows(texts: list[bytes], size: int = PASSAGE_BYTES) -> np.ndarra
     codes[ends] = 0
     order, known, ranks = suffix_order(codes, size)
     last = codes[order - 1].astype(np.int16)  # the transform: each suffix's preceding byte
-    back = np.empty(len(codes), dtype=np.int64)  # the rank of the suffix that is one byte longer
+    back = np.empty(len(codes), dtype=np.int32)  # the rank of the suffix that is one byte longer
     back[np.argsort(last, kind="stable")] = np.arange(len(codes))
-    runs = np.cumsum(np.concatenate([[0], np.diff(last) != 0]))
+    runs = np.cumsum(np.concatenate([[0], np.diff(last) != 0]), dtype=np.int32)
     # Prefixes up to the known length need no search. Those that reach over a text's end are left out.
     bounds = np.concatenate([[0], np.flatnonzero(np.diff(ranks[order])) + 1, [len(codes)]])
     inside = ends[np.searchsorted(ends, order[bounds[:-1]])] - order[bounds[:-1]] >= known
