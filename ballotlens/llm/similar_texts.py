@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotlens.llm.components import connected_components
@@ -234,15 +234,14 @@ def _blocks(sets: DataFrame) -> DataFrame:
     return rows.where("centre < last").select("key", "set_key", "centre").distinct()
 
 
-def group_similar(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Per document: its id, ``n_shingles`` and ``component_id``, the smallest id that its links reach.
+def _row_key(id_column: str, text_column: str) -> Column:
+    """A row's id and text hash, never null as a whole. Rows without an id rank last."""
+    return F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"))
 
-    Words are split at white space and A to Z are lower-cased. A text of fewer
-    than five words is one shingle. Texts without words, null ones included, link
-    with nothing. Repeated rows each get their row; null ids rank last.
-    """
-    ensure_checkpoint_dir(documents.sparkSession)
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+
+def _group_rows(texts: DataFrame) -> DataFrame:
+    """Per row of ``texts`` (id, text), with ids from ``_row_key``: id, ``n_shingles`` and ``first``, the smallest id that its links reach."""
+    ensure_checkpoint_dir(texts.sparkSession)
     signed = _signatures(texts, common_shingles(texts.select("text"))).checkpoint()
     filled = signed.where("n_shingles > 0")
     sets = filled.groupBy("set_key").agg(
@@ -266,28 +265,43 @@ def group_similar(documents: DataFrame, id_column: str, text_column: str) -> Dat
 
     # Equal sets share their key; each component is named by its smallest document.
     firsts = sets.select("set_key", "first_id").join(connected, F.col("set_key") == F.col("node"))
-    names = firsts.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    linked = firsts.join(names, "component").select("set_key", "component_id")
-    named = sets.select("set_key", "first_id").join(linked, "set_key", "left").select("set_key", F.coalesce("component_id", "first_id").alias("component_id"))
+    names = firsts.groupBy("component").agg(F.min("first_id").alias("first_of_all"))
+    linked = firsts.join(names, "component").select("set_key", "first_of_all")
+    named = sets.select("set_key", "first_id").join(linked, "set_key", "left").select("set_key", F.coalesce("first_of_all", "first_id").alias("first_of_all"))
     out = signed.select("id", "set_key", "n_shingles").join(named, "set_key", "left")
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
-    return out.select(F.col("id").alias(id_column), "n_shingles", own.alias("component_id"))
+    own = F.when(F.col("n_shingles") > 0, F.col("first_of_all")).otherwise(F.col("id"))
+    return out.select("id", "n_shingles", own.alias("first"))
+
+
+def group_similar(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Per document: its id, ``n_shingles`` and ``component_id``, the smallest id that its links reach.
+
+    Words are split at white space and A to Z are lower-cased. A text of fewer
+    than five words is one shingle. Texts without words, null ones included, link
+    with nothing. Repeated rows each get their row; null ids rank last.
+    """
+    grouped = _group_rows(documents.select(_row_key(id_column, text_column).alias("id"), F.col(text_column).alias("text")))
+    return grouped.select(F.col("id.id").alias(id_column), "n_shingles", F.col("first.id").alias("component_id"))
 
 
 def keep_one_of_each(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """One document of each group of similar ones: that with the smallest id, with all its columns.
 
-    Rows that repeat an id count as one document. Rows without an id stay only if
-    their text has no words.
+    Rows that repeat both id and text count as one document; different texts with
+    one id are documents of their own. Rows without an id take part like any
+    others, after those with one. Texts without words are nobody's copy, so those
+    without an id all stay.
     """
-    grouped = group_similar(documents, id_column, text_column)
-    kept = grouped.where(F.col(id_column) == F.col("component_id")).groupBy(id_column).count().checkpoint()
-    own_ids = kept.select(F.col(id_column).alias("_kept"))
-    same = F.col(id_column) == F.col("_kept")
-    out = documents.join(bounded_broadcast(own_ids), same, "left_semi")
-    if not kept.where("count > 1").isEmpty():
-        out = out.dropDuplicates([id_column])
-    return out
+    grouped = _group_rows(documents.select(_row_key(id_column, text_column).alias("id"), F.col(text_column).alias("text")))
+    kept = grouped.where("id = first").groupBy("id").agg(F.count("*").alias("n"), F.max("n_shingles").alias("n_shingles"))
+    repeated = (F.col("n") > 1) & ~(F.col("id.no_id") & (F.col("n_shingles") == 0))
+    kept = kept.select(F.col("id.id").alias("_id"), F.col("id.text_key").alias("_key"), repeated.alias("_repeated")).checkpoint()
+    same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(text_column) == F.col("_key"))
+    chosen = lambda rows: documents.join(bounded_broadcast(rows), same)
+    if kept.where("_repeated").isEmpty():
+        return chosen(kept).select(documents.columns)
+    once = chosen(kept.where("_repeated")).dropDuplicates(["_id", "_key"])
+    return chosen(kept.where("not _repeated")).union(once).select(documents.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

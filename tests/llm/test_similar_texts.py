@@ -56,6 +56,20 @@ def test_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, _, c in plain(rows)})
 
 
+def test_only_near_copies_are_lost(spark):
+    text = lambda name, n=40: " ".join(f"{name}{i}" for i in range(n))
+    rows = [
+        (None, text("a")), (None, text("b")), (None, text("b") + " end"), (None, text("c")), (7, text("c") + " end"),
+        (8, text("d")), (8, text("e")), (8, text("e")), (9, text("e") + " end"), (None, None), (None, ""), (None, ""), (3, ""), (3, ""),
+    ]
+    documents = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, first int")
+    kept = [(r.doc_id, "-" if r.text is None else r.text.split(" ")[0]) for r in keep_one_of_each(documents, "doc_id", "text").collect()]
+    expected = [(None, "a0"), (None, "b0"), (7, "c0"), (8, "d0"), (8, "e0"), (None, "-"), (None, ""), (None, ""), (3, "")]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
+    groups = {(r.n_shingles, r.component_id) for r in group_similar(documents, "doc_id", "text").where("doc_id is null").collect()}
+    assert groups == {(36, None), (37, None), (36, 7), (0, None)}
+
+
 def test_tree_finds_all_pairs_within_the_bound():
     rng = np.random.default_rng(7)
     base = rng.poisson(6, (40, 64))
