@@ -50,7 +50,9 @@ def _matches(words: Column, candidate: Column) -> Column:
     """(first, end, item_id) of every window of the candidate's item that the document has at the candidate's place."""
     size = F.least(F.lit(WINDOW_WORDS), F.size(candidate["words"]))
     windows = F.sequence(F.greatest(F.lit(0), -candidate["shift"]), F.greatest(F.size(candidate["words"]) - size, -candidate["shift"]))
-    same = lambda w: F.slice(words, candidate["shift"] + w + 1, size) == F.slice(candidate["words"], w + 1, size)
+    # An item may start so far before the document that no whole window of it is left.
+    whole = lambda w: w + size <= F.size(candidate["words"])
+    same = lambda w: whole(w) & (F.slice(words, candidate["shift"] + w + 1, size) == F.slice(candidate["words"], w + 1, size))
     place = lambda w: F.struct(
         (candidate["shift"] + w).alias("first"), (candidate["shift"] + w + size).alias("end"), candidate["item_id"].alias("item_id")
     )

@@ -48,6 +48,15 @@ def test_every_window_is_found(spark):
     assert kept.count() == sum(not plain(t, items)[-1] for _, t in rows)
 
 
+def test_the_end_of_an_item_is_no_hit(spark):
+    item = [f"w{i}" for i in range(20)] + ["42"]
+    # Two documents have the other words in another order, so 42 is the rarest word of the last window.
+    rows = [(1, "42"), (2, " ".join(item[-13:])), (3, " ".join(item[-2::-1])), (4, " ".join(item[-2::-1]))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_benchmark_text(documents, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_hit, r.contaminated) for r in found) == [(1, 1, 0, False), (2, 13, 13, True), (3, 20, 0, False), (4, 20, 0, False)]
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")
