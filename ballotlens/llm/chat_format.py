@@ -7,9 +7,11 @@ the new turn's piece. A second rendering with a marker in place of the text show
 where the text lies inside the piece. If the longer output does not start with the
 shorter one, the template has rewritten history, and the turn is flagged.
 
-Long conversations stay affordable: after FRAME_TURNS turns the rendering starts
-anew from the latest turn, provided the next piece comes out the same either way.
-Templates whose pieces depend on older turns keep their full history.
+Every turn is rendered with all turns before it, because a template may look back
+as far as it likes. That takes time with the square of a conversation's length. A
+template whose pieces never depend on older turns can be marked with
+``independent_turns``: then the rendering starts anew after FRAME_TURNS turns, and
+conversations of any length stay affordable.
 """
 
 from __future__ import annotations
@@ -56,6 +58,13 @@ def unescape_controls(text: str) -> str:
     return _SOME_BARS.sub(lambda m: m[0][1:], text)
 
 
+def independent_turns(template: Template) -> Template:
+    """Declare that a template's piece for a turn is the same after any other turns."""
+    template.independent_turns = True
+    return template
+
+
+@independent_turns
 def instruction_template(messages: list[dict[str, str]]) -> str:
     """One ``<s>role ... </s>`` section per turn; user texts stand in instruction marks."""
     out = []
@@ -88,7 +97,6 @@ class TurnLocator:
     template: Template
     messages: list[dict[str, str]] = field(default_factory=list)
     output: str = ""
-    next_restart: int = FRAME_TURNS
 
     def add(self, role: str, content: str) -> tuple[str, int | None, int | None, bool]:
         """The turn's piece, where its text starts and ends in it, and whether history was rewritten.
@@ -108,17 +116,13 @@ class TurnLocator:
         start = end = None
         if mark and piece == before + content + after:
             start, end = len(before), len(before) + len(content)
-        self._keep(message, longer, piece, rewritten)
+        self._keep(message, longer)
         return piece, start, end, rewritten
 
-    def _keep(self, message: dict[str, str], longer: str, piece: str, rewritten: bool) -> None:
-        if len(self.messages) >= self.next_restart and not rewritten:
-            last = self.template(self.messages[-1:])
-            if self.template([self.messages[-1], message]) == last + piece:
-                self.messages, longer = [self.messages[-1]], last + piece
-                self.next_restart = FRAME_TURNS
-            else:
-                self.next_restart *= 2
+    def _keep(self, message: dict[str, str], longer: str) -> None:
+        if len(self.messages) >= FRAME_TURNS and getattr(self.template, "independent_turns", False):
+            self.messages = self.messages[-1:]
+            longer = self.template([*self.messages, message])
         self.messages.append(message)
         self.output = longer
 
@@ -132,8 +136,9 @@ def format_conversations(
     are ordered by turn number, then role and text, so repeated rows are turns of
     their own and ties have a fixed order. Null roles and texts are empty, null
     turn numbers come first, and rows without a conv_id form one conversation.
-    Rows arrive sorted and are rendered as a stream, so a conversation of any
-    length needs the memory of FRAME_TURNS turns. Output rows keep that order.
+    Rows arrive sorted and are rendered as a stream that holds one conversation, or
+    FRAME_TURNS turns of it if the template is marked with ``independent_turns``.
+    Output rows keep that order.
     """
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

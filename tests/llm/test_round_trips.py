@@ -45,6 +45,25 @@ def test_rewritten_history_is_flagged():
     assert [locator.add("user", t)[3] for t in ("a", "b", "c")] == [False, True, True]
 
 
+def test_long_conversations_keep_their_history():
+    def system_last(messages):
+        """The system text stands before the latest user turn."""
+        system = "".join(m["content"] for m in messages if m["role"] == "system")
+        turns = [m for m in messages if m["role"] != "system"]
+        last = max((i for i, m in enumerate(turns) if m["role"] == "user"), default=-1)
+        return "".join((system if i == last else "") + f"[{m['content']}]" for i, m in enumerate(turns))
+
+    locator = TurnLocator(system_last)
+    locator.add("system", "RULES")
+    for k in range(60):
+        locator.add("assistant" if k % 2 else "user", str(k))
+        assert locator.output.count("RULES") == 1
+
+    newest = lambda messages: "".join(f"[{m['content']}]" for m in messages[-20:])
+    locator = TurnLocator(newest)
+    assert [locator.add("user", str(k))[3] for k in range(60)] == [k >= 20 for k in range(60)]
+
+
 def test_token_ids_equal_those_of_the_model_library(spark):
     texts = ["", None, " ", "two  spaces", " lead", "trail ", "a\n\tb é 日本 😀", "<s> ▁ </s>", "plain words here", "plain words here"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
