@@ -9,6 +9,10 @@ others one copy each goes to a block with its anchor's stretches, where repeated
 Burrows-Wheeler transform: intervals of suffixes with a common prefix are extended
 backwards by one byte, breadth first, so common prefixes come in order of length. The
 search ends at 200. It starts from the prefixes that sorting has told apart; what is left are exactly the windows that occur more than once.
+
+Where a passage that many documents share begins or ends, each document has its own
+stretch with the same anchor. If an anchor has more than MAX_STRETCHES, the hashes of
+their windows are counted instead, so that no group has to fit one task.
 """
 
 from __future__ import annotations
@@ -23,12 +27,15 @@ from pyspark.sql import functions as F
 
 from ballotlens.llm.inputs import corpus_table
 from ballotlens.llm.words import SpanHasher, TextBlock, text_blocks
-from ballotlens.session import ensure_checkpoint_dir
+from ballotlens.session import bounded_broadcast, ensure_checkpoint_dir
 
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 24
 SIDE_BYTES = (PASSAGE_BYTES - ANCHOR_BYTES) // 2
 CHUNK_BYTES = 1 << 17  # the arrays of one search stay in the processor's cache
+MAX_STRETCHES = 512  # about CHUNK_BYTES in one search
+# Anchors that may have so many are looked for in one text of SAMPLE_STEP.
+SAMPLE_STEP = 64
 
 _PLACE_BITS = np.uint64(28)
 
@@ -198,6 +205,60 @@ def _compare(parts: DataFrame) -> DataFrame:
     return ordered.mapInArrow(compare, "anchor bigint, digest bigint, low bigint, high bigint")
 
 
+def _window_hashes(parts: DataFrame) -> DataFrame:
+    """(anchor, digest, at, window): the place and hash of every window of stretches (anchor, digest, bytes)."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, MAX_STRETCHES):
+                anchors, digests, texts = batch.slice(at, MAX_STRETCHES).columns
+                texts = texts.to_pylist()
+                lengths = np.array([len(t) for t in texts])
+                counts = lengths - PASSAGE_BYTES + 1
+                row = np.repeat(np.arange(len(texts)), counts)
+                places = np.arange(counts.sum()) - (np.cumsum(counts) - counts)[row]
+                starts = places + (np.cumsum(lengths) - lengths)[row]
+                hashes = SpanHasher(np.frombuffer(b"".join(texts), dtype=np.uint8))(starts, starts + PASSAGE_BYTES)
+                columns = [anchors.take(pa.array(row)), digests.take(pa.array(row)), pa.array(places), pa.array(hashes.astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "digest", "at", "window"])
+
+    return parts.mapInArrow(cut, "anchor bigint, digest bigint, at bigint, window bigint")
+
+
+def _count_windows(parts: DataFrame) -> DataFrame:
+    """The same as ``_compare``, for anchors with any number of stretches.
+
+    A stretch has no window twice, as each lies differently around the anchor.
+    All its windows hold the anchor, so those that are repeated make one span.
+    """
+    windows = _window_hashes(parts.checkpoint())
+    repeated = windows.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window").checkpoint()
+    found = windows.join(bounded_broadcast(repeated), ["anchor", "window"])
+    return found.groupBy("anchor", "digest").agg(F.min("at").alias("low"), (F.max("at") + PASSAGE_BYTES).alias("high"))
+
+
+def _compare_all(texts: DataFrame, single: DataFrame) -> DataFrame:
+    """Repeated spans (anchor, digest, low, high) among one copy each of different stretches."""
+    single = single.checkpoint()
+    crowded = single.groupBy("anchor").count().where(F.col("count") > MAX_STRETCHES).select("anchor").checkpoint()
+    parts = lambda how: _stretch_bytes(texts, single.join(bounded_broadcast(crowded), "anchor", how)).dropDuplicates(["anchor", "digest"])
+    found = _compare(parts("left_anti"))
+    return found if crowded.isEmpty() else found.union(_count_windows(parts("left_semi")))
+
+
+def _with_other_kinds(kinds: DataFrame, texts: DataFrame) -> DataFrame:
+    """Stretches that have copies or may share their anchor with others, and ``kinds``, how many do (2 for any larger number).
+
+    Anchors that a sample shows to be frequent are not counted, as that would take one task.
+    """
+    sample = _cut(texts.where(F.pmod("text_key", F.lit(SAMPLE_STEP)) == 0)).groupBy("anchor").agg(F.count_distinct("digest").alias("n"))
+    frequent = sample.where(F.col("n") * SAMPLE_STEP >= MAX_STRETCHES).select("anchor", F.lit(True).alias("frequent")).checkpoint()
+    marked = kinds.join(bounded_broadcast(frequent), "anchor", "left")
+    spread = F.when(F.col("frequent"), F.col("digest")).otherwise(0)
+    others = F.when(F.col("frequent"), 2).otherwise(F.least(F.count("*").over(Window.partitionBy("anchor", spread)), F.lit(2)))
+    return marked.withColumn("kinds", others).drop("frequent").where("copies > 1 or kinds > 1")
+
+
 def _stretch_bytes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of wanted stretches (id, text_key, first, end, anchor, digest)."""
     lists = wanted.groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(
@@ -228,9 +289,9 @@ def find_repeated_passages(documents: DataFrame, id_column: str, text_column: st
     sample = F.struct("id", "text_key", "first", "end")
     sides = [F.min(side).alias(side) for side in ("before", "after")]  # the same in all copies
     kinds = cuts.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(sample).alias("one"), *sides)
-    kinds = kinds.withColumn("kinds", F.count("*").over(Window.partitionBy("anchor"))).where("copies > 1 or kinds > 1").checkpoint()
+    kinds = _with_other_kinds(kinds, texts).checkpoint()
     single = _with_shared_side(kinds.where("kinds > 1")).select("one.*", "anchor", "digest")
-    partly = _compare(_stretch_bytes(texts, single).dropDuplicates(["anchor", "digest"]))
+    partly = _compare_all(texts, single)
     whole = kinds.where("copies > 1").select("anchor", "digest", F.lit(0).cast("long").alias("low"), (F.col("one.end") - F.col("one.first")).cast("long").alias("high"))
     known = whole.union(partly.join(whole.select("anchor", "digest"), ["anchor", "digest"], "left_anti")).checkpoint()
     spans = cuts.join(known, ["anchor", "digest"]).select(

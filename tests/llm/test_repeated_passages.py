@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+from ballotlens.llm import repeated_passages
 from ballotlens.llm.repeated_passages import PASSAGE_BYTES, passage_report, repeated_windows
 
 
@@ -59,5 +60,23 @@ def test_documents_match_a_count_of_all_windows(spark):
     assert sorted(map(tuple, found), key=order) == sorted(expected, key=order)
 
 
+def test_a_passage_in_many_documents_is_not_left_to_one_task(spark, monkeypatch):
+    largest, compare = [], repeated_passages._compare
+
+    def watched(parts):
+        largest.append(max([r["count"] for r in parts.groupBy("anchor").count().collect()], default=0))
+        return compare(parts)
+
+    monkeypatch.setattr(repeated_passages, "_compare", watched)
+    rng = random.Random(11)
+    text = lambda n: "".join(rng.choices("abcdé \n", k=n))
+    shared = text(260)
+    texts = [text(100) + shared + text(100) for _ in range(900)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = passage_report(documents, "doc_id", "text").drop("kept").collect()
+    assert sorted(map(tuple, found)) == [(i, *p) for i, p in enumerate(plain(texts))]
+    assert largest and max(largest) <= 512
+
+
 def test_empty_table(spark):
     assert passage_report(spark.createDataFrame([], "doc_id long, text string"), "doc_id", "text").count() == 0
