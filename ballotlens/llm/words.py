@@ -68,9 +68,9 @@ class TextBlock:
     data: np.ndarray
     offsets: np.ndarray
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def words(self, is_word_byte: np.ndarray = IS_WORD_BYTE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of every word, and the number of the first word of each row (one more entry than rows)."""
-        inside = IS_WORD_BYTE[self.data]
+        inside = is_word_byte[self.data]
         edges = self.offsets[(self.offsets > 0) & (self.offsets < len(self.data))]
         before = np.concatenate([[False], inside[:-1]])
         before[edges] = False
