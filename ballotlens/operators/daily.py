@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ballotlens.functions import channel, is_returned, return_date, weekday_name
 from ballotlens.operators.resolve import REPORT_CTES
+from ballotlens.operators.summaries import counter
 from ballotlens.rules import DEFAULT_RULES, Rules
 from ballotlens.schemas import DAILY_COLUMNS, DAILY_MEASURES
 
@@ -30,12 +31,13 @@ def returned_ballots(
     floor_date: DateLike = None,
     rules: Rules = DEFAULT_RULES,
     keep: tuple[str, ...] = (),
+    id_column: str = "voter_id",
 ) -> DataFrame:
     """Resolved ballots returned before ``as_of``, with their floored return date.
 
     ``as_of`` defaults to today; the cut-off tests the receipt date before
     flooring. ``floor_date`` (a value or a per-row column) moves earlier
-    receipts up to it; None means no floor.
+    receipts up to it; None means no floor. ``id_column`` is kept as it is.
     """
     cutoff = date_column(as_of)
     if cutoff is None:
@@ -47,7 +49,7 @@ def returned_ballots(
     day = return_date("receipt_ts", floor)
     return kept.select(
         *keep,
-        "voter_id",
+        id_column,
         day.alias("ReturnDate"),
         weekday_name(day).alias("DayOfWeek"),
         channel("status", rules).alias("channel"),
@@ -55,19 +57,20 @@ def returned_ballots(
     )
 
 
-def _daily_aggs() -> list[Column]:
+def _daily_aggs(weight: str | None = None) -> list[Column]:
+    n = counter(weight)
     ch = F.col("channel")
     p = F.col("party")
     return [
-        F.count(F.lit(1)).alias("TotalReturned"),
-        F.count_if(ch == "InPerson").alias("InPersonTotal"),
-        F.count_if((ch == "InPerson") & (p == "Dem")).alias("InPersonDem"),
-        F.count_if((ch == "InPerson") & (p == "Rep")).alias("InPersonRep"),
-        F.count_if((ch == "InPerson") & (p == "Unknown")).alias("InPersonUnknown"),
-        F.count_if(ch == "Mail").alias("MailTotal"),
-        F.count_if((ch == "Mail") & (p == "Dem")).alias("MailDem"),
-        F.count_if((ch == "Mail") & (p == "Rep")).alias("MailRep"),
-        F.count_if((ch == "Mail") & (p == "Unknown")).alias("MailUnknown"),
+        n(F.lit(True)).alias("TotalReturned"),
+        n(ch == "InPerson").alias("InPersonTotal"),
+        n((ch == "InPerson") & (p == "Dem")).alias("InPersonDem"),
+        n((ch == "InPerson") & (p == "Rep")).alias("InPersonRep"),
+        n((ch == "InPerson") & (p == "Unknown")).alias("InPersonUnknown"),
+        n(ch == "Mail").alias("MailTotal"),
+        n((ch == "Mail") & (p == "Dem")).alias("MailDem"),
+        n((ch == "Mail") & (p == "Rep")).alias("MailRep"),
+        n((ch == "Mail") & (p == "Unknown")).alias("MailUnknown"),
     ]
 
 
@@ -85,13 +88,13 @@ def with_running_totals(daily: DataFrame, keys: tuple[str, ...] = ()) -> DataFra
     return daily.withColumns({"Cum" + m: F.sum(m).over(w) for m in DAILY_MEASURES})
 
 
-def daily_returns(returned: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def daily_returns(returned: DataFrame, keys: tuple[str, ...] = (), weight: str | None = None) -> DataFrame:
     """One row per ReturnDate with returns: nine counts and their running totals.
 
     Days without returns get no row. Partial aggregation per task first, then
     a running-total window over the small per-day result.
     """
-    per_day = returned.groupBy(*keys, "ReturnDate").agg(*_daily_aggs())
+    per_day = returned.groupBy(*keys, "ReturnDate").agg(*_daily_aggs(weight))
     out = with_running_totals(per_day, keys).withColumn("DayOfWeek", weekday_name("ReturnDate"))
     return out.select(*keys, *DAILY_COLUMNS)
 

@@ -17,25 +17,33 @@ from ballotlens.schemas import SUMMARY_MEASURES
 PARTIES = ("Dem", "Rep", "Unknown")
 
 
-def _measure_aggs() -> list[Column]:
+def counter(weight: str | None):
+    """Counts rows that meet a condition; with ``weight`` each row stands for that many."""
+    if weight is None:
+        return F.count_if
+    return lambda condition: F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0))
+
+
+def _measure_aggs(weight: str | None = None) -> list[Column]:
+    n = counter(weight)
     voted = F.col("_returned")
     out = F.col("_outstanding")
     ch = F.col("_channel")
     p = F.col("party")
     return [
-        F.count("voter_file_id").alias("TotalMatchedVoters"),
-        F.count_if(voted & (p == "Dem")).alias("DemVotedCount"),
-        F.count_if(voted & (p == "Rep")).alias("RepVotedCount"),
-        F.count_if(voted & (p == "Unknown")).alias("UnknownVotedCount"),
-        F.count_if(ch == "InPerson").alias("InPersonCount"),
-        F.count_if(ch == "Mail").alias("MailCount"),
-        F.count_if((ch == "InPerson") & (p == "Dem")).alias("InPersonDem"),
-        F.count_if((ch == "InPerson") & (p == "Rep")).alias("InPersonRep"),
-        F.count_if((ch == "Mail") & (p == "Dem")).alias("MailDem"),
-        F.count_if((ch == "Mail") & (p == "Rep")).alias("MailRep"),
-        F.count_if(out & (p == "Dem")).alias("DemOutCount"),
-        F.count_if(out & (p == "Rep")).alias("RepOutCount"),
-        F.count_if(out & (p == "Unknown")).alias("UnknownOutCount"),
+        n(F.col("_matched")).alias("TotalMatchedVoters"),
+        n(voted & (p == "Dem")).alias("DemVotedCount"),
+        n(voted & (p == "Rep")).alias("RepVotedCount"),
+        n(voted & (p == "Unknown")).alias("UnknownVotedCount"),
+        n(ch == "InPerson").alias("InPersonCount"),
+        n(ch == "Mail").alias("MailCount"),
+        n((ch == "InPerson") & (p == "Dem")).alias("InPersonDem"),
+        n((ch == "InPerson") & (p == "Rep")).alias("InPersonRep"),
+        n((ch == "Mail") & (p == "Dem")).alias("MailDem"),
+        n((ch == "Mail") & (p == "Rep")).alias("MailRep"),
+        n(out & (p == "Dem")).alias("DemOutCount"),
+        n(out & (p == "Rep")).alias("RepOutCount"),
+        n(out & (p == "Unknown")).alias("UnknownOutCount"),
     ]
 
 
@@ -54,10 +62,12 @@ def precinct_summary(
     rules: Rules = DEFAULT_RULES,
     keys: tuple[str, ...] = ("CountyName", "PrecinctName"),
     row_count: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """The fifteen measures per reporting county and precinct (NULL is a group).
 
-    ``row_count`` names an extra column counting the group's rows.
+    ``row_count`` names an extra column counting the group's rows. With
+    ``weight``, the rows are ``ballot_counts`` and stand for that many ballots.
 
     Channel counts need no receipt, voted counts do, so channels need not add
     up to VotedCount; a ballot can be neither voted nor outstanding. One hash
@@ -66,17 +76,37 @@ def precinct_summary(
     """
     rows = geo.select(
         *keys,
-        "voter_file_id",
         "party",
+        *([weight] if weight else []),
+        (F.col("matched") if weight else F.col("voter_file_id").isNotNull()).alias("_matched"),
         channel("status", rules).alias("_channel"),
         is_returned("receipt_ts", "status", rules).alias("_returned"),
         is_outstanding("receipt_ts", "ongoing", rules).alias("_outstanding"),
     )
     extra = [F.count(F.lit(1)).alias(row_count)] if row_count else []
-    agg = rows.groupBy(*keys).agg(*_measure_aggs(), *extra)
+    agg = rows.groupBy(*keys).agg(*_measure_aggs(weight), *extra)
     return with_totals(agg).select(*keys, *SUMMARY_MEASURES, *([row_count] if row_count else []))
 
 
+def ballot_counts(attached: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Number of ``ballots`` per place, receipt day, status, party and voter-file match.
+
+    Everything the published reports need, without any voter: its size follows
+    geography and days. Statuses and flags that no report tells apart are merged.
+    """
+    return attached.groupBy(
+        "county",
+        "voter_precinct",
+        "locality",
+        "precinct",
+        "party",
+        F.col("voter_file_id").isNotNull().alias("matched"),
+        F.when(F.col("status").isin(*rules.returned_statuses), F.col("status")).alias("status"),
+        F.col("receipt_ts").cast("date").cast("timestamp_ntz").alias("receipt_ts"),
+        F.when(F.col("ongoing") == rules.ongoing_true, F.col("ongoing")).alias("ongoing"),
+    ).agg(F.count(F.lit(1)).alias("ballots"))
+
+
 def sort_geography(df: DataFrame) -> DataFrame:
     """Order by county then precinct (when present), NULLs first."""
     order = [F.col("CountyName").asc_nulls_first()]

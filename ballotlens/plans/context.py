@@ -4,8 +4,7 @@ ballots -> live records -> one winner per voter -> voter rows attached
         -> reporting geography -> precinct, county and statewide summaries
                                '-> returned ballots -> daily series
 
-Each stage is a lazy DataFrame built once; ``persist_attached`` pins the
-voter-level rows when several reports are taken from one read of the inputs.
+Each stage is a lazy DataFrame built once.
 """
 
 from __future__ import annotations
@@ -61,17 +60,6 @@ class ReportContext:
     def attached(self) -> DataFrame:
         return attach_voters(self.resolved, self.tables.voters, self.rules)
 
-    def persist_attached(self) -> DataFrame:
-        """Checkpoint the attached rows so every report reads one snapshot.
-
-        Written to the shared checkpoint folder (reliable storage), which also
-        cuts the lineage, so a lost executor does not re-read changed inputs.
-        """
-        self.__dict__["attached"] = self.attached.checkpoint(eager=True)
-        for name in ("geo", "precincts", "returned"):
-            self.__dict__.pop(name, None)
-        return self.attached
-
     @cached_property
     def geo(self) -> DataFrame:
         return with_geography(self.attached, self.tables.localities)

@@ -27,11 +27,12 @@ from ballotlens.plans import history
 from ballotlens.plans import snapshot as snapshot_ops
 from ballotlens.plans.context import FROM_CALENDAR, report_context
 from ballotlens.schemas import BALLOT_RECORDS, PRECINCT_COLUMNS
-from ballotlens.session import bounded_broadcast, output_root, scratch_path
+from ballotlens.session import bounded_broadcast, ensure_checkpoint_dir, output_root, scratch_path, today
 from ballotlens.sources import loaders, published
-from ballotlens.sources.tables import read_tables, table_path
+from ballotlens.sources.tables import named_elections, read_tables, table_path
 from ballotlens.streaming import ingest as ingest_stream
 from ballotlens.streaming import monitor as monitor_stream
+from ballotlens.streaming.live import LiveRefresh
 from ballotlens.streaming.reports import IncrementalReports
 
 
@@ -157,10 +158,13 @@ COUNTY_SEARCH_TEXT = "city"
 PRECINCT_SEARCH_TEXT = "creek"
 
 
-def _county(ctx, county):
-    if county is BUSIEST_COUNTY:
-        return dashboard_ops.busiest_county(ctx.counties())
-    return county
+def _precincts_and_county(ctx, county):
+    """The precinct table and the county to show; finding the busiest one reads the stored table, not the ballots."""
+    if county is not BUSIEST_COUNTY:
+        return ctx.precincts, county
+    ensure_checkpoint_dir(ctx.tables.ballots.sparkSession)
+    precincts = ctx.precincts.checkpoint(eager=True)
+    return precincts, dashboard_ops.busiest_county(summaries.county_summary(precincts))
 
 
 def party_progress(
@@ -176,7 +180,8 @@ def select_county(
 ) -> DataFrame:
     """Precinct rows of one county (default: the busiest county)."""
     ctx = _context(spark, tables_dir, election)
-    return summaries.sort_geography(dashboard_ops.select_county(ctx.precincts, _county(ctx, county)))
+    precincts, name = _precincts_and_county(ctx, county)
+    return summaries.sort_geography(dashboard_ops.select_county(precincts, name))
 
 
 def search_counties(
@@ -196,8 +201,8 @@ def search_precincts(
 ) -> DataFrame:
     """One county's precinct rows whose name contains the text, ignoring case."""
     ctx = _context(spark, tables_dir, election)
-    rows = dashboard_ops.search_precincts(ctx.precincts, _county(ctx, county), text)
-    return summaries.sort_geography(rows)
+    precincts, name = _precincts_and_county(ctx, county)
+    return summaries.sort_geography(dashboard_ops.search_precincts(precincts, name, text))
 
 
 def with_total_row(
@@ -205,8 +210,8 @@ def with_total_row(
 ) -> DataFrame:
     """A county's precinct table with its pinned total row on top."""
     ctx = _context(spark, tables_dir, election)
-    name = _county(ctx, county)
-    return dashboard_ops.with_total_row(dashboard_ops.select_county(ctx.precincts, name), name)
+    precincts, name = _precincts_and_county(ctx, county)
+    return dashboard_ops.with_total_row(dashboard_ops.select_county(precincts, name), name)
 
 
 # ---------------------------------------------------------------- profiles
@@ -361,7 +366,7 @@ def precinct_summary_all_elections(spark: SparkSession, tables_dir: str, out_pat
     path = out_path or f"{output_root(spark, tables_dir)}/precinct_archive"
     table = history.precinct_summary_all_elections(read_tables(spark, tables_dir))
     table.write.mode("overwrite").partitionBy("election").parquet(path)
-    stored = spark.read.schema(table.schema).parquet(path)
+    stored = named_elections(spark.read.schema(table.schema).parquet(path))
     return stored.select("election", *PRECINCT_COLUMNS)
 
 
@@ -453,7 +458,7 @@ def forecast_final_returns(spark: SparkSession, tables_dir: str, as_of=None) ->
     The completion curve comes from prior elections in the ballot list that
     have a calendar entry, counted in days from their election day.
     """
-    cutoff = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else (as_of or dt.date.today())
+    cutoff = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else (as_of or today(spark))
     ctx = _context(spark, tables_dir, None, cutoff)
     rows = daily_ops.returned_ballots(ctx.geo, cutoff, ctx.floor, ctx.rules, keep=("CountyName",))
     county_daily = daily_ops.daily_returns_by_county(rows)
@@ -519,13 +524,33 @@ def resume_snapshot_publish(
     ``as_of`` defaults to today and ``run_ts`` to its midnight, so starting
     again on the same day resumes the same run.
     """
-    as_of = as_of or dt.date.today()
+    as_of = as_of or today(spark)
     run_ts = run_ts or dt.datetime.combine(as_of, dt.time())
     out = out_dir or f"{output_root(spark, tables_dir)}/published_runs"
     folder = snapshot_ops.publish_snapshot_run(read_tables(spark, tables_dir), out, as_of, run_ts, source=tables_dir)
     return snapshot_ops.published_row_counts(spark, folder)
 
 
+def refresh_changes(
+    spark: SparkSession, tables_dir: str, cutoff=None, election: str | None = None, out_dir: str | None = None,
+    as_of=None, run_ts=None,
+) -> DataFrame:
+    """Publish a refresh without and one with the latest loads; every published figure that changed.
+
+    The first one reads records loaded before ``cutoff`` (default: the start of election day).
+    """
+    as_of = as_of or today(spark)
+    return snapshot_ops.publish_and_compare(
+        read_tables(spark, tables_dir),
+        out_dir or scratch_path(spark, "ballotlens-refreshes"),
+        as_of,
+        run_ts or dt.datetime.combine(as_of, dt.time()),
+        cutoff,
+        election,
+        source=tables_dir,
+    )
+
+
 def publish_json_dataset(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Publish the precinct summary as one JSON array file and read it back."""
     path = out_path or f"{output_root(spark, tables_dir)}/precincts_json"
@@ -588,7 +613,7 @@ def stream_late_records(
 
 def _incremental(spark, tables_dir, state_dir, as_of, report):
     tables = read_tables(spark, tables_dir)
-    cutoff = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else (as_of or dt.date.today())
+    cutoff = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else (as_of or today(spark))
     root = _stream_dir(spark, tables_dir, "reports", state_dir)
     reports = IncrementalReports(
         spark, f"{root}/state", tables.voters, tables.localities, tables.calendar, cutoff, reports=(report,)
@@ -609,6 +634,32 @@ def stream_daily_returns(spark: SparkSession, tables_dir: str, state_dir: str |
     return _incremental(spark, tables_dir, state_dir, as_of, "daily").daily_returns()
 
 
+def live_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    as_of=None,
+    run_ts=None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Store arriving ballot records and republish the dashboard's datasets; totals of the published set.
+
+    Pass the same ``state_dir`` to go on after a stop; by default each call starts afresh.
+    """
+    root = _stream_dir(spark, tables_dir, "live", state_dir)
+    as_of = as_of or today(spark)
+    live = LiveRefresh(
+        read_tables(spark, tables_dir),
+        root,
+        f"{root}/published",
+        as_of,
+        run_ts or dt.datetime.combine(as_of, dt.time()),
+        source=tables_dir,
+    )
+    folder = live.run(spark, _stream_source(spark, tables_dir), max_files_per_trigger)
+    return snapshot_ops.published_totals(spark, folder)
+
+
 # ---------------------------------------------------------------- pace and chase
 
 

@@ -46,6 +46,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def today(spark: SparkSession) -> dt.date:
+    """The current date as Spark's date functions see it, in the session's time zone."""
+    return spark.range(1).select(F.current_date()).first()[0]
+
+
 def ntz_literal(moment: dt.datetime | str | None) -> Column:
     """A time without zone. Passed as text: Spark shifts Python datetimes by the session's time zone."""
     text = moment.isoformat(sep=" ") if isinstance(moment, dt.datetime) else moment

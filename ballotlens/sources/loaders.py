@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ballotlens.functions import score_or_null
 from ballotlens.operators.quality import duplicate_locality_keys
 from ballotlens.schemas import BALLOT_RECORDS, LOCALITY_MAP, VOTER_FILE
+from ballotlens.sources.tables import stored_ballots
 
 MISSING_ELECTION = "missing election"
 
@@ -51,8 +52,7 @@ def load_ballot_records(spark: SparkSession, source: str, table_path: str, quara
     kept, quarantined = split_ballots(raw)
     kept.write.mode("overwrite").partitionBy("election").parquet(table_path)
     quarantined.write.mode("overwrite").parquet(quarantine_path)
-    table = spark.read.schema(BALLOT_RECORDS).parquet(table_path).select(*BALLOT_RECORDS.fieldNames())
-    return LoadResult(table, quarantine=spark.read.parquet(quarantine_path))
+    return LoadResult(stored_ballots(spark, table_path), quarantine=spark.read.parquet(quarantine_path))
 
 
 def voter_key_report(voters: DataFrame) -> DataFrame:

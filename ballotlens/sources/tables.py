@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ballotlens.schemas import TABLE_SCHEMAS
+from ballotlens.schemas import BALLOT_RECORDS, TABLE_SCHEMAS
 
 
 def table_path(base: str, name: str) -> str:
@@ -25,6 +27,31 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base, name)).select(*schema.fieldNames())
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType, form: str = "parquet") -> DataFrame:
+    """Read a stored table, or an empty one with ``schema`` if nothing is there yet."""
+    try:
+        return spark.read.schema(schema).format(form).load(path).select(*schema.fieldNames())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def named_elections(table: DataFrame) -> DataFrame:
+    """A table partitioned by election, as it was stored.
+
+    Partition folders cannot tell an empty name from a missing one; such tables
+    hold no records without an election, so a missing name was an empty one.
+    Filters on the election still pick folders.
+    """
+    return table.withColumn("election", F.coalesce("election", F.lit("")))
+
+
+def stored_ballots(spark: SparkSession, path: str) -> DataFrame:
+    """The election-partitioned ballot table that the loaders and the ingestion write."""
+    return named_elections(read_or_empty(spark, path, BALLOT_RECORDS))
+
+
 @dataclass
 class Tables:
     """The four inputs of the reports."""

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ballotlens.schemas import BALLOT_RECORDS
 from ballotlens.session import ntz_literal
 from ballotlens.sources.loaders import split_ballots
-from ballotlens.streaming.source import ballot_stream, null_safe_keys, read_or_empty, run_available
+from ballotlens.sources.tables import stored_ballots
+from ballotlens.streaming.source import ballot_stream, null_safe_keys, run_available
 
 COLUMNS = BALLOT_RECORDS.fieldNames()
 
@@ -29,8 +30,7 @@ def new_rows(spark: SparkSession, kept: DataFrame, table_path: str) -> DataFrame
     ).first()
     if not bounds["elections"]:
         return kept.limit(0)
-    stored = read_or_empty(spark, table_path, BALLOT_RECORDS).select(*COLUMNS)
-    nearby = stored.filter(
+    nearby = stored_ballots(spark, table_path).filter(
         F.col("election").isin(*bounds["elections"])
         & F.col("loaded_at").between(ntz_literal(bounds["lo"]), ntz_literal(bounds["hi"]))
     )
@@ -65,4 +65,4 @@ def stream_ingest_ballots(
         lambda df, bid: ingest_batch(spark, df, bid, table_path, quarantine_path)
     )
     run_available(writer, checkpoint)
-    return read_or_empty(spark, table_path, BALLOT_RECORDS).select(*COLUMNS)
+    return stored_ballots(spark, table_path)
