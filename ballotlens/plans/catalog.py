@@ -5,7 +5,21 @@ Used by the command line (``python -m ballotlens``) and by the tests.
 
 from __future__ import annotations
 
-from ballotlens.operators import daily, dashboard, election, pace, quality, resolve, summaries, turnout
+from ballotlens.operators import (
+    daily,
+    dashboard,
+    disclosure,
+    election,
+    pace,
+    participation,
+    quality,
+    reconcile,
+    resolve,
+    summaries,
+    turnout,
+    voters,
+    winners,
+)
 from ballotlens.plans import history, jobs, snapshot
 from ballotlens.sources import loaders
 from ballotlens.streaming import monitor
@@ -84,6 +98,14 @@ JOBS = {
     "county_return_pace": jobs.county_return_pace,
     "ballot_status_funnel": jobs.ballot_status_funnel,
     "county_status_funnel": jobs.county_status_funnel,
+    "live_refresh": jobs.live_refresh,
+    "refresh_changes": jobs.refresh_changes,
+    "winner_history": jobs.winner_history,
+    "current_voter_file": jobs.current_voter_file,
+    "publish_safe_precincts": jobs.publish_safe_precincts,
+    "reconcile_precincts": jobs.reconcile_precincts,
+    "turnout_by_vote_history": jobs.turnout_by_vote_history,
+    "turnout_propensity": jobs.turnout_propensity,
 }
 
 # DuckDB SQL over views named like the input tables, stating what a report
@@ -156,4 +178,10 @@ REFERENCE_SQL = {
     "county_return_pace": pace.COUNTY_RETURN_PACE_SQL,
     "ballot_status_funnel": history.BALLOT_STATUS_FUNNEL_SQL,
     "county_status_funnel": history.COUNTY_STATUS_FUNNEL_SQL,
+    "live_refresh": snapshot.PUBLISHED_TOTALS_SQL,
+    "winner_history": winners.WINNER_HISTORY_SQL,
+    "current_voter_file": voters.CURRENT_VOTER_FILE_SQL,
+    "publish_safe_precincts": disclosure.SAFE_PRECINCTS_SQL,
+    "reconcile_precincts": reconcile.RECONCILE_PRECINCTS_SQL,
+    "turnout_by_vote_history": participation.TURNOUT_BY_VOTE_HISTORY_SQL,
 }

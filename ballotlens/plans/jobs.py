@@ -16,17 +16,22 @@ from pyspark.sql import functions as F
 from ballotlens.operators import approx as approx_ops
 from ballotlens.operators import daily as daily_ops
 from ballotlens.operators import dashboard as dashboard_ops
+from ballotlens.operators import disclosure
 from ballotlens.operators import election as election_ops
 from ballotlens.operators import modeling as modeling_ops
 from ballotlens.operators import pace as pace_ops
+from ballotlens.operators import participation
 from ballotlens.operators import quality as quality_ops
+from ballotlens.operators import reconcile
 from ballotlens.operators import resolve as resolve_ops
 from ballotlens.operators import summaries
 from ballotlens.operators import turnout as turnout_ops
+from ballotlens.operators import voters as voter_ops
+from ballotlens.operators import winners
 from ballotlens.plans import history
 from ballotlens.plans import snapshot as snapshot_ops
 from ballotlens.plans.context import FROM_CALENDAR, report_context
-from ballotlens.schemas import BALLOT_RECORDS, PRECINCT_COLUMNS
+from ballotlens.schemas import BALLOT_RECORDS, PRECINCT_COLUMNS, VOTER_FILE
 from ballotlens.session import bounded_broadcast, ensure_checkpoint_dir, output_root, scratch_path, today
 from ballotlens.sources import loaders, published
 from ballotlens.sources.tables import named_elections, read_tables, table_path
@@ -478,6 +483,29 @@ def forecast_final_returns(spark: SparkSession, tables_dir: str, as_of=None) ->
     return modeling_ops.forecast_final_returns(county_daily, prior_daily, ctx.election_day, cutoff, counties)
 
 
+def turnout_by_vote_history(spark: SparkSession, tables_dir: str, election: str | None = None) -> DataFrame:
+    """Listed voters and returned ballots per county, party and number of past elections taken part in."""
+    ctx = _context(spark, tables_dir, election)
+    return participation.turnout_by_vote_history(
+        ctx.tables.ballots, ctx.tables.voters, ctx.tables.calendar, ctx.election, ctx.rules
+    )
+
+
+def turnout_propensity(
+    spark: SparkSession, tables_dir: str, election: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Probability that each voter without a returned ballot returns one, learned from the last election.
+
+    The error on held-out voters is stored beside that of a constant guess, in ``propensity_error``.
+    """
+    ctx = _context(spark, tables_dir, election)
+    scores, error = participation.turnout_propensity(
+        ctx.tables.ballots, ctx.tables.voters, ctx.tables.calendar, ctx.election, ctx.rules
+    )
+    error.write.mode("overwrite").parquet(f"{out_dir or output_root(spark, tables_dir)}/propensity_error")
+    return scores
+
+
 # ---------------------------------------------------------------- loading and publishing
 
 
@@ -508,6 +536,46 @@ def load_locality_map(spark: SparkSession, tables_dir: str, out_dir: str | None
     return result.table
 
 
+def current_voter_file(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each voter's newest voter-file row, so that reports count every ballot once."""
+    path = f"{out_dir or output_root(spark, tables_dir)}/current_voter_file"
+    voter_ops.current_voter_file(read_tables(spark, tables_dir).voters).write.mode("overwrite").parquet(path)
+    return loaders.read_declared(spark, path, VOTER_FILE)
+
+
+def winner_history(
+    spark: SparkSession, tables_dir: str, election: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Store each voter's winning records with the periods in which they won."""
+    path = f"{out_dir or output_root(spark, tables_dir)}/winner_history"
+    winners.winner_history(_context(spark, tables_dir, election).live).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def reconcile_precincts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The voter file's precinct for every precinct spelling on ballots."""
+    tables = read_tables(spark, tables_dir)
+    return reconcile.reconcile_precincts(tables.ballots, tables.voters, tables.localities)
+
+
+def publish_safe_precincts(
+    spark: SparkSession,
+    tables_dir: str,
+    min_voters: int = disclosure.MIN_VOTERS,
+    election: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Publish precinct and county tables without rows that cover fewer than ``min_voters`` voters."""
+    ensure_checkpoint_dir(spark)
+    safe = disclosure.safe_precincts(_context(spark, tables_dir, election).precincts.checkpoint(), min_voters).checkpoint()
+    out = out_dir or scratch_path(spark, "ballotlens-safe")
+    order = [F.asc_nulls_first("CountyName"), F.asc_nulls_first("PrecinctName"), F.col("merged_rows")]
+    columns = disclosure.SAFE_PRECINCT_COLUMNS
+    published.write_json_array(safe.select(columns), f"{out}/precincts", order)
+    published.write_json_array(disclosure.safe_counties(safe), f"{out}/counties", [order[0], order[2]])
+    return published.read_json_records(spark, f"{out}/precincts", safe.select(columns).schema)
+
+
 def publish_snapshot(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None, run_ts=None
 ) -> DataFrame:

@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def read_or_empty(spark: SparkSession, path: str, schema: StructType, form: str = "parquet") -> DataFrame:
     """Read a stored table, or an empty one with ``schema`` if nothing is there yet."""
     try:
-        return spark.read.schema(schema).format(form).load(path).select(*schema.fieldNames())
+        return spark.read.schema(schema).format(form).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -49,7 +49,7 @@ def named_elections(table: DataFrame) -> DataFrame:
 
 def stored_ballots(spark: SparkSession, path: str) -> DataFrame:
     """The election-partitioned ballot table that the loaders and the ingestion write."""
-    return named_elections(read_or_empty(spark, path, BALLOT_RECORDS))
+    return named_elections(read_or_empty(spark, path, BALLOT_RECORDS).select(*BALLOT_RECORDS.fieldNames()))
 
 
 @dataclass

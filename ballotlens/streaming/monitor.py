@@ -8,11 +8,11 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from ballotlens.operators.approx import load_lag_hours
 from ballotlens.rules import DEFAULT_RULES, Rules
+from ballotlens.sources.tables import read_or_empty
 from ballotlens.streaming.source import (
     ballot_stream,
     commit_version,
     latest_version,
-    read_or_empty,
     run_available,
 )
 

@@ -51,12 +51,12 @@ from ballotlens.operators.skew import hot_keys
 from ballotlens.plans.history import all_live_ballots
 from ballotlens.rules import DEFAULT_RULES, Rules
 from ballotlens.schemas import DAILY_COLUMNS, DAILY_MEASURES, PRECINCT_COLUMNS, SUMMARY_MEASURES
+from ballotlens.sources.tables import read_or_empty
 from ballotlens.streaming.source import (
     ballot_stream,
     commit_version,
     latest_version,
     null_safe_keys,
-    read_or_empty,
     run_available,
 )
 
