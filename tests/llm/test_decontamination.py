@@ -3,6 +3,7 @@
 import random
 import re
 
+from ballotlens.llm import decontamination
 from ballotlens.llm.decontamination import drop_contaminated, find_benchmark_text
 
 
@@ -57,6 +58,16 @@ def test_the_end_of_an_item_is_no_hit(spark):
     assert sorted((r.doc_id, r.n_words, r.n_hit, r.contaminated) for r in found) == [(1, 1, 0, False), (2, 13, 13, True), (3, 20, 0, False), (4, 20, 0, False)]
 
 
+def test_letters_beyond_ascii_keep_their_case_and_match(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_ANCHORS", 1)
+    texts = ["so ΟΔΟΣ.ΑΒΓ end", "οδοσ αβγ", "ΟΔΟΣ ΑΒΓ", "İI K k", "i̇i k k"]
+    items = [(1, "ΟΔΟΣ.ΑΒΓ"), (2, "İi K"), (3, "K k")]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_benchmark_text(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_hit, r["items"], r.contaminated) for r in found) == [(i, *plain(t, items)) for i, t in enumerate(texts)]
+    assert next(r.n_hit for r in found if r.doc_id == 0) == 2
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")
