@@ -3,9 +3,11 @@
 Two documents are linked if their sets have a Jaccard similarity of at least 0.8.
 Equal sets are joined first and go on as one. Similar sets must share one of their
 rarest shingles, which gives blocks of candidates. Inside a block each set is a
-point: its shingles are hashed into GROUPS groups and counted. The sum over groups
-of the smaller count bounds the overlap of two sets, and, with a tree node's largest
-counts, of a set and all sets below the node. Pairs that pass are compared exactly.
+point: its shingles are hashed into groups and counted. The sum over groups of the
+smaller count bounds the overlap of two sets, and, with a tree node's largest counts,
+of a set and all sets below the node. Larger sets have more groups, about one or two
+for each of their shingles, so hardly any pair passes that is not similar. Those that do
+are compared exactly.
 
 Most links of a large group of near copies follow from others. So every set is first
 compared with one set of each of its blocks, and the tree looks only for pairs that
@@ -27,11 +29,15 @@ from ballotlens.llm.words import LOWER_BYTE_CODES, SpanHasher, mix, shingle_hash
 from ballotlens.session import bounded_broadcast, ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
-GROUPS = 64
+# The number of groups is a power of two in these limits; counts for fewer groups are sums of those for more.
+MIN_GROUPS, MAX_GROUPS = 256, 4096
 LEAF_SIZE = 32
 COUNTERS = 1 << 20
-# Group counts take two bytes; the largest value stands for any number from there on.
-MANY = 2**16 - 1
+# Group counts take one byte; the largest value stands for any number from there on.
+MANY = 2**8 - 1
+ANY_NUMBER = 2**30
+# Numbers held by one tree. Very large blocks use fewer groups.
+TREE_CELLS = 1 << 26
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -44,6 +50,12 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             yield block.first + row, np.unique(hashes[places[row] : places[row + 1]])
 
 
+def _group_counts(shingles: np.ndarray) -> bytes:
+    groups = min(max(1 << len(shingles).bit_length(), MIN_GROUPS), MAX_GROUPS)
+    counts = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % groups, minlength=groups)
+    return np.minimum(counts, MANY).astype(np.uint8).tobytes()
+
+
 def _digest(shingles: np.ndarray) -> int:
     """A hash of the whole set."""
     return int(mix(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64).astype(np.int64))
@@ -89,7 +101,7 @@ def _signatures(texts: DataFrame, common: np.ndarray) -> DataFrame:
                 n = len(shingles)
                 order = np.lexsort((shingles, shared.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]))
                 keys.append(_digest(shingles))
-                counts.append(np.minimum(np.bincount((shingles >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS), MANY).astype("<u2").tobytes())
+                counts.append(_group_counts(shingles))
                 sizes.append(n)
                 rare.append(shingles[order[: n - (4 * n + 4) // 5 + 1 if n else 0]].astype(np.int64))
             places = np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)
@@ -121,8 +133,16 @@ def _full_sets(texts: DataFrame) -> DataFrame:
 
 
 def _points(counts: list[bytes]) -> np.ndarray:
-    points = np.frombuffer(b"".join(counts), dtype="<u2").reshape(-1, GROUPS).astype(np.int64)
-    return np.where(points == MANY, 2**40, points)
+    """Group counts as rows, all for the number of groups that the smallest set has, or fewer."""
+    groups = min(map(len, counts), default=MIN_GROUPS)
+    while groups > MIN_GROUPS and groups * len(counts) > TREE_CELLS:
+        groups //= 2
+    points = np.empty((len(counts), groups), dtype=np.int32)
+    for k, row in enumerate(counts):
+        row = np.frombuffer(row, dtype=np.uint8)
+        held = np.where(row == MANY, ANY_NUMBER, row.astype(np.int64)).reshape(-1, groups).sum(axis=0)
+        points[k] = np.minimum(held, ANY_NUMBER)
+    return points
 
 
 class CountTree:
@@ -149,13 +169,13 @@ class CountTree:
             most, least_size, first, owner, members, below = open_nodes.pop()
             if first >= k or owner == self.owners[k]:
                 continue
-            if 9 * np.minimum(most, self.counts[k]).sum() < 4 * (least_size + self.sizes[k]):
+            if 9 * np.minimum(most, self.counts[k]).sum(dtype=np.int64) < 4 * (least_size + self.sizes[k]):
                 continue
             if below:
                 open_nodes += below
                 continue
             members = members[(members < k) & (self.owners[members] != self.owners[k])]
-            overlap = np.minimum(self.counts[members], self.counts[k]).sum(axis=1)
+            overlap = np.minimum(self.counts[members], self.counts[k]).sum(axis=1, dtype=np.int64)
             found.append(members[9 * overlap >= 4 * (self.sizes[members] + self.sizes[k])])
         return np.concatenate(found) if found else np.zeros(0, dtype=np.int64)
 
@@ -197,7 +217,8 @@ def _within_bound(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                overlap = np.minimum(*(_points(batch.column(k).to_pylist()) for k in (3, 4))).sum(axis=1)
+                both = zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True)
+                overlap = np.array([np.minimum(*_points([a, b])).sum(dtype=np.int64) for a, b in both])
                 yield batch.filter(pa.array(9 * overlap >= 4 * batch.column(2).to_numpy())).select(["a", "b"])
 
     side = lambda name: sets.select(F.col("set_key").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("counts").alias(f"of_{name}"))
