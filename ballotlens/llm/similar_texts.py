@@ -10,13 +10,15 @@ for each of their shingles, so hardly any pair passes that is not similar. Those
 are compared exactly.
 
 Most links of a large group of near copies follow from others. So every set is first
-compared with one set of each of its blocks, and the tree looks only for pairs that
-are not connected yet. No link between different components is missed.
+compared with one set of each of its blocks, and then with the sets of one block, where
+a link is only looked for between sets that are not connected yet. What is left of all
+blocks after that is searched for pairs of different components, so no link between
+them is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,8 @@ COUNTERS = 1 << 20
 # Group counts take one byte; the largest value stands for any number from there on.
 MANY = 2**8 - 1
 ANY_NUMBER = 2**30
+# Sets that are linked among each other in one task; larger blocks are cut.
+LINKED_SETS = 4096
 # Numbers held by one tree. Very large blocks use fewer groups.
 TREE_CELLS = 1 << 26
 
@@ -180,8 +184,28 @@ class CountTree:
         return np.concatenate(found) if found else np.zeros(0, dtype=np.int64)
 
 
-def _unconnected_pairs(blocks: DataFrame) -> DataFrame:
-    """Pairs of sets in one block and different components that pass the overlap bound."""
+def _joining(tree: CountTree, is_link: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:
+    """Points of the tree that connect owners through links, one link for each connection."""
+    above = {owner: owner for owner in tree.owners.tolist()}
+
+    def top(k: int) -> int:
+        owner = int(tree.owners[k])
+        while above[owner] != owner:
+            above[owner] = owner = above[above[owner]]
+        return owner
+
+    for k in range(len(tree.owners)):
+        for i in tree.partners(k).tolist():
+            if top(i) != top(k) and is_link(i, k):
+                above[top(i)] = top(k)
+                yield i, k
+
+
+def _unconnected_pairs(blocks: DataFrame, all_pairs: bool = True) -> DataFrame:
+    """Pairs of sets in one block and different components that pass the overlap bound.
+
+    Without ``all_pairs``, only as many as connect all that such pairs would connect.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, []
@@ -190,7 +214,11 @@ def _unconnected_pairs(blocks: DataFrame) -> DataFrame:
         def close() -> pa.RecordBatch:
             keys, owners, sizes, counts = zip(*held, strict=True)
             tree = CountTree(_points(counts), np.array(sizes), np.array(owners))
-            pairs = {(max(keys[i], keys[k]), min(keys[i], keys[k])) for k in range(len(keys)) for i in tree.partners(k).tolist()}
+            if all_pairs:
+                places = ((i, k) for k in range(len(keys)) for i in tree.partners(k).tolist())
+            else:
+                places = _joining(tree, lambda i, k: True)
+            pairs = {(max(keys[i], keys[k]), min(keys[i], keys[k])) for i, k in places}
             new = list(pairs - seen)
             if len(seen) > 200_000:
                 seen.clear()
@@ -211,6 +239,54 @@ def _unconnected_pairs(blocks: DataFrame) -> DataFrame:
     return ordered.mapInArrow(search, "a bigint, b bigint").distinct()
 
 
+def _mixed_blocks(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(key, set_key, component, n) of blocks with several components, and the components (node, component)."""
+    connected = connected_components(links)
+    placed = members.join(connected, F.col("set_key") == F.col("node"), "left").select(
+        "key", "set_key", F.coalesce("component", "set_key").alias("component")
+    )
+    block = Window.partitionBy("key")
+    mixed = placed.select("*", F.min("component").over(block).alias("low"), F.max("component").over(block).alias("high"), F.count("*").over(block).alias("n"))
+    return mixed.where("low < high").drop("low", "high").checkpoint(), connected
+
+
+def _links_in_one_block(mixed: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect sets of one block. Each set takes part in its largest block, so it moves once."""
+    largest = mixed.groupBy("set_key", "component").agg(F.max(F.struct("n", "key")).alias("block"))
+    part = F.pmod(F.xxhash64("set_key"), F.ceil(F.col("block.n") / LINKED_SETS))
+    chosen = largest.select("set_key", "component", F.xxhash64("block.key", part).alias("key")).checkpoint()
+    # Only sets that may have a link there are read again.
+    pairs = _unconnected_pairs(chosen.join(sets, "set_key"), all_pairs=False).checkpoint()
+    chosen = chosen.join(pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct(), "set_key")
+    wanted = bounded_broadcast(sets.select("set_key", F.col("first_id").alias("id")).join(chosen, "set_key").select("set_key", "id"))
+    full = _full_sets(texts.join(wanted, "id").select("set_key", "text")).dropDuplicates(["set_key"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, []
+
+        def close() -> pa.RecordBatch:
+            keys, owners, shingles = zip(*held, strict=True)
+            sizes = np.array([len(s) for s in shingles])
+            tree = CountTree(_points([_group_counts(s) for s in shingles]), sizes, np.array(owners))
+            enough = lambda i, k: 9 * len(np.intersect1d(shingles[i], shingles[k], True)) >= 4 * (sizes[i] + sizes[k])
+            found = [(keys[k], keys[i]) for i, k in _joining(tree, enough)]
+            return pa.RecordBatch.from_arrays([pa.array([f[j] for f in found], pa.int64()) for j in (0, 1)], names=["a", "b"])
+
+        for batch in batches:
+            rows = zip(*(batch.column(k).to_pylist() for k in range(3)), batch.column(3), strict=True)
+            for key, set_key, component, shingles in rows:
+                if key != current and held:
+                    yield close()
+                    held = []
+                current = key
+                held.append((set_key, component, shingles.values.to_numpy().view(np.uint64)))
+        if held:
+            yield close()
+
+    rows = full.join(bounded_broadcast(chosen), "set_key").select("key", "set_key", "component", "shingles")
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a bigint, b bigint").checkpoint()
+
+
 def _within_bound(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose group counts allow the similarity."""
 
@@ -273,14 +349,10 @@ def _group_rows(texts: DataFrame) -> DataFrame:
 
     tested = members.select(F.col("set_key").alias("a"), F.col("centre").alias("b")).where("a <> b").distinct()
     links = _similar(_within_bound(tested, sets), sets, texts)
-    connected = connected_components(links)
-    placed = members.join(connected, F.col("set_key") == F.col("node"), "left").select(
-        "key", "set_key", F.coalesce("component", "set_key").alias("component")
-    )
-    block = Window.partitionBy("key")
-    mixed = placed.withColumn("low", F.min("component").over(block)).withColumn("high", F.max("component").over(block))
-    pairs = _unconnected_pairs(mixed.where("low < high").join(sets, "set_key"))
-    more = _similar(pairs, sets, texts)
+    mixed, _ = _mixed_blocks(members, links)
+    links = links.union(_links_in_one_block(mixed, sets, texts))
+    mixed, connected = _mixed_blocks(members, links)
+    more = _similar(_unconnected_pairs(mixed.join(sets, "set_key")), sets, texts)
     if not more.isEmpty():
         connected = connected_components(links.union(more))
 
