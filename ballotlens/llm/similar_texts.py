@@ -18,6 +18,7 @@ them is missed.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -55,9 +56,10 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _group_counts(shingles: np.ndarray) -> bytes:
+    """The counts, compressed: most are 0 or 1, and they are shuffled with each set."""
     groups = min(max(1 << len(shingles).bit_length(), MIN_GROUPS), MAX_GROUPS)
     counts = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % groups, minlength=groups)
-    return np.minimum(counts, MANY).astype(np.uint8).tobytes()
+    return zlib.compress(np.minimum(counts, MANY).astype(np.uint8).tobytes(), 1)
 
 
 def _digest(shingles: np.ndarray) -> int:
@@ -138,6 +140,7 @@ def _full_sets(texts: DataFrame) -> DataFrame:
 
 def _points(counts: list[bytes]) -> np.ndarray:
     """Group counts as rows, all for the number of groups that the smallest set has, or fewer."""
+    counts = [zlib.decompress(row) for row in counts]
     groups = min(map(len, counts), default=MIN_GROUPS)
     while groups > MIN_GROUPS and groups * len(counts) > TREE_CELLS:
         groups //= 2
