@@ -321,12 +321,16 @@ def _blocks(sets: DataFrame) -> DataFrame:
     """(key, set_key, centre): sets that share a rare shingle and follow each other in size without a gap.
 
     Similar sets differ in size by a quarter at most, so a larger gap ends a block.
+    The rarest shingle that two similar sets share is among the first ninth of the smaller
+    set, so a set in which it comes later stays only if such a smaller one is there.
     """
     by_size = Window.partitionBy("shingle").orderBy("n_shingles", "set_key")
-    rows = sets.select(F.explode_outer("rare").alias("shingle"), "set_key", "n_shingles")
+    rows = sets.select(F.posexplode_outer("rare").alias("place", "shingle"), "set_key", "n_shingles")
+    rows = rows.select("shingle", "set_key", "n_shingles", (9 * F.col("place") <= F.col("n_shingles")).alias("early"))
     gap = 5 * F.lag("n_shingles", 1, 0).over(by_size) < 4 * F.col("n_shingles")
     rows = rows.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(by_size))
     run = Window.partitionBy("shingle", "run")
+    rows = rows.withColumn("least", F.min(F.when(F.col("early"), F.col("n_shingles"))).over(run)).where("n_shingles >= least")
     rows = rows.withColumn("centre", F.min("set_key").over(run)).withColumn("last", F.max("set_key").over(run))
     # Sets with a passage in common share many shingles. Blocks with the same members have the same key, and one is enough.
     digests = [F.bit_xor(F.xxhash64("set_key", F.lit(salt))).over(run) for salt in (0, 1)]
