@@ -1,9 +1,18 @@
 """Personal data found by pattern and by co-occurrence. All addresses and numbers are made up for the test."""
 
+import hashlib
 import random
 import re
+import time
 
-from ballotlens.llm.personal_data import find_base_spans, find_personal_data, passes_luhn, remove_personal_data
+from ballotlens.llm.personal_data import (
+    assigned_keys,
+    find_base_spans,
+    find_personal_data,
+    nearby_terms,
+    passes_luhn,
+    remove_personal_data,
+)
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -31,6 +40,31 @@ def test_patterns_match_a_plain_search():
     assert find_base_spans("a" * 200_000 + " x@y.z") == [("email", 200_001, 200_006)]
 
 
+def test_long_texts_take_linear_time():
+    began = time.monotonic()
+    assert find_base_spans("7" * 1_000_000) == []
+    text = "ask jo@mail.example now " * 50_000
+    spans = find_base_spans(text)
+    assert len(spans) == 50_000 and len(nearby_terms(text, spans)) >= 100_000
+    assert assigned_keys("a" * 500_000 + "=" + "ab-" * 200_000) == []
+    assert time.monotonic() - began < 30
+
+
+def test_keys_of_one_owner(spark):
+    """The keys are made up for the test."""
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    words = "amber birch cedar delta ember frost grove haven".split()
+    rows = [(i, f'{word} has token = "{key(i)}" here') for i, word in enumerate(words)]
+    rows += [(10 + i, f"{word} is at commit: {key(99)} today") for i, word in enumerate(words)]
+    rows += [(20, "see https://pages.example/a1b2c3d4e5f6a7b8c9d0"), (21, "mode = pre-averylongplainwordofletters"), (22, None)]
+    # Near copies with one key are one piece of evidence.
+    rows += [(30 + i, f'oak has token = "{key(50)}" here\n{i}') for i in range(40)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    texts = dict(rows)
+    secrets = {r.doc_id: texts[r.doc_id][s["from"] : s["to"]] for r in found for s in r.spans if s["kind"] == "secret"}
+    assert secrets == {**{i: key(i) for i in range(8)}, **{30 + i: key(50) for i in range(40)}}
+
+
 def test_words_that_give_an_entity_away(spark):
     rng = random.Random(4)
     filler = lambda n: " ".join("".join(rng.choices("aeioubcd", k=4)) for _ in range(n))
