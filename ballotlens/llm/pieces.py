@@ -8,7 +8,7 @@ and byte fallback. Token ids are those of the model file.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,7 +26,7 @@ BATCH_BYTES = 1 << 20
 LINE_WORDS = 200
 
 # Piece kinds and model kinds of the model format.
-NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, PAIR_MERGES = 1, 2
 
 
@@ -71,7 +71,9 @@ def build_tokenizer(model: bytes) -> Tokenizer:
     if trainer.get(3, [UNIGRAM])[0] == PAIR_MERGES:
         tokenizer = Tokenizer(_merge_model(pieces, unknown, fallback))
     elif trainer.get(3, [UNIGRAM])[0] == UNIGRAM:
-        scores = [(piece, score) for piece, score, _ in pieces]
+        # Text never matches these pieces: normalised text has no plain space, which starts their names here.
+        hidden = (UNKNOWN, CONTROL, UNUSED)
+        scores = [(f" {piece}" if kind in hidden else piece, score) for piece, score, kind in pieces]
         tokenizer = Tokenizer(models.Unigram(scores, unk_id=unknown, byte_fallback=fallback))
     else:
         raise ValueError("only unigram and pair-merge models are supported")
@@ -86,15 +88,26 @@ def build_tokenizer(model: bytes) -> Tokenizer:
     steps.append(normalizers.Replace(" ", SPACE))
     tokenizer.normalizer = normalizers.Sequence(steps)
     # Words can be encoded one by one, and remembered, unless a piece reaches over a word's end.
-    if not any(SPACE in piece.lstrip(SPACE) for piece, _, _ in pieces):
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{SPACE}+[^{SPACE}]*|^[^{SPACE}]+"), "isolated")
-    restore = [decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse()]
+    splits = []
+    if _words_stand_alone(piece for piece, _, _ in pieces):
+        splits.append(pre_tokenizers.Split(Regex(f"{SPACE}+[^{SPACE}]*|^[^{SPACE}]+"), "isolated"))
+    if fallback and isinstance(tokenizer.model, models.Unigram):
+        # Text that looks like the name of a byte piece is cut, so that it is not taken for the byte.
+        splits.append(pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous"))
+    if splits:
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(splits)
+    restore = [decoders.Replace(f" {piece}", "") for piece, _, kind in pieces if kind == CONTROL]
+    restore += [decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse()]
     if rules.get(3, [1])[0]:
         restore.append(decoders.Strip(" ", 1, 0))
     tokenizer.decoder = decoders.Sequence(restore)
     return tokenizer
 
 
+def _words_stand_alone(pieces: Iterable[str]) -> bool:
+    return not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
+
+
 def _merge_model(pieces: list[tuple[str, float, int]], unknown: int, fallback: bool) -> models.BPE:
     """Every way to join two pieces to a third, best score of the third first."""
     ids = {piece: i for i, (piece, _, _) in enumerate(pieces)}
@@ -123,10 +136,10 @@ class BulkEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "true"  # batches run on the library's own threads
         self.tokenizer = build_tokenizer(model)
         rules = read_fields(read_fields(model).get(3, [b""])[0])
-        self.by_word = self.tokenizer.pre_tokenizer is not None and not rules.get(2, [b""])[0]
+        names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.by_word = _words_stand_alone(names) and not rules.get(2, [b""])[0]
         self.by_word &= rules.get(3, [1])[0] == 1 and rules.get(4, [1])[0] == 0
         self.cache_size = cache_size
-        names = (self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size()))
         self.starts_word = np.array([name.startswith(SPACE) for name in names])
         self._forget()
 
