@@ -18,6 +18,7 @@ them is missed.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -32,6 +33,8 @@ from ballotlens.llm.words import LOWER_BYTE_CODES, SpanHasher, mix, shingle_hash
 from ballotlens.session import bounded_broadcast, ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
+# Sums of powers tell short words apart, but not all regular patterns of a thousand letters.
+LONG_WORD = 255
 # The number of groups is a power of two in these limits; counts for fewer groups are sums of those for more.
 MIN_GROUPS, MAX_GROUPS = 256, 4096
 LEAF_SIZE = 32
@@ -50,6 +53,9 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     for block in text_blocks(column):
         starts, ends, first = block.words()
         words = SpanHasher(block.data, LOWER_BYTE_CODES)(starts, ends)
+        for k in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+            text = block.data[starts[k] : ends[k]].tobytes().lower()
+            words[k] = int.from_bytes(hashlib.blake2b(text, digest_size=8).digest())
         hashes, places = shingle_hashes(words, first, SHINGLE_WORDS)
         for row in range(block.last - block.first):
             yield block.first + row, np.unique(hashes[places[row] : places[row + 1]])

@@ -103,10 +103,12 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
     none, gives one hash of its whole sequence.
     """
     counts = np.diff(first)
+    # Factors without a pattern: with evenly spaced ones, runs of a few repeated words have equal sums.
+    factors = np.random.default_rng(size).integers(1, 2**63, size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     sums = np.zeros(len(words) + size, dtype=np.uint64)
     padded = np.concatenate([words, np.zeros(size, dtype=np.uint64)])
     for j in range(size):
-        sums[: len(words)] += padded[j : j + len(words)] * np.uint64((0xA24BAED4963EE407 * (2 * j + 1)) % 2**64)
+        sums[: len(words)] += padded[j : j + len(words)] * factors[j]
     amounts = np.where(counts >= size, counts - size + 1, 0)
     short = np.flatnonzero((counts > 0) & (counts < size))
     amounts[short] = 1

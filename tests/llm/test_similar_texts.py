@@ -4,9 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from ballotlens.llm.components import connected_components
-from ballotlens.llm.similar_texts import CountTree, group_similar, keep_one_of_each
+from ballotlens.llm.similar_texts import CountTree, group_similar, keep_one_of_each, shingle_sets
 
 
 def shingles(text):
@@ -56,6 +57,20 @@ def test_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, _, c in plain(rows)})
 
 
+def test_repeated_and_patterned_words_stay_apart():
+    rng = random.Random(3)
+    rows = [" ".join(rng.choices("abcd"[:kinds], k=n)) for kinds in (2, 3, 4) for n in (5, 20, 60, 300) for _ in range(10)]
+    swap = str.maketrans("ab", "ba")
+    pattern = "a"
+    while len(pattern) < 2048:
+        pattern += pattern.translate(swap)
+    rows.append(f"{pattern} c d e f {pattern.translate(swap)} c d e f")
+    found = [len(s) for _, s in shingle_sets(pa.array(rows))]
+    assert found == [len(shingles(text)) for text in rows]
+    first, second = shingle_sets(pa.array(["a b b b a", "b a b a b"]))
+    assert first[1].tolist() != second[1].tolist()
+
+
 def test_only_near_copies_are_lost(spark):
     text = lambda name, n=40: " ".join(f"{name}{i}" for i in range(n))
     rows = [
