@@ -6,7 +6,7 @@ before the shuffle, so hot values such as the biggest locality stay cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotlens.functions import channel, is_void, score_or_null, status_rank
@@ -110,9 +110,12 @@ def status_value_profile(ballots: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 def duplicate_voter_keys(voters: DataFrame) -> DataFrame:
     """Voter ids listed more than once, with distinct file ids and whether all rows agree.
 
-    Rows agree when they hash to one distinct row; NaN scores are made equal
+    Rows agree when they are one distinct row; NaN scores are made equal
     to each other first (``count_distinct`` of a struct compares NULLs equal).
+    Most voters have one row, so those leave before distinct rows are held in memory.
     """
+    listed = F.count(F.lit(1)).over(Window.partitionBy("voter_id"))
+    repeated = voters.withColumn("_listed", listed).filter(F.col("_listed") >= 2)
     row = F.struct(
         "voter_file_id",
         "county",
@@ -124,13 +127,12 @@ def duplicate_voter_keys(voters: DataFrame) -> DataFrame:
         "updated_at",
     )
     return (
-        voters.groupBy("voter_id")
+        repeated.groupBy("voter_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("voter_file_id").alias("file_ids"),
             F.count_distinct(row).alias("_variants"),
         )
-        .filter(F.col("rows") >= 2)
         .select("voter_id", "rows", "file_ids", (F.col("_variants") == 1).alias("identical"))
     )
 

@@ -1,11 +1,13 @@
 """Classification rules on made-up rows, dashboard filters, and plan shape."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
 from ballotlens.functions import channel, is_outstanding, is_returned, party, return_date, status_rank
 from ballotlens.operators import dashboard
+from ballotlens.operators.quality import duplicate_voter_keys
 from ballotlens.plans.context import report_context
 from ballotlens.sources.tables import read_tables
 
@@ -91,3 +93,14 @@ def test_flagship_plan_limits_before_shuffle_and_broadcasts_crosswalk(spark, sma
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     scan = ctx.live._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [IsNotNull(election), EqualTo(election," in scan
+
+
+def test_voters_listed_once_leave_before_distinct_rows_are_counted(spark):
+    day = dt.datetime(2026, 4, 1)
+    row = lambda voter, file_id, score: (voter, file_id, "A", None, "D", score, day)
+    rows = [row(1, 10, 0.5), row(2, 20, math.nan), row(2, 20, math.nan), row(3, 30, None), row(3, 31, None), row(4, None, 1.0), row(4, None, 2.0)]
+    names = "voter_id long, voter_file_id long, county string, precinct string, party_code string, support_score double, updated_at timestamp"
+    found = duplicate_voter_keys(spark.createDataFrame(rows, names))
+    assert sorted(map(tuple, found.collect())) == [(2, 2, 1, True), (3, 2, 2, False), (4, 2, 0, False)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("_listed") and "Window" in plan
