@@ -19,7 +19,6 @@ them is missed.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -39,7 +38,7 @@ LONG_WORD = 255
 MIN_GROUPS, MAX_GROUPS = 256, 4096
 LEAF_SIZE = 32
 COUNTERS = 1 << 20
-# Group counts take one byte; the largest value stands for any number from there on.
+# The largest group count; it stands for any number from there on.
 MANY = 2**8 - 1
 ANY_NUMBER = 2**30
 # Sets that are linked among each other in one task; larger blocks are cut.
@@ -62,10 +61,19 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _group_counts(shingles: np.ndarray) -> bytes:
-    """The counts, compressed: most are 0 or 1, and they are shuffled with each set."""
+    """The counts, each as that many set bits and a clear one: most are 0 or 1, and they are shuffled with each set."""
     groups = min(max(1 << len(shingles).bit_length(), MIN_GROUPS), MAX_GROUPS)
     counts = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % groups, minlength=groups)
-    return zlib.compress(np.minimum(counts, MANY).astype(np.uint8).tobytes(), 1)
+    ends = np.cumsum(np.minimum(counts, MANY) + 1)
+    bits = np.ones(ends[-1], dtype=np.uint8)
+    bits[ends - 1] = 0
+    return np.packbits(bits).tobytes()
+
+
+def _read_counts(packed: bytes) -> np.ndarray:
+    """What ``_group_counts`` packed. The last byte may end in up to seven more clear bits."""
+    clear = np.flatnonzero(np.unpackbits(np.frombuffer(packed, dtype=np.uint8)) == 0)
+    return np.diff(clear[: 1 << (len(clear).bit_length() - 1)], prepend=-1) - 1
 
 
 def _digest(shingles: np.ndarray) -> int:
@@ -146,14 +154,13 @@ def _full_sets(texts: DataFrame) -> DataFrame:
 
 def _points(counts: list[bytes]) -> np.ndarray:
     """Group counts as rows, all for the number of groups that the smallest set has, or fewer."""
-    counts = [zlib.decompress(row) for row in counts]
+    counts = [_read_counts(row) for row in counts]
     groups = min(map(len, counts), default=MIN_GROUPS)
     while groups > MIN_GROUPS and groups * len(counts) > TREE_CELLS:
         groups //= 2
     points = np.empty((len(counts), groups), dtype=np.int32)
     for k, row in enumerate(counts):
-        row = np.frombuffer(row, dtype=np.uint8)
-        held = np.where(row == MANY, ANY_NUMBER, row.astype(np.int64)).reshape(-1, groups).sum(axis=0)
+        held = np.where(row == MANY, ANY_NUMBER, row).reshape(-1, groups).sum(axis=0)
         points[k] = np.minimum(held, ANY_NUMBER)
     return points
 
@@ -331,8 +338,9 @@ def _blocks(sets: DataFrame) -> DataFrame:
     set, so a set in which it comes later stays only if such a smaller one is there.
     """
     by_size = Window.partitionBy("shingle").orderBy("n_shingles", "set_key")
-    rows = sets.select(F.posexplode_outer("rare").alias("place", "shingle"), "set_key", "n_shingles")
-    rows = rows.select("shingle", "set_key", "n_shingles", (9 * F.col("place") <= F.col("n_shingles")).alias("early"))
+    rows = sets.select(F.posexplode("rare").alias("place", "shingle"), "set_key", "n_shingles")
+    # Forty bits tell shingles apart well enough here, and there is one row for each.
+    rows = rows.select(F.shiftright("shingle", 24).alias("shingle"), "set_key", "n_shingles", (9 * F.col("place") <= F.col("n_shingles")).alias("early"))
     gap = 5 * F.lag("n_shingles", 1, 0).over(by_size) < 4 * F.col("n_shingles")
     rows = rows.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(by_size))
     run = Window.partitionBy("shingle", "run")
@@ -349,14 +357,18 @@ def _row_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"))
 
 
+def _one_of_each_set(signed: DataFrame) -> DataFrame:
+    """One row of each set, with ``first_id``, the smallest id that has it. Only keys are shuffled, as most sets occur once."""
+    copies = signed.groupBy("set_key").agg(F.min("id").alias("first_id"), F.min("row").alias("first_row"), F.count("*").alias("n")).where("n > 1")
+    marked = signed.join(bounded_broadcast(copies.drop("n").checkpoint()), "set_key", "left").where("first_row is null or row = first_row")
+    return marked.select("set_key", F.coalesce("first_id", "id").alias("first_id"), "n_shingles", "counts", "rare")
+
+
 def _group_rows(texts: DataFrame) -> DataFrame:
     """Per row of ``texts`` (id, text), with ids from ``_row_key``: id, ``n_shingles`` and ``first``, the smallest id that its links reach."""
     ensure_checkpoint_dir(texts.sparkSession)
-    signed = _signatures(texts, common_shingles(texts.select("text"))).checkpoint()
-    filled = signed.where("n_shingles > 0")
-    sets = filled.groupBy("set_key").agg(
-        F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts"), F.first("rare").alias("rare")
-    )
+    signed = _signatures(texts, common_shingles(texts.select("text"))).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    sets = _one_of_each_set(signed.where("n_shingles > 0"))
     members = _blocks(sets).checkpoint()
     sets = sets.drop("rare").checkpoint()
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from ballotlens.llm.components import connected_components
-from ballotlens.llm.similar_texts import CountTree, group_similar, keep_one_of_each, shingle_sets
+from ballotlens.llm.similar_texts import MANY, CountTree, _group_counts, _read_counts, group_similar, keep_one_of_each, shingle_sets
 
 
 def shingles(text):
@@ -85,6 +85,17 @@ def test_only_near_copies_are_lost(spark):
     assert groups == {(36, None), (37, None), (36, 7), (0, None)}
 
 
+def test_group_counts_are_read_back_and_stay_small():
+    rng = np.random.default_rng(5)
+    for n in (1, 255, 330, 5000):
+        hashes = rng.integers(0, 2**63, n, dtype=np.uint64)
+        packed = _group_counts(hashes)
+        counts = _read_counts(packed)
+        assert counts.sum() == n and 8 * len(packed) < n + len(counts) + 8
+        assert (counts == np.bincount((hashes >> np.uint64(40)).astype(np.int64) % len(counts), minlength=len(counts))).all()
+    assert _read_counts(_group_counts(np.arange(1000, dtype=np.uint64))).tolist() == [MANY] + [0] * 1023
+
+
 def test_tree_finds_all_pairs_within_the_bound():
     rng = np.random.default_rng(7)
     base = rng.poisson(6, (40, 64))
