@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotlens.llm.inputs import corpus_table
+from ballotlens.llm.key_filter import KeyFilter
 from ballotlens.llm.words import SpanHasher, TextBlock, text_blocks
 from ballotlens.session import bounded_broadcast, ensure_checkpoint_dir
 
@@ -152,25 +153,34 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[np.concatenate([[0], breaks])], reach[np.concatenate([breaks - 1, [len(starts) - 1]])]
 
 
-def _cut(texts: DataFrame) -> DataFrame:
-    """Stretches of (id, text_key, text) rows, as arrays with one entry per stretch."""
+def _hashes(texts: DataFrame) -> DataFrame:
+    """(anchor, digest) of every stretch of (text) rows."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                columns = [pa.array(c.astype(np.int64)) for c in stretches(block)[3:5]]
+                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "digest"])
+
+    return texts.mapInArrow(cut, "anchor bigint, digest bigint")
+
+
+def _cut(texts: DataFrame, digests: KeyFilter) -> DataFrame:
+    """Stretches of (id, text_key, text) rows whose digest may be among ``digests``."""
 
     names = ["first", "end", "anchor", "digest", "before", "after"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(2)):
-                row, *columns = stretches(block)
-                places = np.searchsorted(row, np.arange(block.last - block.first + 1)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(places, pa.array(c.astype(t))) for c, t in zip(columns, ("i4", "i4", *["i8"] * 4), strict=True)]
-                ids = [batch.column(k).slice(block.first, block.last - block.first) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*ids, *lists], names=["id", "text_key", *names])
+                found = stretches(block)
+                row, *columns = (c[digests.may_hold(found[4])] for c in found)
+                ids = [batch.column(k).take(pa.array(block.first + row)) for k in (0, 1)]
+                columns = [pa.array(c.astype(t)) for c, t in zip(columns, ("i4", "i4", *["i8"] * 4), strict=True)]
+                yield pa.RecordBatch.from_arrays([*ids, *columns], names=["id", "text_key", *names])
 
     kind = texts.schema["id"].dataType.simpleString()
-    arrays = "first array<int>, end array<int>, " + ", ".join(f"{name} array<bigint>" for name in names[2:])
-    rows = texts.mapInArrow(cut, f"id {kind}, text_key bigint, {arrays}").where(F.size("first") > 0)
-    zipped = F.explode(F.arrays_zip(*names))
-    return rows.select("id", "text_key", zipped.alias("s")).select("id", "text_key", "s.*")
+    return texts.mapInArrow(cut, f"id {kind}, text_key bigint, first int, end int, " + ", ".join(f"{name} bigint" for name in names[2:]))
 
 
 def _compare(parts: DataFrame) -> DataFrame:
@@ -251,7 +261,7 @@ def _with_other_kinds(kinds: DataFrame, texts: DataFrame) -> DataFrame:
 
     Anchors that a sample shows to be frequent are not counted, as that would take one task.
     """
-    sample = _cut(texts.where(F.pmod("text_key", F.lit(SAMPLE_STEP)) == 0)).groupBy("anchor").agg(F.count_distinct("digest").alias("n"))
+    sample = _hashes(texts.where(F.pmod("text_key", F.lit(SAMPLE_STEP)) == 0).select("text")).groupBy("anchor").agg(F.count_distinct("digest").alias("n"))
     frequent = sample.where(F.col("n") * SAMPLE_STEP >= MAX_STRETCHES).select("anchor", F.lit(True).alias("frequent")).checkpoint()
     marked = kinds.join(bounded_broadcast(frequent), "anchor", "left")
     spread = F.when(F.col("frequent"), F.col("digest")).otherwise(0)
@@ -265,6 +275,7 @@ def _stretch_bytes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         F.collect_list(F.struct("anchor", "digest", "first", "end")).alias("parts")
     )
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    texts = texts.where(KeyFilter(wanted.select("text_key").distinct(), "text_key").column("text_key"))
     rows = texts.join(lists, same).select(F.col("text").cast("binary").alias("data"), F.explode("parts").alias("p"))
     return rows.select("p.anchor", "p.digest", F.substring("data", F.col("p.first") + 1, F.col("p.end") - F.col("p.first")).alias("bytes"))
 
@@ -285,18 +296,17 @@ def find_repeated_passages(documents: DataFrame, id_column: str, text_column: st
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text"))
-    cuts = _cut(texts)
-    sample = F.struct("id", "text_key", "first", "end")
+    # Most stretches occur once and share their anchor with no other. Two hashes tell, and nothing else of them is shuffled.
+    kinds = _hashes(texts.select("text")).groupBy("anchor", "digest").agg(F.count("*").alias("copies"))
+    kinds = _with_other_kinds(kinds, texts).select("digest", (F.col("copies") > 1).alias("whole"), (F.col("kinds") > 1).alias("others")).checkpoint()
+    cuts = _cut(texts, KeyFilter(kinds, "digest")).join(kinds, "digest").checkpoint()
     sides = [F.min(side).alias(side) for side in ("before", "after")]  # the same in all copies
-    kinds = cuts.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(sample).alias("one"), *sides)
-    kinds = _with_other_kinds(kinds, texts).checkpoint()
-    single = _with_shared_side(kinds.where("kinds > 1")).select("one.*", "anchor", "digest")
-    partly = _compare_all(texts, single)
-    whole = kinds.where("copies > 1").select("anchor", "digest", F.lit(0).cast("long").alias("low"), (F.col("one.end") - F.col("one.first")).cast("long").alias("high"))
-    known = whole.union(partly.join(whole.select("anchor", "digest"), ["anchor", "digest"], "left_anti")).checkpoint()
-    spans = cuts.join(known, ["anchor", "digest"]).select(
-        "id", "text_key", F.struct((F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high")).alias("span")
-    )
+    single = cuts.where("others").groupBy("anchor", "digest").agg(F.min(F.struct("id", "text_key", "first", "end")).alias("one"), *sides)
+    partly = _compare_all(texts, _with_shared_side(single).select("one.*", "anchor", "digest"))
+    place = lambda low, high: F.struct(low.cast("long").alias("low"), high.cast("long").alias("high")).alias("span")
+    spans = cuts.where("whole").select("id", "text_key", place(F.col("first"), F.col("end")))
+    rest = cuts.where("not whole").select("id", "text_key", "first", "anchor", "digest").join(partly, ["anchor", "digest"])
+    spans = spans.union(rest.select("id", "text_key", place(F.col("first") + F.col("low"), F.col("first") + F.col("high"))))
     return spans.groupBy("id", "text_key").agg(F.collect_set("span").alias("spans"))
 
 
@@ -307,7 +317,7 @@ def passage_report(documents: DataFrame, id_column: str, text_column: str) -> Da
     """
     found = find_repeated_passages(documents, id_column, text_column).select(
         F.col("id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans.low").alias("low"), F.col("spans.high").alias("high")
-    )
+    ).checkpoint()
     rows = documents.select(F.col(id_column), F.xxhash64(text_column).alias("text_key"), F.col(text_column).cast("binary").alias("data"))
     same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
     names = [id_column, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
@@ -327,7 +337,11 @@ def passage_report(documents: DataFrame, id_column: str, text_column: str) -> Da
 
     kind = documents.schema[id_column].dataType.simpleString()
     schema = f"`{id_column}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
-    return rows.join(found, same, "left").select(id_column, "data", "low", "high").mapInArrow(remove, schema)
+    # Only texts that may lose something are shuffled.
+    touched = KeyFilter(found, "_key").column("text_key")
+    columns = [id_column, "data", "low", "high"]
+    whole = rows.where(~touched).select(id_column, "data", *(F.lit(None).cast("array<bigint>").alias(name) for name in columns[2:]))
+    return rows.where(touched).join(found, same, "left").select(columns).union(whole).mapInArrow(remove, schema)
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,10 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+
 from ballotlens.llm import repeated_passages
+from ballotlens.llm.key_filter import KeyFilter
 from ballotlens.llm.repeated_passages import PASSAGE_BYTES, passage_report, repeated_windows
 
 
@@ -78,5 +81,31 @@ def test_a_passage_in_many_documents_is_not_left_to_one_task(spark, monkeypatch)
     assert largest and max(largest) <= 512
 
 
+def test_stretches_that_occur_once_are_left_out_early(spark, monkeypatch):
+    cut, rows = repeated_passages._cut, []
+
+    def watched(*args):
+        found = cut(*args)
+        rows.append(found.count())
+        return found
+
+    monkeypatch.setattr(repeated_passages, "_cut", watched)
+    rng = random.Random(12)
+    texts = ["".join(rng.choices("abcdé \n", k=3000)) for _ in range(100)]
+    texts.append(texts[0][:400])
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = passage_report(documents, "doc_id", "text").drop("kept").collect()
+    assert sorted(map(tuple, found)) == [(i, *p) for i, p in enumerate(plain(texts))]
+    assert 0 < sum(rows) < 1000  # of about 4000
+
+
+def test_key_filter_passes_all_keys_and_few_others(spark):
+    rng = random.Random(13)
+    keys, others = ([rng.randrange(-(2**63), 2**63) for _ in range(9000)] for _ in range(2))
+    table = KeyFilter(spark.createDataFrame([(k,) for k in keys], "k long"), "k")
+    assert table.may_hold(np.array(keys)).all() and table.may_hold(np.array(others)).mean() < 0.1
+    assert not KeyFilter(spark.createDataFrame([], "k long"), "k").may_hold(np.array(keys)).any()
+
+
 def test_empty_table(spark):
     assert passage_report(spark.createDataFrame([], "doc_id long, text string"), "doc_id", "text").count() == 0
