@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.llm.inputs import corpus_table
+from ballotlens.llm.words import small_batches
 from ballotlens.session import bounded_broadcast, ensure_checkpoint_dir
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -138,7 +139,7 @@ def _scan(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     key = pa.list_(pa.struct([("name", pa.string()), ("key", pa.string()), *place, ("around", pa.string())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             spans, terms, keys = [], [], []
             for value in batch.column(2):
                 text = value.as_py() or ""
@@ -227,7 +228,7 @@ def remove_personal_data(documents: DataFrame, id_column: str, text_column: str)
     place = documents.columns.index(text_column)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [
                 text if not spans else redact(text, [(s["kind"], s["from"], s["to"]) for s in spans])
                 for text, spans in zip(batch.column(place).to_pylist(), batch.column(batch.num_columns - 1).to_pylist(), strict=True)

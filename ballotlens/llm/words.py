@@ -1,6 +1,6 @@
 """Words and word shingles of Arrow text columns as arrays of 64-bit hashes.
 
-Texts are handled as UTF-8 bytes in blocks of a few megabytes, so memory does not
+Texts are handled as UTF-8 bytes in small blocks, so memory does not
 depend on how many rows a batch has. A word is a run of characters other than
 space and the ASCII control characters from tab to carriage return.
 """
@@ -13,7 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+# Every task holds up to ten arrays with eight bytes for each byte of such a block.
+BLOCK_BYTES = 1 << 18
+PIECE_BYTES = 1 << 21
 
 IS_WORD_BYTE = np.ones(256, dtype=bool)
 IS_WORD_BYTE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
@@ -80,6 +82,14 @@ class TextBlock:
         return starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, self.offsets)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about max_bytes, so that only a few are Python objects at a time."""
+    for batch in batches:
+        rows = max(batch.num_rows * max_bytes // max(batch.nbytes, 1), 1)
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """The column in blocks of whole texts of about max_bytes; nulls are empty texts."""
     column = column.cast(pa.large_string()).fill_null("")
