@@ -116,34 +116,34 @@ def _signatures(texts: DataFrame, common: np.ndarray) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, rare, counts = [], [], [], []
+            digests, sizes, rare, counts = [], [], [], []
             for _, shingles in shingle_sets(batch.column(1)):
                 n = len(shingles)
                 order = np.lexsort((shingles, shared.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]))
-                keys.append(_digest(shingles))
+                digests.append(_digest(shingles))
                 counts.append(_group_counts(shingles))
                 sizes.append(n)
                 rare.append(shingles[order[: n - (4 * n + 4) // 5 + 1 if n else 0]].astype(np.int64))
             places = np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(places, pa.array(np.concatenate(rare) if rare else np.zeros(0, dtype=np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), lists, pa.array(counts, pa.binary())],
-                names=["id", "set_key", "n_shingles", "rare", "counts"],
+                [batch.column(0), pa.array(digests, pa.int64()), pa.array(sizes, pa.int64()), lists, pa.array(counts, pa.binary())],
+                names=["id", "digest", "n_shingles", "rare", "counts"],
             )
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(sign, f"id {kind}, set_key bigint, n_shingles bigint, rare array<bigint>, counts binary")
+    return texts.mapInArrow(sign, f"id {kind}, digest bigint, n_shingles bigint, rare array<bigint>, counts binary")
 
 
 def _full_sets(texts: DataFrame) -> DataFrame:
-    """The shingles of each row (set_key, text) whose text has that set."""
+    """The shingles of each row (set_key, digest, text) whose text has a set with that digest."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(1), 1 << 20):
-                keys = batch.column(0).slice(block.first, block.last - block.first).to_pylist()
-                found = zip(keys, (s for _, s in shingle_sets(batch.column(1).slice(block.first, block.last - block.first))), strict=True)
-                rows = [(k, s.astype(np.int64)) for k, s in found if _digest(s) == k]
+            for block in text_blocks(batch.column(2), 1 << 20):
+                keys, digests, texts = (c.slice(block.first, block.last - block.first) for c in batch.columns)
+                found = zip(keys.to_pylist(), digests.to_pylist(), (s for _, s in shingle_sets(texts)), strict=True)
+                rows = [(k, s.astype(np.int64)) for k, digest, s in found if _digest(s) == digest]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([k for k, _ in rows], pa.int64()), pa.array([s for _, s in rows], pa.list_(pa.int64()))],
                     names=["set_key", "shingles"],
@@ -274,8 +274,8 @@ def _links_in_one_block(mixed: DataFrame, sets: DataFrame, texts: DataFrame) ->
     # Only sets that may have a link there are read again.
     pairs = _unconnected_pairs(chosen.join(sets, "set_key"), all_pairs=False).checkpoint()
     chosen = chosen.join(pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct(), "set_key")
-    wanted = bounded_broadcast(sets.select("set_key", F.col("first_id").alias("id")).join(chosen, "set_key").select("set_key", "id"))
-    full = _full_sets(texts.join(wanted, "id").select("set_key", "text")).dropDuplicates(["set_key"])
+    wanted = bounded_broadcast(sets.select("set_key", "digest", F.col("first_id").alias("id")).join(chosen, "set_key").select("set_key", "digest", "id"))
+    full = _full_sets(texts.join(wanted, "id").select("set_key", "digest", "text")).dropDuplicates(["set_key"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, []
@@ -322,8 +322,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose sets reach the similarity. Only texts of sets in a pair are read into sets again."""
     pairs = pairs.checkpoint()
     keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    wanted = bounded_broadcast(sets.select("set_key", F.col("first_id").alias("id")).join(keys, "set_key").checkpoint())
-    full = _full_sets(texts.join(wanted, "id").select("set_key", "text")).checkpoint()
+    wanted = bounded_broadcast(sets.select("set_key", "digest", F.col("first_id").alias("id")).join(keys, "set_key").checkpoint())
+    full = _full_sets(texts.join(wanted, "id").select("set_key", "digest", "text")).checkpoint()
     side = lambda name: full.select(F.col("set_key").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     near = pairs.join(side("a"), "a").join(side("b"), "b").where(9 * both >= 4 * (F.size("of_a") + F.size("of_b")))
@@ -358,10 +358,14 @@ def _row_key(id_column: str, text_column: str) -> Column:
 
 
 def _one_of_each_set(signed: DataFrame) -> DataFrame:
-    """One row of each set, with ``first_id``, the smallest id that has it. Only keys are shuffled, as most sets occur once."""
-    copies = signed.groupBy("set_key").agg(F.min("id").alias("first_id"), F.min("row").alias("first_row"), F.count("*").alias("n")).where("n > 1")
-    marked = signed.join(bounded_broadcast(copies.drop("n").checkpoint()), "set_key", "left").where("first_row is null or row = first_row")
-    return marked.select("set_key", F.coalesce("first_id", "id").alias("first_id"), "n_shingles", "counts", "rare")
+    """One row of each set, with ``first_id``, the smallest id that has it. Only digests are shuffled, as most sets occur once.
+
+    Its row number becomes the ``set_key``: numbers of rows that follow each other take
+    little room in a shuffle, where digests can't be compressed.
+    """
+    copies = signed.groupBy("digest").agg(F.min("id").alias("first_id"), F.min("row").alias("first_row"), F.count("*").alias("n")).where("n > 1")
+    marked = signed.join(bounded_broadcast(copies.drop("n").checkpoint()), "digest", "left").where("first_row is null or row = first_row")
+    return marked.select(F.col("row").alias("set_key"), "digest", F.coalesce("first_id", "id").alias("first_id"), "n_shingles", "counts", "rare")
 
 
 def _group_rows(texts: DataFrame) -> DataFrame:
@@ -385,8 +389,8 @@ def _group_rows(texts: DataFrame) -> DataFrame:
     firsts = sets.select("set_key", "first_id").join(connected, F.col("set_key") == F.col("node"))
     names = firsts.groupBy("component").agg(F.min("first_id").alias("first_of_all"))
     linked = firsts.join(names, "component").select("set_key", "first_of_all")
-    named = sets.select("set_key", "first_id").join(linked, "set_key", "left").select("set_key", F.coalesce("first_of_all", "first_id").alias("first_of_all"))
-    out = signed.select("id", "set_key", "n_shingles").join(named, "set_key", "left")
+    named = sets.select("set_key", "digest", "first_id").join(linked, "set_key", "left").select("digest", F.coalesce("first_of_all", "first_id").alias("first_of_all"))
+    out = signed.select("id", "digest", "n_shingles").join(named, "digest", "left")
     own = F.when(F.col("n_shingles") > 0, F.col("first_of_all")).otherwise(F.col("id"))
     return out.select("id", "n_shingles", own.alias("first"))
 

@@ -5,9 +5,21 @@ import re
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from ballotlens.llm.components import connected_components
-from ballotlens.llm.similar_texts import MANY, CountTree, _group_counts, _read_counts, group_similar, keep_one_of_each, shingle_sets
+from ballotlens.llm.similar_texts import (
+    MANY,
+    CountTree,
+    _group_counts,
+    _one_of_each_set,
+    _read_counts,
+    _signatures,
+    common_shingles,
+    group_similar,
+    keep_one_of_each,
+    shingle_sets,
+)
 
 
 def shingles(text):
@@ -111,6 +123,12 @@ def test_tree_finds_all_pairs_within_the_bound():
         assert sorted(tree.partners(k).tolist()) == bound
 
 
+def test_sets_have_small_numbers_that_compress(spark):
+    texts = spark.createDataFrame([((False, i, i), f"a b c d e{i // 2} f g") for i in range(40)], "id struct<no_id:boolean,id:bigint,text_key:bigint>, text string")
+    signed = _signatures(texts.coalesce(1), common_shingles(texts.select("text"))).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    assert sorted(r.set_key for r in _one_of_each_set(signed).collect()) == list(range(0, 40, 2))
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 300)] + [(900, 901), (901, 900), (5, 5)], "a long, b long")
     found = dict(map(tuple, connected_components(links).collect()))
